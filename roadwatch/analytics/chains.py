@@ -1,0 +1,74 @@
+"""Secondary accidents: those that happen in the queue behind an earlier one."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from roadwatch.detection.stops import EPISODE
+from roadwatch.functions.numbers import each_of, floor_div, wide
+from roadwatch.functions.road import along
+from roadwatch.operators.graphs import find_roots
+from roadwatch.operators.joins import range_join
+from roadwatch.operators.multisets import stack
+from roadwatch.rules import SEGMENT_M
+from roadwatch.schema import CARRIAGEWAY
+
+STRETCH = (*CARRIAGEWAY, "stretch")
+
+
+def secondary_accident_chains(
+    episodes: DataFrame, reach_m: int = SEGMENT_M, builds_s: int = 60, lingers_s: int = 600
+) -> DataFrame:
+    """Trace every accident episode back to the one that started its chain.
+
+    An accident's queue reaches `reach_m` upstream. It exists from `builds_s` after the accident's
+    start until `lingers_s` after its end. An accident in the queues of other vehicles is put down
+    to the most recent of them.
+    """
+    placed = episodes.withColumns(
+        {
+            "node": F.struct(*EPISODE),
+            "stretch": floor_div(along("pos"), reach_m),
+            "offset": F.pmod(along("pos"), reach_m),
+            "ahead": each_of(0, 1),
+        }
+    )
+    effects = placed.select(*STRETCH, "ahead", "offset", F.col("time1").alias("at_s"), "node")
+    # The least claim wins: the latest start, then the least vehicle and position.
+    claim = F.struct((-wide("time1")).alias("age"), "node")
+    queues = placed.withColumn("stretch", F.col("stretch") - F.col("ahead")).select(
+        *STRETCH, "ahead", "offset", "time1", "time2", claim.alias("claim")
+    )
+    moments = effects.select(*STRETCH, "at_s").distinct()
+    lifetime = (wide("time1") + builds_s, wide("time2") + lingers_s)
+    causes = range_join(moments, queues, STRETCH, "at_s", lifetime, bucket=600)
+
+    rooted = find_roots(_best_claims(stack(effects, causes)))
+    sizes = rooted.groupBy("root").agg(F.count("*").alias("chain_size"))
+    root = [F.col(f"root.{name}").alias(f"root_{name}") for name in ("vid", "pos", "time1")]
+    return rooted.join(sizes, "root").select("node.*", "depth", *root, "chain_size")
+
+
+def _best_claims(rows: DataFrame) -> DataFrame:
+    """Give each `node` its `parent` by a sweep along the road, without pairing accidents up.
+
+    A stretch is as long as a queue. So the causes within reach are those at a greater offset in
+    the effect's own stretch, and those at no greater offset one stretch `ahead`. Either way the
+    rows can be ordered so that these causes come before the effect, and a running minimum finds
+    the best. A vehicle cannot cause its own accident, so the sweep also keeps the best claim that
+    lost to another vehicle.
+    """
+    place = 2 * F.col("offset") - F.col("claim").isNotNull().cast("int")
+    passed = (
+        Window.partitionBy(*STRETCH, "at_s", "ahead")
+        .orderBy(F.when(F.col("ahead") == 1, place).otherwise(-place))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    loser = F.when(F.col("claim.node.vid") != F.col("best.node.vid"), F.greatest("claim", "best"))
+    eligible = F.when(F.col("best.node.vid") != F.col("node.vid"), F.col("best"))
+    return (
+        rows.withColumn("best", F.min("claim").over(passed))
+        .withColumn("runner_up", F.min(loser).over(passed))
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min(F.coalesce(eligible, "runner_up"))["node"].alias("parent"))
+    )

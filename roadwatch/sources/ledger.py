@@ -1,0 +1,47 @@
+"""A stored result from which rows can be withdrawn, together with the log of its changes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadwatch.functions.timeline import hour_no
+from roadwatch.operators.multisets import repeat_rows
+from roadwatch.schema import INT, LONG, record
+from roadwatch.sources import files
+from roadwatch.sources.versioned import HourlyTable
+
+
+class Ledger:
+    """A multiset of rows, filed by the hour of their `time1`.
+
+    `changes` holds each version's rows with a signed `delta`. `balances` holds the number of
+    `copies` of every row; a version rewrites only the hours that its changes touch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._columns = schema.names
+        self.changes = HourlyTable(
+            spark, files.child(path, "changes"), record(schema, delta=LONG, hour_no=INT)
+        )
+        self.balances = HourlyTable(
+            spark, files.child(path, "balances"), record(schema, copies=LONG, hour_no=INT)
+        )
+
+    def post(self, version: int, changes: DataFrame) -> None:
+        """Log the changes and apply them. Posting a version again does nothing."""
+        filed = changes.withColumn("hour_no", hour_no("time1"))
+        self.changes.commit(version, filed.hint("rebalance", "hour_no"))
+        stored = self.balances.current(self.changes.hours_of(version), before=version)
+        # A withdrawn row stays for one version with 0 copies, so an emptied hour is written too.
+        balances = (
+            stored.where(F.col("copies") > 0)
+            .drop("version")
+            .unionByName(self.changes.read(version).withColumnRenamed("delta", "copies"))
+            .groupBy(*self._columns, "hour_no")
+            .agg(F.sum("copies").alias("copies"))
+        )
+        self.balances.commit(version, balances.hint("rebalance", "hour_no"))
+
+    def rows(self) -> DataFrame:
+        """The current contents, one row per copy."""
+        return repeat_rows(self.balances.current(), "copies").select(*self._columns)
