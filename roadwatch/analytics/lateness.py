@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.detection.corridor import corridor_stays, corridor_visits, fines_of
-from roadwatch.detection.stops import accidents, is_accident, summarise_windows
+from roadwatch.detection.corridor import JOURNEY, corridor_visits, fines_of, stay_aggregates
+from roadwatch.detection.stops import alerts_of, in_windows
 from roadwatch.functions.numbers import each_of, wide
 from roadwatch.functions.road import in_corridor
-from roadwatch.functions.timeline import window_starts
 from roadwatch.operators.clock import behind_s, too_late, window_closed, windows_missed, with_clock
 from roadwatch.operators.joins import reports_near
 from roadwatch.operators.multisets import stack
+from roadwatch.operators.sessions import merge_spans
 from roadwatch.rules import Corridor, Rules, StopRule
-from roadwatch.sources.scratch import checkpoint
 
 ALLOWANCES_S = (1, 30, 60, 120, 300, 600, 1800, 3600)
 
@@ -39,15 +38,11 @@ def late_reports(clocked: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def late_drop_effects(reports: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The alerts and average-speed fines that a live run loses or invents against a full run."""
     clocked = with_clock(reports)
-    versions = {
+    results = {
         "accidents": _full_and_live_alerts(clocked, rules.stop),
         "avgspeedfines": _full_and_live_fines(clocked, rules.corridor),
     }
-    findings = [
-        rows.select(F.lit(name).alias("result_name"), *FINDING, F.lit(is_live).alias("live"))
-        for name, (full, live) in versions.items()
-        for rows, is_live in ((full, False), (live, True))
-    ]
+    findings = [rows.withColumn("result_name", F.lit(name)) for name, rows in results.items()]
     return (
         stack(*findings)
         .groupBy("result_name", *FINDING)
@@ -77,25 +72,25 @@ def lateness_allowance_curve(
     )
 
 
-def _full_and_live_alerts(clocked: DataFrame, rule: StopRule) -> tuple[DataFrame, DataFrame]:
+def _full_and_live_alerts(clocked: DataFrame, rule: StopRule) -> DataFrame:
     """Both versions of the alerts around reports that missed a window; elsewhere they agree.
 
     One window either side holds the alerts that can change, and a second one their equal twins.
     """
     around = (wide("time_s") - 2 * rule.window_s, wide("time_s") + 2 * rule.window_s)
     nearby = reports_near(clocked, clocked.where(windows_missed(rule) > 0), around, rule.window_s)
-    open_windows = (
-        nearby.withColumn("start_s", each_of(*window_starts("time_s", rule.window_s, rule.slide_s)))
-        .where(~window_closed(F.col("start_s"), rule))
-        .groupBy("vid", "start_s")
-    )
-    return accidents(nearby, rule), summarise_windows(open_windows).where(is_accident(rule))
+    missed = window_closed(F.col("window_start_s"), rule)
+    return alerts_of(_in_both_runs(in_windows(nearby, rule), missed), rule, "window_start_s", "live")
 
 
-def _full_and_live_fines(clocked: DataFrame, corridor: Corridor) -> tuple[DataFrame, DataFrame]:
+def _full_and_live_fines(clocked: DataFrame, corridor: Corridor) -> DataFrame:
     marked = clocked.withColumn("dropped", too_late(corridor))
-    visits = checkpoint(corridor_visits(marked, corridor, split_by=["dropped"]))
-    return (
-        fines_of(corridor_stays(visits, corridor), corridor),
-        fines_of(corridor_stays(visits.where("NOT dropped"), corridor), corridor),
-    )
+    visits = _in_both_runs(corridor_visits(marked, corridor, ["dropped"]), F.col("dropped"))
+    kept = stay_aggregates(corridor.seg_lo, corridor.seg_hi)
+    stays = merge_spans(visits, [*JOURNEY, "live"], corridor.gap_s, *kept)
+    return fines_of(stays, corridor, ["live"])
+
+
+def _in_both_runs(rows: DataFrame, dropped: Column) -> DataFrame:
+    """Each row for the full run and, unless it is dropped, again for the `live` one."""
+    return rows.withColumn("live", each_of(False, True)).where(~(F.col("live") & dropped))

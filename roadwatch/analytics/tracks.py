@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.numbers import each_of, wide
 from roadwatch.functions.road import along
+from roadwatch.functions.timeline import HOUR_S
 from roadwatch.operators.graphs import label_components
 from roadwatch.operators.joins import broadcast_if_small
-from roadwatch.rules import CADENCE_S, MPH_PER_METRE_PER_SECOND
+from roadwatch.rules import CADENCE_S, MPH_PER_METRE_PER_SECOND, SEGMENT_M
 from roadwatch.schema import CARRIAGEWAY
 from roadwatch.sources.scratch import scratch_table
 
@@ -31,6 +32,11 @@ MISS_METRES_PER_SECOND = 12
 # A change of speed of 1 mph weighs as much against a link as missing by this many metres.
 METRES_PER_MPH_CHANGED = 3
 
+# Reports lie on a grid of seconds by position and speed, so that two vehicles stay apart even at
+# the metre where one overtakes the other. Links are first chained within an hour and 25 segments.
+SPEEDS_PER_METRE = 256
+TILE = (HOUR_S, 25 * SEGMENT_M * SPEEDS_PER_METRE)
+
 
 def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The reports whose `vid` is in `shared_ids`, each with the `track_id` of its own vehicle.
@@ -38,11 +44,14 @@ def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     The id is a hash of the track's first point, and `track_start_s` is that point's time.
     """
     shared = reports.join(broadcast_if_small(shared_ids.select("vid")), "vid", "left_semi")
+    nodes = shared.withColumns(
+        {"x": F.col("time_s"), "y": wide("pos") * SPEEDS_PER_METRE + F.pmod("spd", SPEEDS_PER_METRE)}
+    )
     # Every point has a forward end that seeks its successor and a backward end.
     ends = (
-        shared.groupBy(*SOURCE, "time_s", "pos")
+        nodes.groupBy(*SOURCE, "time_s", "pos", "y")
         .agg(F.min("spd").alias("spd"))
-        .select(*SOURCE, F.struct("time_s", "pos", "spd").alias("point"))
+        .select(*SOURCE, F.struct("time_s", "pos", "spd", "y").alias("point"))
         .withColumn("forward", each_of(True, False))
     )
     regular = scratch_table(_match(ends, [CADENCE_S]).where("forward OR partner IS NULL"))
@@ -52,10 +61,9 @@ def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
         _shortest_per(_shortest_per(irregular, "point"), "partner")
     )
     edges = links.selectExpr(
-        *SOURCE, "point.time_s AS x", "point.pos AS y", "partner.time_s AS x2", "partner.pos AS y2"
+        *SOURCE, "point.time_s AS x", "point.y", "partner.time_s AS x2", "partner.y AS y2"
     )
-    nodes = shared.withColumns({"x": F.col("time_s"), "y": F.col("pos")})
-    return label_components(nodes, edges, SOURCE, tile=(1800, 65536)).select(
+    return label_components(nodes, edges, SOURCE, tile=TILE).select(
         *reports.columns,
         F.xxhash64(*SOURCE, "component").alias("track_id"),
         F.col("component.x").cast("int").alias("track_start_s"),
@@ -68,7 +76,7 @@ def as_vehicles(tracks: DataFrame) -> DataFrame:
 
 
 def _match(ends: DataFrame, steps_s: Sequence[int]) -> DataFrame:
-    """For every end and step: the `partner` that it and that likes it best, if any, and the `cost`.
+    """For every end and step: the `partner` with which it is a mutual best match, and the `cost`.
 
     A sorted group holds the distinct positions of one id on one carriageway at two instants.
     """

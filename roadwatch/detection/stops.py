@@ -1,15 +1,16 @@
 """Accident alerts: vehicles that keep reporting from one position."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.functions.numbers import each_of
+from roadwatch.functions.packing import packed_min
+from roadwatch.functions.timeline import elapsed, window_starts
 from roadwatch.operators.sessions import merge_spans
 from roadwatch.operators.sliding import sliding_windows
 from roadwatch.rules import StopRule
 from roadwatch.schema import ACCIDENT
 
-LOCATION = ("xway", "seg", "dir", "pos")
-
 # Alerts this close together describe one stop; the gap bridges one lost or repeated report.
 EPISODE_GAP_S = 60
 STOP = ("vid", "xway", "dir", "pos")
@@ -17,39 +18,71 @@ EPISODE = (*STOP, "time1")
 
 
 def vehicle_windows(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
-    """Summarise each vehicle's sliding windows.
+    """Summarise each vehicle's sliding windows, alert or not.
 
     A summary has the number of reports, their first and last time, the location of the first, and
     whether all came from one position.
     """
+    location = ("xway", "seg", "dir", "pos")
+    per_pane = [
+        F.count("*").alias("n_reports"),
+        F.min(F.struct("time_s", *location)).alias("earliest"),
+        F.max("time_s").alias("time2"),
+        F.min("pos").alias("min_pos"),
+        F.max("pos").alias("max_pos"),
+    ]
     per_window = [
         F.sum("n_reports").alias("n_reports"),
         F.min("earliest.time_s").alias("time1"),
         F.max("time2").alias("time2"),
-        *[F.min_by(f"earliest.{name}", "pane_s").alias(name) for name in LOCATION],
+        *[F.min_by(f"earliest.{name}", "pane_s").alias(name) for name in location],
         (F.min("min_pos") == F.max("max_pos")).alias("stationary"),
     ]
-    return sliding_windows(reports, ["vid"], rule.window_s, rule.slide_s, _tally(), per_window)
+    return sliding_windows(reports, ["vid"], rule.window_s, rule.slide_s, per_pane, per_window)
 
 
-def summarise_windows(windows: GroupedData) -> DataFrame:
-    """The summaries of `vehicle_windows`, for reports already grouped by vehicle and window."""
-    columns = {
-        "time1": F.col("earliest.time_s"),
-        **{name: F.col(f"earliest.{name}") for name in LOCATION},
-        "stationary": F.col("min_pos") == F.col("max_pos"),
-    }
-    return windows.agg(*_tally()).withColumns(columns).drop("earliest", "min_pos", "max_pos")
+def accidents(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
+    """One alert per vehicle and window that meets the rule, so a long stop alerts repeatedly."""
+    return alerts_of(in_windows(reports, rule), rule, "window_start_s").select(*ACCIDENT.names)
 
 
-def is_accident(rule: StopRule) -> Column:
-    """Whether a window summary is an alert. The count must be exact and speed plays no part."""
-    return (F.col("n_reports") == rule.n_reports) & F.col("stationary")
+def in_windows(reports: DataFrame, rule: StopRule) -> DataFrame:
+    """Each report once per window that holds it, `offset_s` after that `window_start_s`."""
+    starts = window_starts("time_s", rule.window_s, rule.slide_s)
+    windowed = reports.withColumn("window_start_s", each_of(*starts))
+    return windowed.withColumn("offset_s", elapsed("window_start_s", "time_s"))
 
 
-def accidents(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
-    """One alert per vehicle and window that meets the rule, so a long stop alerts repeatedly."""
-    return vehicle_windows(reports, rule).where(is_accident(rule)).select(*ACCIDENT.names)
+def alerts_of(windowed: DataFrame, rule: StopRule, *window: str) -> DataFrame:
+    """The rows of `judge_windows` that are alerts."""
+    return judge_windows(windowed, rule, *window).where("is_accident").drop("is_accident")
+
+
+def judge_windows(windowed: DataFrame, rule: StopRule, *window: str) -> DataFrame:
+    """Per vehicle and `window` columns: whether it `is_accident`, and if so the alert's columns.
+
+    The count must be exact and only `pos` is compared; speed plays no part. `windowed` is a table
+    or stream with each report's `offset_s` in its window. It is hash-aggregated before the shuffle,
+    so a shared id sends one row per window and task, and its windows go to different tasks.
+    """
+    offset_bits = rule.window_s.bit_length() + 1
+    earliest = packed_min(
+        usual_bits={"offset_s": offset_bits, "xway": 18, "seg": 10, "dir": 3},
+        most_bits={"offset_s": offset_bits, "xway": 32, "seg": 32, "dir": 32},
+    )
+    is_accident = (F.count("*") == rule.n_reports) & (F.min("pos") == F.max("pos"))
+    return (
+        windowed.groupBy("vid", *window)
+        .agg(
+            is_accident.alias("is_accident"),
+            F.min("time_s").alias("time1"),
+            F.max("time_s").alias("time2"),
+            F.min("pos").alias("pos"),
+            earliest.alias("earliest"),
+        )
+        .select("time1", "time2", "vid", "earliest.*", "pos", "is_accident", *window)
+        .drop("offset_s")
+    )
 
 
 def accident_episodes(alerts: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
@@ -63,13 +96,3 @@ def accident_episodes(alerts: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFram
         F.count("*").alias("n_alerts"),
     )
     return merged.withColumnsRenamed({"first_s": "time1", "last_s": "time2"})
-
-
-def _tally() -> list[Column]:
-    return [
-        F.count("*").alias("n_reports"),
-        F.min(F.struct("time_s", *LOCATION)).alias("earliest"),
-        F.max("time_s").alias("time2"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
-    ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.timeline import hour_no
-from roadwatch.jobs.ingest import QUARANTINED_LINE
+from roadwatch.jobs.ingest import QUARANTINED_LINE, add_unseen_lines
 from roadwatch.operators.sequences import READINGS, first_arrivals
 from roadwatch.schema import INT, RECEIVED_REPORT, TEXT, record
 from roadwatch.sources import files
@@ -22,7 +22,7 @@ class ReportArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = record(RECEIVED_REPORT, action=TEXT, hour_no=INT)
         self._reports = HourlyTable(spark, files.child(path, "reports"), schema)
-        self.quarantine = VersionedTable(spark, files.child(path, "quarantine"), QUARANTINED_LINE)
+        self._quarantine = VersionedTable(spark, files.child(path, "quarantine"), QUARANTINED_LINE)
 
     def create(self, reports: DataFrame) -> None:
         """Fill the archive with the first arrival per vehicle and second, unless it is filled."""
@@ -33,12 +33,11 @@ class ReportArchive:
 
         Readers see the whole merge or none of it, and an interrupted one can simply be rerun.
         """
-        version = self._reports.next_version()
         judged = scratch_table(without_valid_text(judge_lines(lines)))
-        self.quarantine.commit(version, judged.where(~is_valid()))
+        add_unseen_lines(self._quarantine, judged.where(~is_valid()))
         changes = judged.where(is_valid())
         hours = changes.agg(F.collect_set(hour_no())).first()[0]
-        self._store(version, upsert(self._reports.current(hours), changes))
+        self._store(self._reports.next_version(), upsert(self._reports.current(hours), changes))
 
     def reports(self) -> DataFrame:
         """The archive, with the `action` that the latest merge took on each row."""
@@ -46,6 +45,10 @@ class ReportArchive:
         action = F.when(rewritten, F.col("action")).otherwise("kept")
         return self._reports.current().select(*RECEIVED_REPORT.names, action.alias("action"))
 
+    def quarantine(self) -> DataFrame:
+        """The invalid lines of all merges, each once."""
+        return self._quarantine.history().drop("version")
+
     def _store(self, version: int, rows: DataFrame) -> None:
         filed = rows.withColumn("hour_no", hour_no())
         self._reports.commit(version, filed.hint("rebalance", "hour_no"))

@@ -1,6 +1,6 @@
 """The three results as stored tables that hourly loads keep equal to a run over everything."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from roadwatch.detection.corridor import STAY, extend_stays, fines_of
 from roadwatch.detection.results import COMMON_NAMES, in_one_table
 from roadwatch.detection.speeding import speed_fines
-from roadwatch.detection.stops import accidents
-from roadwatch.functions.numbers import wide
+from roadwatch.detection.stops import alerts_of, in_windows
+from roadwatch.functions.numbers import each_of, wide
 from roadwatch.functions.timeline import HOUR_S, hour_no
 from roadwatch.operators.joins import reports_near
-from roadwatch.operators.multisets import difference, net_changes
+from roadwatch.operators.multisets import difference, net_changes, stack
 from roadwatch.rules import Rules
 from roadwatch.schema import ANY_RESULT, INT, LONG, REPORT, RESULTS, record
+from roadwatch.session import run_in_steps
 from roadwatch.sources import files
 from roadwatch.sources.ledger import Ledger
 from roadwatch.sources.versioned import HourlyTable, VersionedTable
@@ -29,6 +30,7 @@ class IncrementalResults:
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()) -> None:
+        self._spark = spark
         self._rules = rules
         self._results = Ledger(spark, files.child(path, "results"), ANY_RESULT)
         self._stays = VersionedTable(spark, files.child(path, "stays"), record(STAY, delta=LONG))
@@ -38,32 +40,21 @@ class IncrementalResults:
 
     def catch_up(self, reports: DataFrame) -> None:
         """Do one run for each hour of arrival after the last finished run. Pass whole hours."""
-        if finished := self._results.balances.versions():
-            reports = reports.where(F.col("received_s") >= (finished[-1] + 1) * HOUR_S)
-        for run_no in sorted(reports.agg(F.collect_set(hour_no("received_s"))).first()[0]):
-            start_s = run_no * HOUR_S
-            arrivals = reports.where(F.col("received_s").between(start_s, start_s + HOUR_S - 1))
-            self.run(run_no, arrivals)
+        received_s = F.col("received_s")
+        if finished := self.finished_runs():
+            reports = reports.where(received_s >= (finished[-1] + 1) * HOUR_S)
+        due = reports.select(hour_no("received_s").alias("run_no")).distinct().collect()
+        self._run_all(
+            {n: reports.where(received_s.between(n * HOUR_S, (n + 1) * HOUR_S - 1)) for (n,) in due}
+        )
 
     def run(self, run_no: int, arrivals: DataFrame) -> None:
         """Take in one run's reports. This completes an interrupted run and skips a finished one."""
-        finished = self._results.balances.versions()
-        if run_no in finished:
-            return
-        if finished and run_no < finished[-1]:
-            raise ValueError(f"run {run_no} comes before the finished run {finished[-1]}")
-        if interrupted := set(self._reports.versions()) - {*finished, run_no}:
-            raise ValueError(f"the interrupted run {min(interrupted)} must be completed first")
-
-        self._reports.commit(run_no, arrivals.withColumn("hour_no", hour_no()))
-        new, hours = self._reports.read(run_no), self._reports.hours_of(run_no)
-        self._stays.commit(run_no, self._stay_changes(run_no, new, hours))
-        changes = {
-            "speedfines": speed_fines(new, self._rules.limit_mph).withColumn("delta", F.lit(1)),
-            "accidents": self._alert_changes(run_no, new, hours),
-            "avgspeedfines": fines_of(self._stays.read(run_no), self._rules.corridor, ["delta"]),
-        }
-        self._results.post(run_no, net_changes(in_one_table(changes)))
+        if run_no not in self.finished_runs():
+            self._run_all({run_no: arrivals})
+
+    def finished_runs(self) -> list[int]:
+        return self._results.balances.versions()
 
     def result(self, name: str) -> DataFrame:
         """The current table of 'speedfines', 'accidents' or 'avgspeedfines'."""
@@ -75,25 +66,53 @@ class IncrementalResults:
         run_no = F.col("version").cast("int").alias("run_no")
         return self._results.changes.history().select(run_no, *ANY_RESULT.names, "delta")
 
-    def _stay_changes(self, run_no: int, new: DataFrame, hours: Sequence[int]) -> DataFrame:
-        corridor = self._rules.corridor
+    def _run_all(self, arrivals: Mapping[int, DataFrame]) -> None:
+        """Every step stores one version and reads no later ones, so a backlog's runs can overlap."""
+        started = set(self._reports.versions())
+        interrupted = started - {*self.finished_runs(), *arrivals}
+        for run_no in arrivals:
+            if run_no not in started and run_no < max(started, default=run_no):
+                raise ValueError(f"run {run_no} cannot follow run {max(started)}")
+            if run_no > min(interrupted, default=run_no):
+                raise ValueError(f"the interrupted run {min(interrupted)} must be completed first")
+
+        def take_in(run_no: int) -> None:
+            self._reports.commit(run_no, arrivals[run_no].withColumn("hour_no", hour_no()))
+
+        steps = [take_in, self._track_stays, self._log_changes, self._results.apply]
+        run_in_steps(self._spark, sorted(arrivals), steps)
+
+    def _track_stays(self, run_no: int) -> None:
+        corridor, hours = self._rules.corridor, self._reports.hours_of(run_no)
         from_s = min(hours, default=0) * HOUR_S - corridor.gap_s
         until_s = (max(hours, default=0) + 1) * HOUR_S + corridor.gap_s
         in_reach = (F.col("last_s") >= from_s) & (F.col("first_s") <= until_s)
         log = self._stays.history(before=run_no).where(in_reach).drop("version")
         known = net_changes(log).drop("delta")
-        return difference(known, extend_stays(known, new, corridor))
+        extended = extend_stays(known, self._reports.read(run_no), corridor)
+        self._stays.commit(run_no, difference(known, extended))
+
+    def _log_changes(self, run_no: int) -> None:
+        new = self._reports.read(run_no)
+        changes = {
+            "speedfines": speed_fines(new, self._rules.limit_mph).withColumn("delta", F.lit(1)),
+            "accidents": self._alert_changes(run_no, new),
+            "avgspeedfines": fines_of(self._stays.read(run_no), self._rules.corridor, ["delta"]),
+        }
+        self._results.log(run_no, net_changes(in_one_table(changes)))
 
-    def _alert_changes(self, run_no: int, new: DataFrame, hours: Sequence[int]) -> DataFrame:
+    def _alert_changes(self, run_no: int, new: DataFrame) -> DataFrame:
         """Apply the rule to the stored neighbours of the new reports, without and with them.
 
         Every window with a new report is whole on both sides. Any other is the same on both
         sides, whole or not, and cancels out.
         """
-        rule = self._rules.stop
+        rule, hours = self._rules.stop, self._reports.hours_of(run_no)
         spill = rule.window_s // HOUR_S + 1
         adjacent = {near for hour in hours for near in range(hour - spill, hour + spill + 1)}
         stored = self._reports.history(before=run_no).where(F.col("hour_no").isin(adjacent))
         around = (wide("time_s") - rule.window_s, wide("time_s") + rule.window_s)
-        known = reports_near(stored.drop("version"), new, around, rule.window_s)
-        return difference(accidents(known, rule), accidents(known.unionByName(new), rule))
+        known = reports_near(stored, new, around, rule.window_s)
+        sides = stack(known.withColumn("delta", each_of(-1, 1)), new.withColumn("delta", F.lit(1)))
+        alerts = alerts_of(in_windows(sides, rule), rule, "window_start_s", "delta")
+        return alerts.drop("window_start_s")

@@ -37,8 +37,8 @@ class LineLoader:
         judged = scratch_table(without_valid_text(judge_lines(lines)))
         typed = judged.where(is_valid()).withColumns({"event_ts": event_ts(), "hour_no": hour_no()})
         loads = [
-            partial(_add_unseen, self._reports, typed),
-            partial(_add_unseen, self._quarantine, judged.where(~is_valid())),
+            partial(add_unseen_lines, self._reports, typed),
+            partial(add_unseen_lines, self._quarantine, judged.where(~is_valid())),
         ]
         run_together(lines.sparkSession, loads)
 
@@ -85,7 +85,8 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
     return verdicts
 
 
-def _add_unseen(table: VersionedTable, rows: DataFrame) -> None:
+def add_unseen_lines(table: VersionedTable, rows: DataFrame) -> None:
+    """Commit the rows whose `line_id` the table does not hold yet, as its next version."""
     version = table.next_version()
     if version > 0:
         # The range lets Parquet statistics skip the loads that cannot hold these lines.

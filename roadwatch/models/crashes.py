@@ -1,14 +1,13 @@
 """Which accident alerts are crashes rather than breakdowns, queues or frozen units?"""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.detection.stops import EPISODE
 from roadwatch.functions.numbers import wide
 from roadwatch.models.approach import own_approach
-from roadwatch.models.training import fit
+from roadwatch.models.training import fit, regression_forest
 from roadwatch.operators.joins import range_join
 from roadwatch.rules import EXIT_LANE
 from roadwatch.schema import CARRIAGEWAY
@@ -66,9 +65,7 @@ def with_labels(stops: DataFrame, incident_log: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame, seed: int = 42) -> PipelineModel:
     """A forest regressed on the 0/1 label gives a probability, and copes with only one class."""
-    forest = RandomForestRegressor(
-        numTrees=30, maxDepth=4, minInstancesPerNode=2, featureSubsetStrategy="0.6", seed=seed
-    )
+    forest = regression_forest(labelled, numTrees=30, maxDepth=4, minInstancesPerNode=2, seed=seed)
     rows = labelled.withColumn("label", F.col("is_crash").cast("double"))
     return fit(rows, FEATURES, "label", [forest], untrained="0.5D AS prediction")
 

@@ -22,7 +22,8 @@ def driving_styles(
     numbered from the slowest to the fastest.
     """
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails on fewer than two different points.
+    if len(profiles.select(*TRAITS).distinct().take(2)) < 2:
         return profiles.withColumn("style_no", F.lit(0))
     scaling = Pipeline(
         stages=[

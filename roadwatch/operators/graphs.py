@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +81,7 @@ def _components(edges: DataFrame, keys: Sequence[str], tile: tuple[int, int]) ->
     root = F.struct(F.col("root_x").alias("x"), F.col("root_y").alias("y"))
     points = checkpoint(
         tiled.groupBy(*keys, "tile_x", "tile_y")
-        .applyInPandas(lambda tile_edges: _label_tile(tile_edges, keys), schema)
+        .applyInArrow(lambda tile_edges: _label_tile(tile_edges, keys), schema)
         .groupBy(*keys, "x", "y")
         .agg(F.collect_set(root).alias("roots"))
         .withColumn("component", F.array_min("roots"))
@@ -99,16 +99,16 @@ def _components(edges: DataFrame, keys: Sequence[str], tile: tuple[int, int]) ->
     return joined.select(*keys, "point.*", "component")
 
 
-def _label_tile(edges: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
+def _label_tile(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
     """Give each end of a tile's edges the least point that these edges connect it to."""
-    ends = np.vstack([edges[["x", "y"]].to_numpy("int64"), edges[["x2", "y2"]].to_numpy("int64")])
-    points, index = np.unique(ends, axis=0, return_inverse=True)
-    left, right = index.reshape(2, -1)
+    ends = np.column_stack([edges[name].to_numpy() for name in ("x", "y", "x2", "y2")])
+    points, index = np.unique(ends.reshape(-1, 2).astype("int64"), axis=0, return_inverse=True)
+    left, right = index.reshape(-1, 2).T
     root = np.arange(len(points))
     while (root[left] != root[right]).any():
         lesser, greater = np.sort([root[left], root[right]], axis=0)
         np.minimum.at(root, greater, lesser)
         while (root[root] != root).any():
             root = root[root]
-    labels = pd.DataFrame(np.hstack([points, points[root]]), columns=["x", "y", "root_x", "root_y"])
-    return labels.assign(**{key: edges[key].iloc[0] for key in keys})
+    labels = dict(zip(("x", "y", "root_x", "root_y"), (*points.T, *points[root].T)))
+    return pa.table({**{key: pa.repeat(edges[key][0], len(points)) for key in keys}, **labels})

@@ -36,10 +36,10 @@ def session_pieces(
     The cut spreads a hot key over many tasks, and each input task sends them at most one row per
     key and second.
     """
-    block = floor_div("time_s", BLOCK_S).alias("block")
     session = F.session_window(event_ts(), f"{gap_s + SLACK_S} seconds")
     return (
-        rows.groupBy(*keys, block, session)
+        rows.withColumn("block", floor_div("time_s", BLOCK_S))
+        .groupBy(*keys, "block", session)
         .agg(F.min("time_s").alias("first_s"), F.max("time_s").alias("last_s"), *aggregates)
         .drop("block", "session_window")
     )

@@ -1,7 +1,7 @@
 """Starting a Spark session, and running several actions on it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that repeat their plans for every load or micro-batch then compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For long-running jobs, whose state should not have to fit in the executors' heaps.
+LIVE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,3 +44,29 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def run_in_steps(
+    spark: SparkSession, items: Iterable[T], steps: Sequence[Callable[[T], None]]
+) -> None:
+    """Take every item through all steps, with different items in different steps at once.
+
+    Each step sees the items in order. Nothing that comes after a failure, in either order, is run.
+    """
+
+    def when_ready(awaited: list[Future], step: Callable[[T], None], item: T) -> None:
+        for earlier in awaited:
+            earlier.result()
+        step(item)
+
+    task = inheritable_thread_target(spark)(when_ready)
+    with ThreadPoolExecutor(len(steps) ** 2) as pool:
+        of_last_item: list[Future] = []
+        for item in items:
+            of_item: list[Future] = []
+            for place, step in enumerate(steps):
+                awaited = of_item[-1:] + of_last_item[place : place + 1]
+                of_item.append(pool.submit(task, awaited, step, item))
+            of_last_item = of_item
+        for running in of_last_item:
+            running.result()

@@ -27,10 +27,13 @@ class Ledger:
             spark, files.child(path, "balances"), record(schema, copies=LONG, hour_no=INT)
         )
 
-    def post(self, version: int, changes: DataFrame) -> None:
-        """Log the changes and apply them. Posting a version again does nothing."""
+    def log(self, version: int, changes: DataFrame) -> None:
+        """Record a version's changes, unless that has been done."""
         filed = changes.withColumn("hour_no", hour_no("time1"))
         self.changes.commit(version, filed.hint("rebalance", "hour_no"))
+
+    def apply(self, version: int) -> None:
+        """Bring the balances up to a logged version, unless that has been done."""
         stored = self.balances.current(self.changes.hours_of(version), before=version)
         # A withdrawn row stays for one version with 0 copies, so an emptied hour is written too.
         balances = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.detection.corridor import JOURNEY, fines_of, stay_aggregates, with_ends
 from roadwatch.detection.speeding import speed_fines
-from roadwatch.detection.stops import is_accident, summarise_windows
+from roadwatch.detection.stops import judge_windows
 from roadwatch.functions.road import in_corridor
 from roadwatch.rules import SPEED_LIMIT_MPH, Corridor, Rules, StopRule
 from roadwatch.schema import ACCIDENT, REPORT
@@ -16,7 +16,7 @@ from roadwatch.sources.text_feed import (
     watch_lines,
     without_valid_text,
 )
-from roadwatch.streaming.event_time import STREAM_TS, stream_window
+from roadwatch.streaming.event_time import STREAM_TS, feed_seconds, stream_window
 from roadwatch.streaming.job import LiveJob
 
 
@@ -57,14 +57,15 @@ def start_avg_speed_fines(
 
 
 def closed_windows(watermarked: DataFrame, rule: StopRule) -> DataFrame:
-    """The summary of each vehicle's `window`, emitted and forgotten as the watermark passes it."""
-    window = stream_window(rule.window_s, rule.slide_s)
-    return summarise_windows(watermarked.groupBy("vid", window))
+    """The verdict on each vehicle's `window`, emitted and forgotten as the watermark passes it."""
+    windowed = watermarked.select("*", stream_window(rule.window_s, rule.slide_s))
+    offset_s = feed_seconds(STREAM_TS) - feed_seconds("window.start")
+    return judge_windows(windowed.withColumn("offset_s", offset_s), rule, "window")
 
 
 def _accidents(timed: DataFrame, rule: StopRule) -> DataFrame:
     windows = closed_windows(timed.withWatermark(STREAM_TS, "0 seconds"), rule)
-    return windows.where(is_accident(rule)).select(*ACCIDENT.names)
+    return windows.where("is_accident").select(*ACCIDENT.names)
 
 
 def _avg_speed_fines(timed: DataFrame, corridor: Corridor) -> DataFrame:

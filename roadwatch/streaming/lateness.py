@@ -67,8 +67,10 @@ def start_avg_speed_revisions(
         before = stays.read(batch_id - 1).where(~settled)
         extended = extend_stays(before, clocked.where(~too_late(corridor)), corridor)
         stays.commit(batch_id, extended.withColumn("silent_s", elapsed("last_s", F.lit(clock_s))))
-        old, new = (fines_of(rows.where(ended), corridor) for rows in (before, stays.read(batch_id)))
-        fines.post(batch_id, difference(old, new))
+        issued = fines_of(before.where(ended), corridor)
+        due = fines_of(stays.read(batch_id).where(ended), corridor)
+        fines.log(batch_id, difference(issued, due))
+        fines.apply(batch_id)
 
     each_clocked_batch(job, "revised_fines", reports, corridor, step)
     return fines
