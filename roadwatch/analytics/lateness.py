@@ -80,7 +80,8 @@ def _full_and_live_alerts(clocked: DataFrame, rule: StopRule) -> DataFrame:
     around = (wide("time_s") - 2 * rule.window_s, wide("time_s") + 2 * rule.window_s)
     nearby = reports_near(clocked, clocked.where(windows_missed(rule) > 0), around, rule.window_s)
     missed = window_closed(F.col("window_start_s"), rule)
-    return alerts_of(_in_both_runs(in_windows(nearby, rule), missed), rule, "window_start_s", "live")
+    windowed = _in_both_runs(in_windows(nearby, rule), missed)
+    return alerts_of(windowed, rule, "window_start_s", "live")
 
 
 def _full_and_live_fines(clocked: DataFrame, corridor: Corridor) -> DataFrame:

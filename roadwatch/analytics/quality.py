@@ -138,32 +138,25 @@ def feed_outages(raw_reports: DataFrame, silence_s: int = PAUSE_S) -> DataFrame:
 def cloned_vehicle_ids(reports: DataFrame, min_jumps: int = 3) -> DataFrame:
     """Ids that keep jumping further than a vehicle can move. One bad position makes two jumps.
 
-    A shared id has many positions per second. Jumps are therefore counted within each second
-    first, and then between one second's greatest position and the next one's least.
+    A shared id can be almost anywhere in every second. Its positions are therefore reduced to a
+    bit mask per patch of 64 metres, which is too short to hold a jump, before they are sorted.
     """
-    in_second = Window.partitionBy("vid", "time_s").orderBy("pos")
-    seconds = (
-        reports.select("vid", "time_s", "pos")
-        .distinct()
-        .withColumn("jumped", _is_jump(F.lag("pos").over(in_second), F.col("pos"), F.lit(0)))
-        .groupBy("vid", "time_s")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.count_if("jumped").alias("n_inner"),
-            F.min("pos").alias("min_pos"),
-            F.max("pos").alias("max_pos"),
-        )
+    metre = F.call_function("shiftleft", wide(1), F.pmod("pos", 64))
+    patches = reports.groupBy("vid", "time_s", floor_div("pos", 64).alias("patch")).agg(
+        F.bit_count(F.bit_or(metre)).alias("n_points"),
+        F.min("pos").alias("min_pos"),
+        F.max("pos").alias("max_pos"),
     )
-    onward = _is_jump(F.col("max_pos"), F.col("next.min_pos"), F.col("step_s"))
-    jump_times = F.when(F.col("n_inner") > 0, F.col("time_s")), F.when(onward, F.col("next.time_s"))
+    reach_m = POSITION_ERROR_M + TOP_METRES_PER_SECOND * F.col("step_s")
+    jump_s = F.when(F.abs(wide("next.min_pos") - F.col("max_pos")) > reach_m, F.col("next.time_s"))
     return (
-        with_next(seconds, 2 * CADENCE_S)
+        with_next(patches, 2 * CADENCE_S, then_by=["patch"], block_s=600)
         .groupBy("vid")
         .agg(
             F.sum("n_points").alias("n_points"),
-            (F.sum("n_inner") + F.count_if(onward)).alias("n_jumps"),
-            F.min(F.least(*jump_times)).alias("first_jump_s"),
-            F.max(F.greatest(*jump_times)).alias("last_jump_s"),
+            F.count(jump_s).alias("n_jumps"),
+            F.min(jump_s).alias("first_jump_s"),
+            F.max(jump_s).alias("last_jump_s"),
         )
         .where(F.col("n_jumps") >= min_jumps)
     )
@@ -186,7 +179,3 @@ def speedometer_bias(reports: DataFrame, min_steps: int = 10, tolerance: float =
         .where(F.col("n_steps") >= min_steps)
         .withColumn("suspect", ~F.col("median_ratio").between(1 - tolerance, 1 + tolerance))
     )
-
-
-def _is_jump(from_pos: Column, to_pos: Column, seconds: Column) -> Column:
-    return F.abs(wide(to_pos) - from_pos) > POSITION_ERROR_M + TOP_METRES_PER_SECOND * seconds

@@ -44,9 +44,8 @@ def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     The id is a hash of the track's first point, and `track_start_s` is that point's time.
     """
     shared = reports.join(broadcast_if_small(shared_ids.select("vid")), "vid", "left_semi")
-    nodes = shared.withColumns(
-        {"x": F.col("time_s"), "y": wide("pos") * SPEEDS_PER_METRE + F.pmod("spd", SPEEDS_PER_METRE)}
-    )
+    grid_y = wide("pos") * SPEEDS_PER_METRE + F.pmod("spd", SPEEDS_PER_METRE)
+    nodes = shared.withColumns({"x": F.col("time_s"), "y": grid_y})
     # Every point has a forward end that seeks its successor and a backward end.
     ends = (
         nodes.groupBy(*SOURCE, "time_s", "pos", "y")
@@ -114,4 +113,5 @@ def _match(ends: DataFrame, steps_s: Sequence[int]) -> DataFrame:
 def _shortest_per(links: DataFrame, end: str) -> DataFrame:
     """Of the links that share an `end`, keep the one that skips the least time."""
     best_first = Window.partitionBy(*SOURCE, end).orderBy("step_s")
-    return links.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
+    ranked = links.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").drop("place")

@@ -67,7 +67,7 @@ class IncrementalResults:
         return self._results.changes.history().select(run_no, *ANY_RESULT.names, "delta")
 
     def _run_all(self, arrivals: Mapping[int, DataFrame]) -> None:
-        """Every step stores one version and reads no later ones, so a backlog's runs can overlap."""
+        """Every step stores one version and reads no later ones, so several runs can overlap."""
         started = set(self._reports.versions())
         interrupted = started - {*self.finished_runs(), *arrivals}
         for run_no in arrivals:

@@ -19,9 +19,7 @@ from roadwatch.sources.tables import write_table
 from roadwatch.sources.text_feed import is_valid, judge_lines, without_valid_text
 from roadwatch.sources.versioned import HourlyTable, VersionedTable
 
-LOADED_REPORT = record(
-    record(line_id=LONG), RECEIVED_REPORT, event_ts=TimestampType(), hour_no=INT
-)
+LOADED_REPORT = record(record(line_id=LONG), RECEIVED_REPORT, event_ts=TimestampType(), hour_no=INT)
 QUARANTINED_LINE = record(TABLES["report_lines"], verdict=TEXT, error=TEXT)
 
 

@@ -34,7 +34,6 @@ def exact_deviation(value: Column) -> Column:
 
     It is built from integer sums, so unlike `stddev_pop` it does not vary with the row order.
     """
-    n, total, squares = (
-        tally.cast("decimal(18,0)") for tally in (F.count(value), F.sum(value), F.sum(value * value))
-    )
+    tallies = F.count(value), F.sum(value), F.sum(value * value)
+    n, total, squares = (tally.cast("decimal(18,0)") for tally in tallies)
     return F.try_divide(F.sqrt(n * squares - total * total), n)

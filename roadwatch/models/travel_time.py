@@ -20,7 +20,9 @@ APPROACH_S = 600
 RECENT_MINUTES = 3
 
 
-def examples(reports: DataFrame, crossings: DataFrame, corridor: Corridor = Corridor()) -> DataFrame:
+def examples(
+    reports: DataFrame, crossings: DataFrame, corridor: Corridor = Corridor()
+) -> DataFrame:
     """Describe each crossing by what was known at its entry; unknown features are -1.
 
     That is how the vehicle drove on its approach, and how the corridor flowed in the last whole

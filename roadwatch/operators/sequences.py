@@ -18,19 +18,21 @@ def first_arrivals(reports: DataFrame) -> DataFrame:
     return reports.groupBy("vid", "time_s").agg(earliest).select("time_s", "vid", "report.*")
 
 
-def with_next(points: DataFrame, within_s: int) -> DataFrame:
+def with_next(
+    points: DataFrame, within_s: int, then_by: Sequence[str] = (), block_s: int = HOUR_S
+) -> DataFrame:
     """Add the vehicle's following row as struct `next`, and the seconds until then as `step_s`.
 
-    Both are null if no row follows within `within_s`. The points must be unique by `vid` and
-    `time_s`. They are sorted by vehicle and hour, each hour with the start of the one after it,
-    so no group has more rows than those have seconds.
+    Both are null if no row follows within `within_s`. The points must be unique by `vid`, `time_s`
+    and `then_by`. They are sorted by vehicle and block of time, each block with the start of the
+    one after it, so a group's size depends on the seconds in a block and not on the traffic.
     """
-    in_order = Window.partitionBy("vid", "block").orderBy("time_s")
+    in_order = Window.partitionBy("vid", "block").orderBy("time_s", *then_by)
     step_s = elapsed("time_s", "next.time_s")
     return (
-        points.withColumn("block", buckets_between(wide("time_s") - within_s, "time_s", HOUR_S))
+        points.withColumn("block", buckets_between(wide("time_s") - within_s, "time_s", block_s))
         .withColumn("next", F.lead(F.struct(*points.columns)).over(in_order))
-        .where(F.col("block") == floor_div("time_s", HOUR_S))
+        .where(F.col("block") == floor_div("time_s", block_s))
         .withColumn("next", F.when(step_s <= within_s, F.col("next")))
         .withColumn("step_s", step_s.cast("int"))
         .drop("block")

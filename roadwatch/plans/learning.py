@@ -24,7 +24,8 @@ HELD_OUT_ONE_IN = 5
 
 def crash_alert_model(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that each later accident is a real crash."""
-    stops = checkpoint(crashes.examples(read_reports(spark, tables), stored_episodes(spark, tables)))
+    episodes = stored_episodes(spark, tables)
+    stops = checkpoint(crashes.examples(read_reports(spark, tables), episodes))
     rows = checkpoint(crashes.with_labels(stops, read_table(spark, tables, "incident_log")))
     model = _saved(spark, crashes.train(rows.where(F.col("time1") < TRAINING_ENDS_S)))
     scored = crashes.score(model, rows.where(F.col("time1") >= TRAINING_ENDS_S))

@@ -57,7 +57,7 @@ def wrong_way_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merged_spans_sql(spans_sql: str, keys: str, gap_s: int) -> str:
-    """SQL that adds to spans from `time1` to `time2` the number of their `chain` within the keys."""
+    """SQL that adds to spans from `time1` to `time2` the number of their `chain` per key."""
     return f"""
 SELECT *, sum(opens) OVER (PARTITION BY {keys} ORDER BY time1, time2) AS chain
 FROM (

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its file system's scheme and without a final slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Raise `FileExistsError` if any of the paths is taken."""
     for path in paths:
@@ -76,14 +82,13 @@ def draft_of(spark: SparkSession, target: str) -> Iterator[str]:
     It lies in a new hidden folder beside the target, which readers skip. That folder alone is
     removed afterwards.
     """
-    file_system, location = _locate(spark, target)
-    parent = file_system.makeQualified(location).getParent().toString()
-    own_folder = child(parent, f"_draft-{uuid.uuid4().hex}")
-    make_folder(spark, own_folder)
+    own_folder = child(qualified(spark, target).rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
     try:
         yield child(own_folder, "data")
     finally:
-        file_system.delete(_locate(spark, own_folder)[1], True)
+        file_system.delete(location, True)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

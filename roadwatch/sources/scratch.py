@@ -15,10 +15,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Meant for reduced data that is used twice."""
-    context = rows.sparkSession.sparkContext
-    folder = _shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    spark = rows.sparkSession
+    folder = files.qualified(spark, _shared_folder(spark))
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -71,7 +71,8 @@ def track_stays(
     arrow_schema = to_arrow_schema(TRACKED_STAY)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
+        rows = (row for frame in frames for row in frame.to_dict("records"))
         journeys = groupby(rows, itemgetter(*JOURNEY))
         found = (row for _, own in journeys for row in _follow_journey(own, clock_s, corridor))
         while chunk := list(islice(found, ARROW_BATCH_ROWS)):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.timeline import elapsed, hour_no
+from roadwatch.operators.multisets import thin_copies
 from roadwatch.schema import REPORT
 from roadwatch.sources.text_feed import is_valid, judge_lines
 from roadwatch.streaming.event_time import STREAM_TS, stream_ts
@@ -28,8 +29,8 @@ def start_ingest(job: LiveJob, lines: DataFrame, max_delay_s: int = 600) -> None
     )
     job.append_table("quarantine", judged.where(~is_valid()).drop(*REPORT.names))
     reports = (
-        judged.where(is_valid())
-        .select(*REPORT.names, stream_ts("time_s").alias(STREAM_TS))
+        thin_copies(judged.where(is_valid()).select(*REPORT.names))
+        .withColumn(STREAM_TS, stream_ts("time_s"))
         # One second more, because Spark also drops a row that is exactly at the watermark.
         .withWatermark(STREAM_TS, f"{max_delay_s + 1} seconds")
         .dropDuplicates()

@@ -68,7 +68,8 @@ class LiveJob:
             for field in rows.schema
             if isinstance(field.dataType, NumericType)
         ]
-        marker = self.spark.readStream.text(folder).select(*zeros, stream_ts(END_S).alias(STREAM_TS))
+        end_of_time = stream_ts(END_S).alias(STREAM_TS)
+        marker = self.spark.readStream.text(folder).select(*zeros, end_of_time)
         stamped = rows.withColumn(STREAM_TS, stream_ts(time))
         return stamped.unionByName(marker, allowMissingColumns=True)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.functions.road import speeding
+from roadwatch.operators.multisets import thin_copies
 from roadwatch.operators.sequences import READINGS
 from roadwatch.rules import SPEED_LIMIT_MPH
 from roadwatch.schema import INT, LONG, record
@@ -80,7 +81,9 @@ class RepeatRule:
     quiet_s: int = 1800
 
 
-def start_repeat_speeders(job: LiveJob, reports: DataFrame, rule: RepeatRule = RepeatRule()) -> None:
+def start_repeat_speeders(
+    job: LiveJob, reports: DataFrame, rule: RepeatRule = RepeatRule()
+) -> None:
     """Append an alert to the table `repeat_speeders` when a vehicle keeps speeding.
 
     Reports must arrive in time order. A vehicle's state is its recent offence times, at most one
@@ -88,7 +91,7 @@ def start_repeat_speeders(job: LiveJob, reports: DataFrame, rule: RepeatRule = R
     """
     offences = reports.where(speeding(rule.limit_mph)).select("vid", "time_s")
     alerts = (
-        offences.mapInPandas(_distinct_in_task, offences.schema)
+        thin_copies(offences)
         .withColumn(STREAM_TS, stream_ts("time_s"))
         # One second's delay, because a batch may end in the middle of a second.
         .withWatermark(STREAM_TS, "1 second")
@@ -109,12 +112,6 @@ def _latest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("vid").agg(newest).select("row.*")
 
 
-def _distinct_in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a shared id before the shuffle. Spark allows no aggregation ahead of custom state."""
-    if thinned := [frame.drop_duplicates() for frame in frames]:
-        yield pd.concat(thinned).drop_duplicates()
-
-
 def _watch_speeder(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, *, rule: RepeatRule
 ) -> Iterator[pd.DataFrame]:

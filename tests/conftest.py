@@ -8,6 +8,9 @@ from roadwatch.session import start_session
 from tests.helpers import settings
 from tests.rough_feed import write_rough_tables
 
+# On inputs this small the optimising JIT compiler costs more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # On inputs this small the optimising JIT compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },

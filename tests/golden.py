@@ -7,7 +7,7 @@ SPEED_CASES = {
     "at the limit": ([report(0, 1, 52900, spd=90)], []),
     "just above": ([report(30, 2, 54100, spd=91)], [(30, 2, 1, 10, 0, 91)]),
     "entry ramp": ([report(30, 3, 370000, spd=95, lane=0, dir=1)], [(30, 3, 1, 70, 1, 95)]),
-    "repeated on the exit ramp": (2 * [report(60, 4, spd=100, lane=4)], 2 * [(60, 4, 1, 10, 0, 100)]),
+    "exit ramp, twice": (2 * [report(60, 4, spd=100, lane=4)], 2 * [(60, 4, 1, 10, 0, 100)]),
 }
 
 
@@ -56,7 +56,7 @@ AVG_SPEED_CASES = {
         crossing(37, 900)[:15] + crossing(37, 900, xway=2)[15:],
         [(0, 870, 37, 2, 0, 67)],
     ),
-    "skips segment 54": ([report(30 * n, 38, 5280 * s) for n, s in enumerate([52, 53, 55, 56])], []),
+    "skips a segment": ([report(30 * n, 38, 5280 * s) for n, s in enumerate([52, 53, 55, 56])], []),
     "reports 31 s apart": (crossing(39, 900, every_s=31), []),
     "no time passes": (crossing(40, 5280, every_s=0)[:5], []),
     "u-turn": ([report(time_s, 41, pos, dir=way) for time_s, way, pos in U_TURN], []),

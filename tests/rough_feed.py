@@ -87,7 +87,7 @@ def packs(chance: random.Random) -> list[Report]:
 
 
 def pile_ups(chance: random.Random) -> list[Report]:
-    """A dozen vehicles that stop again and again at a few spots, often just in each other's reach."""
+    """Vehicles that stop again and again at a few spots, often just in each other's reach."""
     rows = []
     for vid in range(1100, 1112):
         time_s = 7000 + 30 * chance.randrange(20)
@@ -100,7 +100,7 @@ def pile_ups(chance: random.Random) -> list[Report]:
 
 
 def scrambled(chance: random.Random) -> list[Report]:
-    """A few ids that jump about the corridor, with ties, late arrivals and gaps near every limit."""
+    """Ids that jump about the corridor, with ties, late arrivals and gaps near every limit."""
     rows = []
     for vid in range(1200, 1206):
         time_s = 3000
@@ -122,7 +122,8 @@ def odd_lines(reports: list[Report]) -> list[tuple]:
     """The broken lines, then the odd reports as text, some of them again with a correction."""
     lines = [(0, text) for text in sorted(golden.LINES, key=lambda text: text or "", reverse=True)]
     lines += [(row.received_s, row.line()) for row in reports]
-    lines += [(row.received_s + n % 3, row._replace(lane=9).line()) for n, row in enumerate(reports)][::7]
+    corrected = [row._replace(lane=9) for row in reports[::7]]
+    lines += [(row.received_s + n % 3, row.line()) for n, row in enumerate(corrected)]
     return [
         (9_000_000 + n, f"odd_{n // 1000}.csv", received_s, text)
         for n, (received_s, text) in enumerate(lines)

@@ -73,7 +73,9 @@ def test_the_audit_sample_is_whole_fair_and_repeatable(spark, data):
     sample = enforcement.fine_audit_sample(spark, tables).collect()
 
     assert bag(row[:4] for row in sample) == bag(
-        (*key, n + 1, len(group)) for key, group in groups.items() for n in range(min(20, len(group)))
+        (*key, n + 1, len(group))
+        for key, group in groups.items()
+        for n in range(min(20, len(group)))
     )
     drawn = [(groups[row[:2]], tuple(row[name] for name in SPEED_FINE.names)) for row in sample]
     assert len({fine for _, fine in drawn}) == len(sample)
@@ -152,8 +154,9 @@ def test_tracks_recover_the_findings_of_vehicles_whose_ids_were_hidden(spark, ta
 
 
 def test_splitting_shared_ids_keeps_their_speed_fines_and_uncovers_more(spark, rough_tables):
-    shared = f"SELECT * FROM ({SPEED_FINES_SQL}) SEMI JOIN ({quality.CLONED_VEHICLE_IDS_SQL}) USING (vid)"
-    found = Counter(row.result_name for row in quality.shared_id_findings(spark, rough_tables).collect())
+    shared = f"FROM ({SPEED_FINES_SQL}) SEMI JOIN ({quality.CLONED_VEHICLE_IDS_SQL}) USING (vid)"
+    findings = quality.shared_id_findings(spark, rough_tables).collect()
+    found = Counter(row.result_name for row in findings)
     assert found["speedfines"] == len(database(rough_tables).sql(shared).fetchall())
     assert found["accidents"] > 0 and found["avgspeedfines"] > 0
 
@@ -196,7 +199,8 @@ def test_firings_against_brute_force(spark):
             time_s += chance.choice([0, 5, 20, 30, 30, 31, 50])
             received_s = time_s + chance.choice([0, 0, 0, 3, 30, 55, 65, 90])
             feed.append(report(time_s, vid, chance.randint(274000, 286000), received_s=received_s))
-    stays = track_stays(frame(spark, [], TRACKED_STAY), with_clock(frame(spark, feed)), END_S, corridor)
+    clocked = with_clock(frame(spark, feed))
+    stays = track_stays(frame(spark, [], TRACKED_STAY), clocked, END_S, corridor)
     expected = bag(brute_force_firings(feed, corridor))
     assert bag(fines_of(stays, corridor)) == expected
     assert max(expected.values()) > 1

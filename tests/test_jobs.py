@@ -160,7 +160,8 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
     for _ in range(2):
         IncrementalResults(spark, str(tmp_path)).catch_up(feed)
     results.run(1, feed)
-    assert bag(results.change_log().select("run_no", "result_name", "vid", "time2", "delta")) == bag(
+    changes = results.change_log().select("run_no", "result_name", "vid", "time2", "delta")
+    assert bag(changes) == bag(
         [
             (0, "avgspeedfines", 1, 3570, 1),
             (0, "accidents", 3, 90, 1),
@@ -178,7 +179,7 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
 
 def test_notices_without_a_keeper_are_listed_apart(spark, tmp_path):
     feed = frame(spark, [report(100, vid, spd=95) for vid in (1, 1, 2, 3)])
-    register = [(1, 1, 0, 7, "X 1", "car"), (2, 2, 0, 8, "X 2", "car"), (3, 2, 100, None, None, None)]
+    register = [(1, 1, 0, 7, "X", "car"), (2, 2, 0, 8, "Y", "car"), (3, 2, 100, None, None, None)]
     notices = issue_notices(feed, frame(spark, register, TABLES["registrations"]), str(tmp_path))
     assert bag(notices.select("vid", "keeper_id")) == bag([(1, 7), (2, None), (3, None)])
     unaddressed = spark.read.parquet(f"{tmp_path}/unaddressed")
@@ -189,4 +190,5 @@ def test_faulty_rows_are_stored_with_their_faults(spark, tmp_path):
     rows = [report(0, 1), report(0, 2, -1, seg=0), report(0, 3, spd=101, xway=None)]
     audit_ranges(frame(spark, rows), str(tmp_path))
     faulty = spark.read.parquet(f"{tmp_path}/faulty_reports").collect()
-    assert {row.vid: row.faults for row in faulty} == {2: ["pos", "seg_pos"], 3: ["null_field", "spd"]}
+    faults = {row.vid: row.faults for row in faulty}
+    assert faults == {2: ["pos", "seg_pos"], 3: ["null_field", "spd"]}

@@ -40,7 +40,8 @@ def test_travel_times_beat_the_median(spark, rough_tables):
     crossings = f"FROM ({CORRIDOR_CROSSINGS_SQL}) WHERE time2 > time1"
     later = f"SELECT vid, dir, time1, xway, time2 - time1 {crossings} AND time1 >= 14400"
     assert bag(row[:-1] for row in scored) == bag(duck.sql(later).fetchall())
-    [(median_s,)] = duck.sql(f"SELECT median(time2 - time1) {crossings} AND time2 < 14400").fetchall()
+    earlier = f"SELECT median(time2 - time1) {crossings} AND time2 < 14400"
+    [(median_s,)] = duck.sql(earlier).fetchall()
     error_s = sum(abs(row.travel_s - row.predicted_s) for row in scored)
     assert error_s <= 0.9 * sum(abs(row.travel_s - median_s) for row in scored)
 

@@ -12,7 +12,7 @@ from roadwatch.functions.packing import packed_min
 from roadwatch.operators.clock import with_clock
 from roadwatch.operators.graphs import find_roots, label_components, touching
 from roadwatch.operators.joins import as_of_join, range_join, reports_near
-from roadwatch.operators.multisets import difference, repeat_rows
+from roadwatch.operators.multisets import difference, repeat_rows, thin_copies
 from roadwatch.operators.ranks import histogram, median, percentile, rank_by_count
 from roadwatch.operators.sequences import equal_runs, with_next
 from roadwatch.operators.sessions import sessions
@@ -130,7 +130,8 @@ def test_clock(spark, either_join, chance, start_s):
 
 
 def test_components_across_several_levels_of_tiles(spark, chance):
-    scatter = {("a", x, y) for x in range(-12, 12) for y in range(-12, 12) if chance.random() < 0.38}
+    side = range(-12, 12)
+    scatter = {("a", x, y) for x in side for y in side if chance.random() < 0.38}
     snake = {("b", x, abs(x) % 2) for x in range(-300, 300)}
     cells, expected = scatter | snake, {}
     for seed in sorted(cells):
@@ -186,6 +187,11 @@ def test_difference_counts_copies_and_nulls(spark):
     assert bag(difference(old, new)) == bag([(1, -2), (3, 1), (None, 1)])
 
 
+def test_thinning_keeps_one_of_each_row_per_task(spark):
+    rows = spark.range(60_000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(2)))
+    assert bag(thin_copies(rows)) == bag(2 * [(0,), (1,), (None,)])
+
+
 def test_repeat_rows_beyond_one_chunk(spark):
     counts = [1, 3, 100_000, 250_001]
     repeated = repeat_rows(frame(spark, [(n,) for n in [0, *counts]], "n bigint"), "n")

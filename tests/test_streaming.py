@@ -156,7 +156,8 @@ def test_fines_are_stored_early_and_then_revised_or_withdrawn(feed):
         fines = lateness.start_avg_speed_revisions(job, feed.reports())
         feed.send(job, trips + tick(910))
         assert bag(fines.rows().select("vid", "time2")) == bag([(1, 840), (2, 840), (3, 840)])
-    further, slower, too_late = report(870, 1, 300660), report(870, 2, 295700), report(850, 3, 295700)
+    further, slower = report(870, 1, 300660), report(870, 2, 295700)
+    too_late = report(850, 3, 295700)
     with feed.job() as job:
         fines = lateness.start_avg_speed_revisions(job, feed.reports())
         feed.send(job, [row._replace(received_s=911) for row in (further, slower, too_late)])
