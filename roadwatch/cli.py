@@ -34,7 +34,7 @@ def _run(options: Namespace) -> None:
 
 def _watch(options: Namespace) -> None:
     with LiveJob(start_session(settings=LIVE_SETTINGS), options.output, options.every) as job:
-        start_three_reports(job, options.feed, _rules(options), strict=options.strict)
+        start_three_reports(job, options.feed, _rules(options), options.strict, options.max_files)
         {"stopped": job.wait, "idle": job.drain, "end": job.finish}[options.until]()
 
 
@@ -80,6 +80,7 @@ def _parser() -> ArgumentParser:
 
     watch = commands.add_parser("watch", parents=[job], help="process files as they appear")
     watch.add_argument("--every", type=int, default=10, metavar="SECONDS", help="batch interval")
+    watch.add_argument("--max-files", type=int, metavar="N", help="most files in one batch")
     watch.add_argument(
         "--until",
         choices=["stopped", "idle", "end"],

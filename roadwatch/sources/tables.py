@@ -1,6 +1,7 @@
 """Parquet tables, read whole or as a stream of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from roadwatch.schema import TABLES
 from roadwatch.sources import files
@@ -21,14 +22,25 @@ def read_reports(spark: SparkSession, tables: str) -> DataFrame:
     return complete(read_table(spark, tables, "position_reports"))
 
 
-def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere in `inbox`, typed as table `name`."""
-    return spark.readStream.schema(TABLES[name]).parquet(inbox, recursiveFileLookup=True)
+def watcher(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear anywhere in a folder, oldest first.
 
+    `max_files` per micro-batch keeps a backlog from filling a job's state all at once.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
-def watch_reports(spark: SparkSession, inbox: str) -> DataFrame:
+
+def watch_table(
+    spark: SparkSession, inbox: str, name: str, max_files: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that appear in `inbox`, typed as table `name`."""
+    return watcher(spark, max_files).schema(TABLES[name]).parquet(inbox)
+
+
+def watch_reports(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """A stream of the complete position reports that appear in `inbox`."""
-    return complete(watch_table(spark, inbox, "position_reports"))
+    return complete(watch_table(spark, inbox, "position_reports", max_files))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.numbers import each_of
 from roadwatch.schema import REPORT
+from roadwatch.sources.tables import watcher
 
 # Eight signed runs of ASCII digits, then any number of commas.
 LINE_PATTERN = r"\A[+-]?[0-9]++(?:,[+-]?[0-9]++){7},*+\z"
@@ -27,9 +28,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _as_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, inbox: str) -> DataFrame:
+def watch_lines(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear in `inbox`."""
-    return _as_lines(spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True))
+    return _as_lines(watcher(spark, max_files).text(inbox, lineSep="\n"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

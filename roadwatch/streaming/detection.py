@@ -21,14 +21,18 @@ from roadwatch.streaming.job import LiveJob
 
 
 def start_three_reports(
-    job: LiveJob, inbox: str, rules: Rules = Rules(), strict: bool = False
+    job: LiveJob,
+    inbox: str,
+    rules: Rules = Rules(),
+    strict: bool = False,
+    max_files: int | None = None,
 ) -> None:
     """Watch a folder of text files and append to the three CSV results.
 
     Lines are parsed once into the table `lines`, which the rules follow. Invalid ones go to the
     table `quarantine`; with `strict` they fail the job before their batch reaches any rule.
     """
-    judged = judge_lines(watch_lines(job.spark, inbox))
+    judged = judge_lines(watch_lines(job.spark, inbox, max_files))
     job.append_table("lines", without_valid_text(require_valid(judged) if strict else judged))
     lines = job.follow("lines")
     job.append_table("quarantine", lines.where(~is_valid()).drop(*REPORT.names))

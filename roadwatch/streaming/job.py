@@ -1,6 +1,8 @@
 """A group of streaming queries with one output folder, started, drained and stopped together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from roadwatch.sources.csv_files import result_path
 from roadwatch.streaming.event_time import END_S, STREAM_TS, stream_ts
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_LOCK = Lock()
 
 
 class LiveJob:
@@ -130,11 +133,18 @@ class LiveJob:
 
     def _start(self, name: str, writer: DataStreamWriter, path: str | None = None) -> None:
         writer = writer.trigger(processingTime=f"{self._trigger_s} seconds")
-        usual_partitions = self.spark.conf.get(PARTITIONS_SETTING)
-        # A query copies the session's settings as it starts.
-        self.spark.conf.set(PARTITIONS_SETTING, self._state_partitions or usual_partitions)
-        try:
+        with _shuffle_partitions(self.spark, self._state_partitions):
             query = writer.start(path, checkpointLocation=self.path("checkpoints", name))
-        finally:
-            self.spark.conf.set(PARTITIONS_SETTING, usual_partitions)
         self._queries.append(query)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Change the setting for just the moment in which a starting query copies it."""
+    with PARTITIONS_LOCK:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, number or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)

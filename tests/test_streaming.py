@@ -13,8 +13,9 @@ from roadwatch.sources.csv_files import read_result, read_results
 from roadwatch.sources.tables import watch_reports, watch_table
 from roadwatch.streaming import detection, firings, incidents, ingest, lateness, vehicles
 from roadwatch.streaming.job import LiveJob
+from roadwatch.streaming.replay import Replay
 from tests import golden
-from tests.helpers import arrow_table, bag, crossing, report, settings, stop
+from tests.helpers import arrow_table, bag, crossing, frame, report, settings, stop
 
 FINE = (0, 870, 1, 1, 0, 67)
 EARLY_FINE = (0, 840, 1, 1, 0, 67)
@@ -90,6 +91,26 @@ def test_a_strict_application_fails_before_fining_anything_in_the_batch(feed):
     assert feed.result("speedfines") == bag([])
 
 
+def test_a_backlog_is_taken_a_few_files_at_a_time(spark, feed):
+    with feed.job() as job:
+        feed.send(job, *[[report(time_s, 1, spd=91)] for time_s in range(3)])
+        detection.start_speed_fines(job, watch_reports(spark, feed.inbox, max_files=2))
+        job.drain()
+    batches = [batch.numInputRows for batch in job.queries[0].recentProgress]
+    assert batches[:2] == [2, 1]
+
+
+def test_a_replay_delivers_every_row_once_and_whole_seconds_in_order(spark):
+    rows = [*golden.FEED, report(0, 1)._replace(time_s=None)]
+    replay, delivered = Replay(frame(spark, rows), "time_s", min_deliveries=5), []
+    while replay.deliver():
+        delivered.append(bag(spark.read.parquet(replay.inbox, recursiveFileLookup=True)))
+    assert len(delivered) == 5 and delivered[-1] == bag(rows)
+    for so_far in delivered:
+        latest_s = max(row[0] for row in so_far if row[0] is not None)
+        assert so_far == bag(row for row in rows if row.time_s is None or row.time_s <= latest_s)
+
+
 def test_speed_fines_come_at_once_and_once_only(feed):
     for n, time_s in enumerate([5000, 0], start=1):
         with feed.job() as job:
