@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadwatch.functions.numbers import Operand, wide
+from roadwatch.functions.numbers import Operand, buckets_between, floor_div, wide
 from roadwatch.rules import (
     EASTBOUND,
     ENTRY_LANE,
@@ -31,6 +31,16 @@ def travelled(start_pos: Operand, end_pos: Operand) -> Column:
     return along(wide(end_pos) - wide(start_pos))
 
 
+def stretch_of(pos: Operand, length_m: int) -> Column:
+    """The number of the stretch of `length_m` that holds the position."""
+    return floor_div(along(pos), length_m)
+
+
+def stretches_behind(pos: Operand, length_m: int) -> Column:
+    """Generate a row for each stretch that has road 1 to `length_m` metres behind the position."""
+    return buckets_between(along(pos) - length_m, along(pos) - 1, length_m)
+
+
 def stage(seg_lo: Operand, seg_hi: Operand) -> Column:
     """How many segments a report is past the end at which its direction enters a stretch."""
     return F.when(eastbound(), wide("seg") - wide(seg_lo)).otherwise(wide(seg_hi) - wide("seg"))

@@ -47,7 +47,7 @@ class ReportArchive:
 
     def quarantine(self) -> DataFrame:
         """The invalid lines of all merges, each once."""
-        return self._quarantine.history().drop("version")
+        return self._quarantine.appended()
 
     def _store(self, version: int, rows: DataFrame) -> None:
         filed = rows.withColumn("hour_no", hour_no())

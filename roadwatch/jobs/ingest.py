@@ -42,11 +42,11 @@ class LineLoader:
 
     def reports(self) -> DataFrame:
         """The typed reports; a filter on `hour_no` reads only that hour's files."""
-        return self._reports.history().drop("version")
+        return self._reports.appended()
 
     def quarantine(self) -> DataFrame:
         """The invalid lines, each with its verdict and error message."""
-        return self._quarantine.history().drop("version")
+        return self._quarantine.appended()
 
 
 def check_files(judged: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from roadwatch.functions.numbers import Operand, buckets_between, floor_div, wide
+from roadwatch.functions.numbers import Operand, buckets_between, each_of, floor_div, wide
 from roadwatch.operators.multisets import stack
 from roadwatch.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.roadwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-AS_OF_BLOCK_S = 1800
+AS_OF_BLOCK_S = 2000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -53,13 +53,17 @@ def range_join(
 
 
 def reports_near(
-    reports: DataFrame, periods: DataFrame, between: tuple[Operand, Operand], bucket_s: int
+    reports: DataFrame,
+    periods: DataFrame,
+    between: tuple[Operand, Operand],
+    bucket_s: int,
+    keys: Sequence[str] = ("vid",),
 ) -> DataFrame:
-    """The reports within a period of their vehicle, plus some up to `bucket_s` outside it."""
-    wanted = periods.select("vid", buckets_between(*between, bucket_s).alias("bucket")).distinct()
+    """The reports within a period that has their keys, plus some up to `bucket_s` outside it."""
+    wanted = periods.select(*keys, buckets_between(*between, bucket_s).alias("bucket")).distinct()
     return (
         reports.withColumn("bucket", floor_div("time_s", bucket_s))
-        .join(broadcast_if_small(wanted), ["vid", "bucket"], "left_semi")
+        .join(broadcast_if_small(wanted), [*keys, "bucket"], "left_semi")
         .drop("bucket")
     )
 
@@ -74,7 +78,7 @@ def as_of_join(
 
     The history becomes one row per key and block of time, with the record in force at the block's
     start and the changes within it, at most one per second. Each event joins exactly one such
-    row, so the events are never sorted, grouped or multiplied.
+    row and searches it, so the events are never grouped or multiplied.
     """
     others = [name for name in history.columns if name not in (*keys, since, tiebreak)]
     placed = events.withColumn("block", floor_div(at, AS_OF_BLOCK_S))
@@ -88,20 +92,32 @@ def as_of_join(
         stack(records, placed.select(*keys, "block").distinct())
         .groupBy(*keys, "block")
         .agg(
-            F.collect_list("record").alias("changes"),
+            F.sort_array(F.collect_list("record")).alias("changes"),
             F.bool_or(F.col("record").isNull()).alias("has_events"),
         )
         .withColumn("opening", F.max(F.array_max("changes")).over(earlier))
         .where("has_events AND (opening IS NOT NULL OR size(changes) > 0)")
     )
-    latest_change = F.array_max(F.filter("changes", lambda change: change[since] <= F.col(at)))
+    joined = placed.join(broadcast_if_small(timeline), [*keys, "block"], "left")
+    # The generator keeps later filters from inlining the search, which would double at each step.
+    in_force = each_of(F.coalesce(F.get("changes", "place"), "opening"))
     return (
-        placed.join(broadcast_if_small(timeline), [*keys, "block"], "left")
-        .withColumn("in_force", F.coalesce(latest_change, "opening"))
+        _binary_search(joined, "changes", since, at)
+        .withColumn("in_force", in_force)
         .select(*events.columns, "in_force.*")
     )
 
 
+def _binary_search(rows: DataFrame, records: str, field: str, limit: str) -> DataFrame:
+    """Add the `place` of the last of a block's sorted records with `field` up to `limit`, or -1."""
+    rows = rows.withColumn("place", F.lit(-1))
+    for power in reversed(range(AS_OF_BLOCK_S.bit_length())):
+        further = f"place + {2**power}"
+        within = f"get({records}, {further}).{field} <= {limit}"
+        rows = rows.withColumn("place", F.expr(f"IF({within}, {further}, place)"))
+    return rows
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of a row's size in memory."""
     size = F.lit(8 * (1 + len(rows.columns)))

@@ -31,8 +31,8 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop most copies of each row without a shuffle, by looking only within each task.
 
-    Streaming deduplication, joins and custom state do not combine rows before their shuffle as
-    batch aggregation does. This keeps a flood of equal rows from all going to one of their tasks.
+    Streaming deduplication and custom state do not combine rows before their shuffle as an
+    aggregation does. This keeps a flood of equal rows from all going to one of their tasks.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

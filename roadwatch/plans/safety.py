@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.analytics import chains, safety
+from roadwatch.analytics import safety
 from roadwatch.detection import stops
 from roadwatch.plans.common import FIRST_ARRIVALS_SQL, STEPS_SQL, over_reports, stored_episodes
 from roadwatch.plans.detection import ACCIDENTS_SQL, AVG_SPEED_FINES_SQL
@@ -48,7 +48,7 @@ def accident_black_spots(spark: SparkSession, tables: str) -> DataFrame:
 
 def secondary_accident_chains(spark: SparkSession, tables: str) -> DataFrame:
     """Every accident traced back through queues to the one that started them."""
-    return chains.secondary_accident_chains(stored_episodes(spark, tables))
+    return safety.secondary_accident_chains(stored_episodes(spark, tables))
 
 
 def wrong_way_runs(spark: SparkSession, tables: str) -> DataFrame:

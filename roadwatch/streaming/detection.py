@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.detection.corridor import JOURNEY, fines_of, stay_aggregates, with_ends
 from roadwatch.detection.speeding import speed_fines
-from roadwatch.detection.stops import judge_windows
+from roadwatch.detection.stops import alerts_of
 from roadwatch.functions.road import in_corridor
 from roadwatch.rules import SPEED_LIMIT_MPH, Corridor, Rules, StopRule
 from roadwatch.schema import ACCIDENT, REPORT
@@ -60,16 +60,15 @@ def start_avg_speed_fines(
     job.append_csv("avgspeedfines", _avg_speed_fines(job.timed(reports), corridor))
 
 
-def closed_windows(watermarked: DataFrame, rule: StopRule) -> DataFrame:
-    """The verdict on each vehicle's `window`, emitted and forgotten as the watermark passes it."""
+def in_stream_windows(timed: DataFrame, rule: StopRule) -> DataFrame:
+    """Each report once per accident `window` that holds it, with its `offset_s` in that window."""
+    watermarked = timed.withWatermark(STREAM_TS, "0 seconds")
     windowed = watermarked.select("*", stream_window(rule.window_s, rule.slide_s))
-    offset_s = feed_seconds(STREAM_TS) - feed_seconds("window.start")
-    return judge_windows(windowed.withColumn("offset_s", offset_s), rule, "window")
+    return windowed.withColumn("offset_s", feed_seconds(STREAM_TS) - feed_seconds("window.start"))
 
 
 def _accidents(timed: DataFrame, rule: StopRule) -> DataFrame:
-    windows = closed_windows(timed.withWatermark(STREAM_TS, "0 seconds"), rule)
-    return windows.where("is_accident").select(*ACCIDENT.names)
+    return alerts_of(in_stream_windows(timed, rule), rule, "window").select(*ACCIDENT.names)
 
 
 def _avg_speed_fines(timed: DataFrame, corridor: Corridor) -> DataFrame:

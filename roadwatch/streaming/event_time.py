@@ -35,7 +35,7 @@ def is_end_marker() -> Column:
     return F.col(STREAM_TS) == stream_ts(END_S)
 
 
-def stream_window(window_s: int, slide_s: int) -> Column:
+def stream_window(window_s: int, slide_s: int, time: str = STREAM_TS) -> Column:
     """Sliding windows that start at the multiples of `slide_s` on the feed's clock."""
     lengths = (f"{seconds} seconds" for seconds in (window_s, slide_s, SHIFT_S % slide_s))
-    return F.window(STREAM_TS, *lengths)
+    return F.window(time, *lengths)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.functions.packing import packed_min
+from roadwatch.operators.ahead import best_ahead
 from roadwatch.operators.clock import with_clock
 from roadwatch.operators.graphs import find_roots, label_components, touching
 from roadwatch.operators.joins import as_of_join, range_join, reports_near
@@ -116,6 +117,38 @@ def test_as_of_join(spark, either_join, moments, chance):
     assert bag(actual) == bag((*moment, *in_force(*moment)) for moment in moments)
 
 
+def test_as_of_join_with_a_change_in_every_second(spark):
+    seconds = spark.range(-2500, 2500).selectExpr("0 AS sign", "id AS time_s")
+    history = seconds.selectExpr("sign", "time_s AS since_s", "-time_s AS id")
+    joined = as_of_join(seconds, history, ["sign"], at="time_s", since="since_s", tiebreak="id")
+    assert joined.where("id = -time_s").count() == 5000
+
+
+def test_best_ahead(spark, either_join, chance):
+    def anywhere():
+        time_s, pos = chance.choices(range(-9, 10), k=2)
+        return chance.randrange(3), time_s, 0, chance.randrange(2), pos
+
+    points = {anywhere() for _ in range(900)}
+    claims = [(*anywhere(), chance.randrange(4), chance.randrange(50)) for _ in range(200)]
+
+    def best(vid, time_s, xway, way, pos):
+        applying = [
+            (rank, owner)
+            for owner, from_s, _, own_way, own_pos, length_s, rank in claims
+            if owner != vid and own_way == way and from_s <= time_s <= from_s + length_s
+            if 1 <= (pos - own_pos if way else own_pos - pos) <= 5
+        ]
+        return min(applying, default=None)
+
+    point = "vid int, time_s int, xway int, dir int, pos int"
+    claimed = frame(spark, claims, f"{point}, length_s int, rank int").selectExpr(
+        "*", "time_s AS from_s", "time_s + length_s AS until_s", "struct(rank, vid) AS claim"
+    )
+    actual = best_ahead(frame(spark, points, point), claimed, reach_m=5, bucket_s=3)
+    assert bag(actual) == bag((*point, best(*point)) for point in points)
+
+
 @pytest.mark.parametrize("start_s", [None, 5])
 def test_clock(spark, either_join, chance, start_s):
     arrivals = [1000 * chance.randint(-300, 300) for _ in range(400)]

@@ -200,7 +200,7 @@ def test_a_late_report_fires_a_stay_again_however_batches_are_cut(feed, cuts):
     with feed.job() as job:
         log = firings.start_firing_log(job, feed.reports())
         feed.send(job, *[arrivals[start:end] for start, end in zip([0, *cuts], [*cuts, None])])
-    assert bag(log.history().drop("version")) == bag(
+    assert bag(log.appended()) == bag(
         [(*EARLY_FINE, 1, 870), (*FINE, 2, 900), (*FINE, 3, 910)]
     )
 
@@ -290,9 +290,9 @@ def test_a_warning_names_the_nearest_stopped_vehicle(feed):
     ]
     for rows in (stopped + passing[:1], passing[1:] + tick(1000)):
         with feed.job() as job:
-            incidents.start_accident_warnings(job, feed.reports())
+            table = incidents.start_accident_warnings(job, feed.reports())
             feed.send(job, rows)
-    warnings = job.table("accident_warnings").select("vid", "stopped_vid", "distance_m")
+    warnings = table.appended().select("vid", "stopped_vid", "distance_m")
     assert bag(warnings) == bag([(3, 1, 3000), (4, 2, 500)])
-    # Only the last report is left: once in the join and once in each of its four windows.
+    # Only the last report is left: once waiting for alerts and once in each of its four windows.
     assert rows_in_state(job.queries[0]) == 5
