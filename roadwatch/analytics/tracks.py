@@ -3,6 +3,9 @@
 Two reports of one vehicle meet halfway: carry the earlier one forward at its speed and the later
 one back at its own, and they land within metres of each other. Finding a report's successor is
 then a search for the nearest point on a line, which a sort does without comparing all pairs.
+
+A track ends where its vehicle changes carriageway or its position freezes. A unit that reports
+twice per normal cadence comes out as two interleaved tracks.
 """
 
 from collections.abc import Sequence

@@ -64,10 +64,13 @@ def plausible_speed() -> Column:
     return F.col("spd").between(0, TOP_SPEED_MPH)
 
 
+def in_travel_lane() -> Column:
+    return F.col("lane").between(ENTRY_LANE + 1, EXIT_LANE - 1)
+
+
 def cruising() -> Column:
     """Whether a report comes from a vehicle that moves in a travel lane."""
-    in_travel_lane = F.col("lane").between(ENTRY_LANE + 1, EXIT_LANE - 1)
-    return in_travel_lane & F.col("spd").between(1, TOP_SPEED_MPH)
+    return in_travel_lane() & F.col("spd").between(1, TOP_SPEED_MPH)
 
 
 def exact_mph(metres: Column, seconds: Column) -> Column:

@@ -1,43 +1,45 @@
 """Which accident alerts are crashes rather than breakdowns, queues or frozen units?"""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.detection.stops import EPISODE
 from roadwatch.functions.numbers import wide
+from roadwatch.functions.road import in_travel_lane
 from roadwatch.models.approach import own_approach
-from roadwatch.models.training import fit, regression_forest
+from roadwatch.models.training import fit
 from roadwatch.operators.joins import range_join
-from roadwatch.rules import EXIT_LANE
 from roadwatch.schema import CARRIAGEWAY
 
-FEATURES = ("last_spd", "approach_spd", "top_spd", "stopped_spd", "pulled_over", "company")
+FEATURES = ("blocking", "abruptness", "company")
 
-APPROACH_S = 150
+APPROACH_S = 300
 
-# A log entry belongs to a stop of its vehicle that began within these seconds before and after it.
+# A stop from this speed or more is as abrupt as can be.
+ABRUPT_MPH = 50
+
+# A log entry belongs to its vehicle's stop if written this soon before or after the stop began.
 LOGGED_EARLY_S, LOGGED_LATE_S = 600, 1200
 
 
 def examples(reports: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Describe each episode by what was known at its first alert; unknown features are -1.
+    """Describe each episode by what was known at its first alert, in features from 0 to 1.
 
-    A crash is an abrupt stop in a travel lane, often with another vehicle at the same spot.
+    A crash is an abrupt stop that blocks a travel lane, often in the company of another vehicle.
+    A breakdown rolls out or pulls over, a queue slows down first, and a unit whose position has
+    frozen goes on reporting a speed.
     """
     stops = episodes.select(*EPISODE, "alert_s")
-    stopped = F.col("time_s") >= F.col("time1")
-    moving_spd = F.when(~stopped, F.col("spd"))
+    arrived = F.col("seen_at") == F.col("pos")
+    blocking = F.avg(F.when(arrived, wide(in_travel_lane() & (F.col("spd") == 0))))
+    last_mph = F.max(F.when(~arrived, F.struct("time_s", "spd")))["spd"]
+    severity = F.least(F.coalesce(last_mph / ABRUPT_MPH, F.lit(0.5)), F.lit(1))
     own = (
         own_approach(reports, stops, APPROACH_S, until="alert_s")
         .groupBy(*EPISODE)
-        .agg(
-            F.max(F.when(~stopped, F.struct("time_s", "spd")))["spd"].alias("last_spd"),
-            F.avg(moving_spd).alias("approach_spd"),
-            F.max(moving_spd).alias("top_spd"),
-            F.avg(F.when(stopped, F.col("spd"))).alias("stopped_spd"),
-            F.avg(F.when(stopped, wide(F.col("lane") == EXIT_LANE))).alias("pulled_over"),
-        )
+        .agg(blocking.alias("blocking"), (blocking * severity).alias("abruptness"))
     )
     spot = [*CARRIAGEWAY, "pos"]
     scene = [*spot, "time1", "alert_s"]
@@ -47,7 +49,7 @@ def examples(reports: DataFrame, episodes: DataFrame) -> DataFrame:
         .groupBy(*scene)
         .agg(wide(F.min("vid") < F.max("vid")).alias("company"))
     )
-    return stops.join(own, list(EPISODE), "left").join(shared, scene, "left").fillna(-1, FEATURES)
+    return stops.join(own, list(EPISODE), "left").join(shared, scene, "left").fillna(0, FEATURES)
 
 
 def with_labels(stops: DataFrame, incident_log: DataFrame) -> DataFrame:
@@ -63,11 +65,11 @@ def with_labels(stops: DataFrame, incident_log: DataFrame) -> DataFrame:
     return stops.join(confirmed, key, "left").fillna({"is_crash": False})
 
 
-def train(labelled: DataFrame, seed: int = 42) -> PipelineModel:
-    """A forest regressed on the 0/1 label gives a probability, and copes with only one class."""
-    forest = regression_forest(labelled, numTrees=30, maxDepth=4, minInstancesPerNode=2, seed=seed)
+def train(labelled: DataFrame) -> PipelineModel:
+    """Logistic regression, which needs only a few dozen examples. Without any it says 0.5."""
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8, tol=0.01)
     rows = labelled.withColumn("label", F.col("is_crash").cast("double"))
-    return fit(rows, FEATURES, "label", [forest], untrained="0.5D AS prediction")
+    return fit(rows, FEATURES, "label", [logistic], untrained="0.5D AS prediction")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

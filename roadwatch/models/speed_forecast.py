@@ -28,6 +28,9 @@ FEATURES = tuple(f"{source}_{signal}" for source in SOURCES for signal in SIGNAL
 
 CLOSING_S = 90
 
+# The ridge penalty is this divided by the number of examples, so it matters only when they are few.
+RIDGE_STRENGTH = 1000
+
 
 def examples(reports: DataFrame) -> DataFrame:
     """Features from earlier slots for every cell that has reports or follows one that has.
@@ -70,8 +73,9 @@ def examples(reports: DataFrame) -> DataFrame:
 
 def train(rows: DataFrame) -> PipelineModel:
     """Ridge regression, solved in one pass. With nothing to learn from it expects free flow."""
-    ridge = LinearRegression(labelCol="mean_spd", solver="normal", regParam=0.01)
     observed = rows.where("mean_spd IS NOT NULL")
+    penalty = RIDGE_STRENGTH / max(observed.count(), 1)
+    ridge = LinearRegression(labelCol="mean_spd", solver="normal", regParam=penalty)
     return fit(observed, FEATURES, "mean_spd", [ridge], untrained=f"{FREE_FLOW_MPH}D AS prediction")
 
 

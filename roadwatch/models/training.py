@@ -8,20 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 ROWS_PER_TASK = 20_000
 
-# From fewer examples a tree may draw an empty sample, and would then predict 0.
-MIN_ROWS_TO_BOOTSTRAP = 30
-
-
-def regression_forest(examples: DataFrame, **settings) -> RandomForestRegressor:
-    """A forest that is safe to fit on these examples, however few they are."""
-    enough = examples.limit(MIN_ROWS_TO_BOOTSTRAP).count() == MIN_ROWS_TO_BOOTSTRAP
-    return RandomForestRegressor(bootstrap=enough, featureSubsetStrategy="0.6", **settings)
-
 
 def fit(
     examples: DataFrame,

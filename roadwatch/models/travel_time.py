@@ -1,6 +1,7 @@
 """How long will a vehicle that is entering the corridor take to cross it?"""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from roadwatch.functions.numbers import each_of, floor_div
 from roadwatch.functions.road import in_corridor, plausible_speed
 from roadwatch.functions.timeline import elapsed
 from roadwatch.models.approach import own_approach
-from roadwatch.models.training import fit, regression_forest
+from roadwatch.models.training import fit
 from roadwatch.rules import MPH_PER_METRE_PER_SECOND, SEGMENT_M, Corridor
 from roadwatch.schema import CARRIAGEWAY
 
@@ -19,6 +20,9 @@ FEATURES = ("entry_spd", "own_spd", "own_top_spd", "road_spd", "slow_share", "st
 APPROACH_S = 600
 RECENT_MINUTES = 3
 
+# From fewer examples a tree may draw an empty sample, and would then predict 0.
+MIN_ROWS_TO_BOOTSTRAP = 30
+
 
 def examples(
     reports: DataFrame, crossings: DataFrame, corridor: Corridor = Corridor()
@@ -66,7 +70,14 @@ def train(rows: DataFrame, corridor: Corridor = Corridor(), seed: int = 42) -> P
 
     With nothing to learn from, the model assumes a crossing at the limit.
     """
-    forest = regression_forest(rows, numTrees=20, maxDepth=6, minInstancesPerNode=4, seed=seed)
+    forest = RandomForestRegressor(
+        numTrees=20,
+        maxDepth=6,
+        minInstancesPerNode=4,
+        featureSubsetStrategy="0.6",
+        bootstrap=rows.count() >= MIN_ROWS_TO_BOOTSTRAP,
+        seed=seed,
+    )
     at_limit_s = corridor.n_segments * SEGMENT_M * MPH_PER_METRE_PER_SECOND / corridor.limit_mph
     labelled = rows.withColumn("label", F.log("travel_s"))
     return fit(labelled, FEATURES, "label", [forest], untrained=f"ln({at_limit_s}) AS prediction")

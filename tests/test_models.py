@@ -31,7 +31,7 @@ def test_crashes_score_above_other_stops(spark, rough_tables):
     assert all(0 <= row.p_crash <= 1 for row in scored)
     real = np.array([[row.p_crash] for row in scored if row.is_crash])
     other = np.array([row.p_crash for row in scored if not row.is_crash])
-    assert np.mean((real > other) + (real == other) / 2) >= 0.75
+    assert np.mean((real > other) + (real == other) / 2) >= 0.8
 
 
 def test_travel_times_beat_the_median(spark, rough_tables):
@@ -145,7 +145,19 @@ def test_a_slowdown_and_a_closure_stand_out_but_a_rush_hour_does_not(spark):
     assert bag(unusual) == bag([(1500, 3, True), (2700, 7, True), (6000, 1, False)])
 
 
-def test_anomalies_are_rare_and_every_cell_has_a_score(spark, rough_tables):
-    scores = learning.traffic_anomaly_scores(spark, rough_tables).toPandas()
+def test_anomalies_are_rare_except_where_a_crash_was_logged(spark, rough_tables):
+    scores = learning.traffic_anomaly_scores(spark, rough_tables).toArrow()
     assert np.isfinite(scores["score"]).all()
-    assert 0 < scores["quiet_disruption"].mean() < 0.01
+    assert 0 < np.mean(scores["quiet_disruption"]) < 0.01
+    duck = database(rough_tables)
+    duck.register("scores", scores)
+
+    def share_flagged(earlier_s):
+        flagged = f"""
+            SELECT max(score) >= 3 FROM incident_log i JOIN scores s USING (xway, dir)
+            WHERE kind = 'crash' AND abs(s.seg - i.seg) <= 1
+                AND logged_s - {earlier_s} - slot_s BETWEEN 0 AND 600
+            GROUP BY entry_id"""
+        return np.mean(duck.sql(flagged).fetchall())
+
+    assert share_flagged(earlier_s=0) > 0.5 > 3 * share_flagged(earlier_s=3600)
