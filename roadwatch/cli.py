@@ -1,17 +1,46 @@
 """The command line."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
+
+from roadwatch.functions.timeline import HOUR_S
+from roadwatch.jobs.archive import ReportArchive
+from roadwatch.jobs.incremental import IncrementalResults
+from roadwatch.jobs.ingest import LineLoader, load_whole_files
+from roadwatch.jobs.learners import LEARNERS
 from roadwatch.jobs.three_reports import run_three_reports
 from roadwatch.plans.catalog import QUERIES
 from roadwatch.rules import SPEED_LIMIT_MPH, Corridor, Rules
 from roadwatch.session import LIVE_SETTINGS, start_session
-from roadwatch.sources.tables import write_table
+from roadwatch.sources.tables import (
+    read_reports,
+    read_table,
+    watch_reports,
+    watch_table,
+    write_table,
+)
 from roadwatch.sources.text_feed import InvalidLineError
-from roadwatch.streaming.detection import start_three_reports
+from roadwatch.streaming import detection, firings, incidents, ingest, lateness, vehicles
 from roadwatch.streaming.job import LiveJob
 
+# The live jobs that follow typed position reports.
+REPORT_JOBS = {
+    "speed_fines": detection.start_speed_fines,
+    "accidents": detection.start_accidents,
+    "avg_speed_fines": detection.start_avg_speed_fines,
+    "late_reports": lateness.start_late_reports,
+    "avg_speed_revisions": lateness.start_avg_speed_revisions,
+    "firing_log": firings.start_firing_log,
+    "vehicle_state": vehicles.start_vehicle_state,
+    "repeat_speeders": vehicles.start_repeat_speeders,
+    "congestion_alerts": incidents.start_congestion_alerts,
+    "accident_lifecycle": incidents.start_accident_lifecycle,
+    "accident_warnings": incidents.start_accident_warnings,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -21,79 +50,140 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"roadwatch: {error}") from error
 
 
-def _run(options: Namespace) -> None:
+def run(options: Namespace) -> None:
+    """Write the three results for a complete text feed."""
+    spark, rules = start_session(), _rules(options)
     run_three_reports(
-        start_session(),
-        options.feed,
-        options.output,
-        _rules(options),
-        strict=options.strict,
-        single_file=options.single_file,
+        spark, options.feed, options.output, rules, options.strict, options.single_file
     )
 
 
-def _watch(options: Namespace) -> None:
-    with LiveJob(start_session(settings=LIVE_SETTINGS), options.output, options.every) as job:
-        start_three_reports(job, options.feed, _rules(options), options.strict, options.max_files)
-        {"stopped": job.wait, "idle": job.drain, "end": job.finish}[options.until]()
+def watch(options: Namespace) -> None:
+    """Append to the three results as text files appear."""
+    with _live_job(options) as job:
+        rules = _rules(options)
+        detection.start_three_reports(job, options.inbox, rules, options.strict, options.max_files)
 
 
-def _query(options: Namespace) -> None:
-    result = QUERIES[options.name](start_session(), options.tables)
-    if options.output:
-        write_table(result, options.output)
+def live(options: Namespace) -> None:
+    """Run one live job on Parquet files of position reports."""
+    with _live_job(options) as job:
+        REPORT_JOBS[options.job](job, watch_reports(job.spark, options.inbox, options.max_files))
+
+
+def land(options: Namespace) -> None:
+    """Land Parquet files of report lines in a typed table as they appear."""
+    with _live_job(options) as job:
+        lines = watch_table(job.spark, options.inbox, "report_lines", options.max_files)
+        ingest.start_ingest(job, lines)
+
+
+def load(options: Namespace) -> None:
+    """Load the report lines into a typed table and set the invalid ones aside."""
+    spark = start_session()
+    lines = read_table(spark, options.tables, "report_lines")
+    if options.whole_files:
+        load_whole_files(lines, options.output)
     else:
-        result.show()
+        LineLoader(spark, options.output).load(lines)
+
+
+def merge(options: Namespace) -> None:
+    """Upsert the report lines into the archive, creating it from the position reports if new."""
+    spark = start_session()
+    archive = ReportArchive(spark, options.output)
+    archive.create(read_reports(spark, options.tables))
+    archive.merge(read_table(spark, options.tables, "report_lines"))
+
+
+def update(options: Namespace) -> None:
+    """Bring the three stored results up to date with the hours that have arrived since."""
+    spark = start_session()
+    reports = read_reports(spark, options.tables)
+    if options.before_hour is not None:
+        reports = reports.where(reports.received_s < options.before_hour * HOUR_S)
+    IncrementalResults(spark, options.output, _rules(options)).catch_up(reports)
+
+
+def train(options: Namespace) -> None:
+    """Train a model on the tables and save it."""
+    LEARNERS[options.model].train_and_keep(start_session(), options.tables, options.saved)
+
 
+def score(options: Namespace) -> None:
+    """Apply a saved model to the tables."""
+    learner = LEARNERS[options.model]
+    _deliver(learner.score_with_kept(start_session(), options.tables, options.saved), options)
 
-def _list(_: Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:30}{query.__doc__}")
+
+def query(options: Namespace) -> None:
+    """Run a ready-made query on the tables."""
+    _deliver(QUERIES[options.name](start_session(), options.tables), options)
+
+
+def queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in QUERIES.items():
+        print(f"{name:30}{function.__doc__}")
 
 
 def _rules(options: Namespace) -> Rules:
     return Rules(options.limit, corridor=Corridor(*options.corridor, options.average_limit))
 
 
-def _parser() -> ArgumentParser:
-    job = ArgumentParser(add_help=False)
-    job.add_argument("feed", help="text files with one position report per line")
-    job.add_argument("output", help="folder for the three results")
-    job.add_argument("--strict", action="store_true", help="fail at an invalid line")
-    job.add_argument("--limit", type=int, default=SPEED_LIMIT_MPH, metavar="MPH")
-    job.add_argument("--average-limit", type=int, default=Corridor.limit_mph, metavar="MPH")
-    job.add_argument(
-        "--corridor",
-        type=int,
-        nargs=2,
-        default=(Corridor.seg_lo, Corridor.seg_hi),
-        metavar=("FIRST", "LAST"),
-        help="the segments under average-speed control",
-    )
+@contextmanager
+def _live_job(options: Namespace) -> Iterator[LiveJob]:
+    trigger_s = options.every if options.until == "stopped" else 0
+    with LiveJob(start_session(settings=LIVE_SETTINGS), options.output, trigger_s) as job:
+        yield job
+        {"stopped": job.wait, "idle": job.drain, "end": job.finish}[options.until]()
 
-    parser = ArgumentParser(prog="roadwatch", description="Highway enforcement and analytics.")
-    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[job], help="process a complete feed")
-    run.add_argument("--single-file", action="store_true", help="one plain file per result")
-    run.set_defaults(command=_run)
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        write_table(rows, options.output)
+    else:
+        rows.show()
 
-    watch = commands.add_parser("watch", parents=[job], help="process files as they appear")
-    watch.add_argument("--every", type=int, default=10, metavar="SECONDS", help="batch interval")
-    watch.add_argument("--max-files", type=int, metavar="N", help="most files in one batch")
-    watch.add_argument(
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="roadwatch", description="Highway enforcement and analytics.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    parsers: dict[Callable, ArgumentParser] = {}
+    for command in (run, watch, live, land, load, merge, update, train, score, query, queries):
+        parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
+        parsers[command].set_defaults(command=command)
+
+    def add(commands: list[Callable], name: str, **details) -> None:
+        for command in commands:
+            parsers[command].add_argument(name, **details)
+
+    streaming, with_rules = [watch, live, land], [run, watch, update]
+    add([live], "job", choices=REPORT_JOBS, metavar="job", help=", ".join(REPORT_JOBS))
+    add([train, score], "model", choices=LEARNERS)
+    add([query], "name", choices=QUERIES, metavar="name", help="see the command 'queries'")
+    add([run], "feed", help="a text file with one position report per line, or a folder of them")
+    add(streaming, "inbox", help="the folder in which new files appear")
+    add([load, merge, update, train, score, query], "tables", help="a folder of Parquet tables")
+    add([run, *streaming, load, merge, update], "output", help="the folder that the job writes to")
+    add([train, score], "saved", help="the folder of the trained model")
+
+    add([run, watch], "--strict", action="store_true", help="fail at an invalid line")
+    add([run], "--single-file", action="store_true", help="write one plain file per result")
+    add([load], "--whole-files", action="store_true", help="reject a file for one invalid line")
+    add([update], "--before-hour", type=int, metavar="N", help="the hour that is still arriving")
+    add([score, query], "--output", help="write a Parquet table here instead of showing some rows")
+    add(with_rules, "--limit", type=int, default=SPEED_LIMIT_MPH, metavar="MPH")
+    add(with_rules, "--average-limit", type=int, default=Corridor.limit_mph, metavar="MPH")
+    segments = (Corridor.seg_lo, Corridor.seg_hi)
+    add(with_rules, "--corridor", type=int, nargs=2, default=segments, metavar=("FIRST", "LAST"))
+    add(streaming, "--every", type=int, default=10, metavar="SECONDS", help="time between batches")
+    add(streaming, "--max-files", type=int, metavar="N", help="most files in one batch")
+    add(
+        streaming,
         "--until",
         choices=["stopped", "idle", "end"],
         default="stopped",
         help="'idle' pauses once the files so far are done; 'end' also closes the feed for good",
     )
-    watch.set_defaults(command=_watch)
-
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("tables", help="folder with position_reports.parquet and the other tables")
-    query.add_argument("--output", help="write a Parquet table here instead of showing some rows")
-    query.set_defaults(command=_query)
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

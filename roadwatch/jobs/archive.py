@@ -10,7 +10,7 @@ from roadwatch.schema import INT, RECEIVED_REPORT, TEXT, record
 from roadwatch.sources import files
 from roadwatch.sources.scratch import scratch_table
 from roadwatch.sources.text_feed import is_valid, judge_lines, without_valid_text
-from roadwatch.sources.versioned import HourlyTable, VersionedTable
+from roadwatch.sources.versioned import UpdatableTable, VersionedTable
 
 KEY = ("vid", "time_s")
 VALUES = (*READINGS, "received_s")
@@ -21,7 +21,7 @@ class ReportArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = record(RECEIVED_REPORT, action=TEXT, hour_no=INT)
-        self._reports = HourlyTable(spark, files.child(path, "reports"), schema)
+        self._reports = UpdatableTable(spark, files.child(path, "reports"), schema)
         self._quarantine = VersionedTable(spark, files.child(path, "quarantine"), QUARANTINED_LINE)
 
     def create(self, reports: DataFrame) -> None:
@@ -36,7 +36,7 @@ class ReportArchive:
         judged = scratch_table(without_valid_text(judge_lines(lines)))
         add_unseen_lines(self._quarantine, judged.where(~is_valid()))
         changes = judged.where(is_valid())
-        hours = changes.agg(F.collect_set(hour_no())).first()[0]
+        hours = {hour for (hour,) in changes.select(hour_no()).distinct().collect()}
         self._store(self._reports.next_version(), upsert(self._reports.current(hours), changes))
 
     def reports(self) -> DataFrame:
@@ -50,8 +50,7 @@ class ReportArchive:
         return self._quarantine.appended()
 
     def _store(self, version: int, rows: DataFrame) -> None:
-        filed = rows.withColumn("hour_no", hour_no())
-        self._reports.commit(version, filed.hint("rebalance", "hour_no"))
+        self._reports.commit(version, rows.withColumn("hour_no", hour_no()))
 
 
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:

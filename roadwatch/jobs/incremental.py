@@ -18,15 +18,14 @@ from roadwatch.schema import ANY_RESULT, INT, LONG, REPORT, RESULTS, record
 from roadwatch.session import run_in_steps
 from roadwatch.sources import files
 from roadwatch.sources.ledger import Ledger
-from roadwatch.sources.versioned import HourlyTable, VersionedTable
+from roadwatch.sources.versioned import VersionedTable
 
 
 class IncrementalResults:
     """Loads reports in numbered runs and revises earlier results where new reports change them.
 
     Besides the results it stores the reports, by the hour they were sent in, and a signed log of
-    the stays in the corridor. A run reads back only what lies next to its own reports, so its
-    cost does not grow with the history.
+    the stays in the corridor. A run reads back only the rows that lie next to its own reports.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()) -> None:
@@ -34,7 +33,7 @@ class IncrementalResults:
         self._rules = rules
         self._results = Ledger(spark, files.child(path, "results"), ANY_RESULT)
         self._stays = VersionedTable(spark, files.child(path, "stays"), record(STAY, delta=LONG))
-        self._reports = HourlyTable(
+        self._reports = VersionedTable(
             spark, files.child(path, "reports"), record(REPORT, hour_no=INT)
         )
 
@@ -87,8 +86,8 @@ class IncrementalResults:
         from_s = min(hours, default=0) * HOUR_S - corridor.gap_s
         until_s = (max(hours, default=0) + 1) * HOUR_S + corridor.gap_s
         in_reach = (F.col("last_s") >= from_s) & (F.col("first_s") <= until_s)
-        log = self._stays.history(before=run_no).where(in_reach).drop("version")
-        known = net_changes(log).drop("delta")
+        log = self._stays.history(self._stays.versions(before=run_no)).drop("version")
+        known = net_changes(log.where(in_reach)).drop("delta")
         extended = extend_stays(known, self._reports.read(run_no), corridor)
         self._stays.commit(run_no, difference(known, extended))
 
@@ -110,7 +109,8 @@ class IncrementalResults:
         rule, hours = self._rules.stop, self._reports.hours_of(run_no)
         spill = rule.window_s // HOUR_S + 1
         adjacent = {near for hour in hours for near in range(hour - spill, hour + spill + 1)}
-        stored = self._reports.history(before=run_no).where(F.col("hour_no").isin(adjacent))
+        earlier_runs = self._reports.versions(before=run_no)
+        stored = self._reports.history(earlier_runs).where(F.col("hour_no").isin(adjacent))
         around = (wide("time_s") - rule.window_s, wide("time_s") + rule.window_s)
         known = reports_near(stored, new, around, rule.window_s)
         sides = stack(known.withColumn("delta", each_of(-1, 1)), new.withColumn("delta", F.lit(1)))

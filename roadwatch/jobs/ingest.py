@@ -17,7 +17,7 @@ from roadwatch.sources import files
 from roadwatch.sources.scratch import scratch_table
 from roadwatch.sources.tables import write_table
 from roadwatch.sources.text_feed import is_valid, judge_lines, without_valid_text
-from roadwatch.sources.versioned import HourlyTable, VersionedTable
+from roadwatch.sources.versioned import VersionedTable
 
 LOADED_REPORT = record(record(line_id=LONG), RECEIVED_REPORT, event_ts=TimestampType(), hour_no=INT)
 QUARANTINED_LINE = record(TABLES["report_lines"], verdict=TEXT, error=TEXT)
@@ -27,7 +27,7 @@ class LineLoader:
     """Puts every line into exactly one of two tables, `reports` and `quarantine`, exactly once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._reports = HourlyTable(spark, files.child(path, "reports"), LOADED_REPORT)
+        self._reports = VersionedTable(spark, files.child(path, "reports"), LOADED_REPORT)
         self._quarantine = VersionedTable(spark, files.child(path, "quarantine"), QUARANTINED_LINE)
 
     def load(self, lines: DataFrame) -> None:

@@ -19,9 +19,11 @@ CELL_SPREAD_MPH = 3
 def learn_usual_traffic(cells: DataFrame) -> DataFrame:
     """From rows of `segment_traffic`: each segment's usual speed, its spread and share of traffic.
 
-    Quartiles are used so that the disruptions in the history do not become the norm.
+    Speeds are judged by their quartiles, and without the cells in which a vehicle stopped, so that
+    the disruptions in the history do not become the norm.
     """
-    quartiles = F.percentile_approx("mean_spd", [0.25, 0.5, 0.75])
+    flowing_spd = F.when(F.col("n_stopped") == 0, F.col("mean_spd"))
+    quartiles = F.percentile_approx(flowing_spd, [0.25, 0.5, 0.75])
     carriageway_total = F.sum("n_vehicles").over(Window.partitionBy(*CARRIAGEWAY))
     return (
         cells.where(on_the_map())

@@ -66,10 +66,15 @@ def with_labels(stops: DataFrame, incident_log: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Logistic regression, which needs only a few dozen examples. Without any it says 0.5."""
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8, tol=0.01)
+    """Logistic regression, which needs only a few dozen examples.
+
+    It has no solution if all labels are the same; the model then says that label, or 0.5 for none.
+    """
     rows = labelled.withColumn("label", F.col("is_crash").cast("double"))
-    return fit(rows, FEATURES, "label", [logistic], untrained="0.5D AS prediction")
+    base_rate = rows.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    instructive = rows if 0 < base_rate < 1 else rows.limit(0)
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8, tol=0.01)
+    return fit(instructive, FEATURES, "label", [logistic], untrained=f"{base_rate}D AS prediction")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
 """The models, each trained on part of the data, saved, and applied to the rest."""
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.analytics.traffic import CELL, segment_traffic
-from roadwatch.detection.corridor import JOURNEY, corridor_crossings
+from roadwatch.detection.corridor import JOURNEY
 from roadwatch.detection.stops import EPISODE
 from roadwatch.functions.timeline import HOUR_S
-from roadwatch.models import anomalies, crashes, speed_forecast, travel_time, vehicle_class
+from roadwatch.jobs.learners import LEARNERS
+from roadwatch.models import anomalies
 from roadwatch.models.profiles import driving_profiles
 from roadwatch.models.styles import driving_styles
-from roadwatch.plans.common import scratch_path, stored_episodes
+from roadwatch.plans.common import scratch_path
 from roadwatch.sources.scratch import checkpoint
-from roadwatch.sources.tables import read_reports, read_table, write_table
+from roadwatch.sources.tables import read_reports, write_table
 
 # Models over time learn from the feed's first four hours.
 TRAINING_ENDS_S = 4 * HOUR_S
@@ -24,41 +24,28 @@ HELD_OUT_ONE_IN = 5
 
 def crash_alert_model(spark: SparkSession, tables: str) -> DataFrame:
     """The probability that each later accident is a real crash."""
-    episodes = stored_episodes(spark, tables)
-    stops = checkpoint(crashes.examples(read_reports(spark, tables), episodes))
-    rows = checkpoint(crashes.with_labels(stops, read_table(spark, tables, "incident_log")))
-    model = _saved(spark, crashes.train(rows.where(F.col("time1") < TRAINING_ENDS_S)))
-    scored = crashes.score(model, rows.where(F.col("time1") >= TRAINING_ENDS_S))
+    scored = _backtest(spark, tables, "crashes", _early("time1"), ~_early("time1"))
     return scored.select(*EPISODE, "is_crash", "p_crash")
 
 
 def corridor_time_model(spark: SparkSession, tables: str) -> DataFrame:
     """Each later crossing's travel time as predicted at its entry."""
-    reports = read_reports(spark, tables)
-    crossings = checkpoint(corridor_crossings(reports).where("time2 > time1"))
-    rows = checkpoint(travel_time.examples(reports, crossings))
-    model = _saved(spark, travel_time.train(rows.where(F.col("time2") < TRAINING_ENDS_S)))
-    scored = travel_time.score(model, rows.where(F.col("time1") >= TRAINING_ENDS_S))
+    scored = _backtest(spark, tables, "travel_time", _early("time2"), ~_early("time1"))
     return scored.select(*JOURNEY, "time1", "xway", "travel_s", "predicted_s")
 
 
 def segment_speed_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Each later cell's mean speed as forecast at its start."""
-    cells = speed_forecast.examples(read_reports(spark, tables))
-    rows = checkpoint(cells.where("mean_spd IS NOT NULL"))
-    model = _saved(spark, speed_forecast.train(rows.where(F.col("slot_s") < TRAINING_ENDS_S)))
-    scored = speed_forecast.score(model, rows.where(F.col("slot_s") >= TRAINING_ENDS_S))
+    later = ~_early("slot_s") & F.col("mean_spd").isNotNull()
+    scored = _backtest(spark, tables, "speed_forecast", _early("slot_s"), later)
     return scored.select(*CELL, "mean_spd", "forecast_spd")
 
 
 def vehicle_class_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every vehicle's class as inferred from its driving."""
-    profiles = vehicle_class.examples(read_reports(spark, tables))
-    labelled = vehicle_class.with_labels(profiles, read_table(spark, tables, "registrations"))
-    rows = checkpoint(labelled.withColumn("held_out", F.col("vid") % HELD_OUT_ONE_IN == 0))
-    model = _saved(spark, vehicle_class.train(rows.where("NOT held_out")))
-    scored = vehicle_class.score(model, rows)
-    return scored.select("vid", "known_class", "held_out", "predicted_class")
+    held_out = F.col("vid") % HELD_OUT_ONE_IN == 0
+    scored = _backtest(spark, tables, "vehicle_class", ~held_out, F.lit(True))
+    return scored.select("vid", "known_class", held_out.alias("held_out"), "predicted_class")
 
 
 def driving_style_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,6 +60,11 @@ def traffic_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
     return anomalies.score_traffic(cells, usual)
 
 
-def _saved(spark: SparkSession, model: PipelineModel) -> PipelineModel:
-    model.save(scratch_path(spark, "model"))
-    return model
+def _early(time: str) -> Column:
+    return F.col(time) < TRAINING_ENDS_S
+
+
+def _backtest(
+    spark: SparkSession, tables: str, model: str, train_on: Column, score_on: Column
+) -> DataFrame:
+    return LEARNERS[model].backtest(spark, tables, scratch_path(spark, model), train_on, score_on)

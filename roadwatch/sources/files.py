@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,14 +39,6 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
-    """The paths below a folder that match a glob pattern, each as its names below the folder."""
-    file_system, location = _locate(spark, child(folder, pattern))
-    depth = pattern.count("/") + 1
-    found = file_system.globStatus(location) or []
-    return [status.getPath().toString().split("/")[-depth:] for status in found]
-
-
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The ascending values N of the subfolders named `column=N`."""
     prefix = f"{column}="
@@ -95,12 +87,17 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small text file."""
     with draft_of(spark, path) as draft:
         file_system, location = _locate(spark, draft)
-        stream = file_system.create(location, False)
-        stream.write(text.encode())
-        stream.close()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
         publish(spark, draft, path)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

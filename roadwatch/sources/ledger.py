@@ -8,7 +8,7 @@ from roadwatch.functions.timeline import hour_no
 from roadwatch.operators.multisets import repeat_rows
 from roadwatch.schema import INT, LONG, record
 from roadwatch.sources import files
-from roadwatch.sources.versioned import HourlyTable
+from roadwatch.sources.versioned import UpdatableTable, VersionedTable
 
 
 class Ledger:
@@ -20,10 +20,10 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._columns = schema.names
-        self.changes = HourlyTable(
+        self.changes = VersionedTable(
             spark, files.child(path, "changes"), record(schema, delta=LONG, hour_no=INT)
         )
-        self.balances = HourlyTable(
+        self.balances = UpdatableTable(
             spark, files.child(path, "balances"), record(schema, copies=LONG, hour_no=INT)
         )
 
@@ -43,7 +43,7 @@ class Ledger:
             .groupBy(*self._columns, "hour_no")
             .agg(F.sum("copies").alias("copies"))
         )
-        self.balances.commit(version, balances.hint("rebalance", "hour_no"))
+        self.balances.commit(version, balances)
 
     def rows(self) -> DataFrame:
         """The current contents, one row per copy."""

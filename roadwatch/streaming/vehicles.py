@@ -50,7 +50,7 @@ class VehicleTable:
 
     def _since_full(self, version: int) -> DataFrame:
         last_full = version - version % self._full_every
-        return self._table.history(since=last_full, before=version + 1)
+        return self._table.history(range(last_full, version + 1))
 
 
 def start_vehicle_state(

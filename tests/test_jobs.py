@@ -1,5 +1,6 @@
 """The batch jobs: what they store, what they refuse and how they recover."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadwatch.cli import main
@@ -14,7 +15,7 @@ from roadwatch.sources import files
 from roadwatch.sources.csv_files import read_csv, read_results, write_csv
 from roadwatch.sources.text_feed import InvalidLineError
 from tests import golden
-from tests.helpers import bag, crossing, frame, report, stop
+from tests.helpers import arrow_table, bag, crossing, frame, report, stop
 
 # Deliberately broken, made up for the tests.
 BAD_LINE = "8,2,99,4,x,0,7,8"
@@ -78,12 +79,31 @@ def test_one_existing_target_stops_the_whole_run(spark, tmp_path):
 
 
 def test_queries_from_the_command_line(spark, data, tmp_path, capsys):
-    main(["list"])
+    main(["queries"])
     assert "speeding_hotspots" in capsys.readouterr().out
     main(["query", "speeding_hotspots", str(data / "sf0.001"), "--output", str(tmp_path / "out")])
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_stored_jobs_from_the_command_line(spark, tmp_path):
+    rows = [report(0, 1, spd=80), report(3600, 1, spd=80), report(7200, 2)]
+    inputs = {"position_reports": rows[:2], "report_lines": [(0, "a", 7200, rows[2].line())]}
+    for name, content in inputs.items():
+        pq.write_table(arrow_table(content, TABLES[name]), tmp_path / f"{name}.parquet")
+    tables = str(tmp_path)
+
+    main(["load", tables, f"{tables}/loaded"])
+    assert LineLoader(spark, f"{tables}/loaded").reports().count() == 1
+    main(["merge", tables, f"{tables}/archive"])
+    assert bag(ReportArchive(spark, f"{tables}/archive").reports().drop("action")) == bag(rows)
+    main(["update", tables, f"{tables}/results", "--before-hour", "1", "--limit", "70"])
+    fines = IncrementalResults(spark, f"{tables}/results").result("speedfines")
+    assert bag(fines) == bag([(0, 1, 1, 10, 0, 80)])
+    main(["train", "speed_forecast", tables, f"{tables}/model"])
+    main(["score", "speed_forecast", tables, f"{tables}/model", "--output", f"{tables}/scored"])
+    assert set(bag(spark.read.parquet(f"{tables}/scored").select("forecast_spd"))) == {(80.0,)}
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 @pytest.mark.parametrize("rows", [[], 2 * [(-5, 2**40, 255, -1, 9, 2, -1, 999999)]])
 def test_csv_comes_back_unchanged_and_is_never_overwritten(spark, tmp_path, rows, single_file):

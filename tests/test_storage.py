@@ -10,7 +10,7 @@ from roadwatch.schema import INT, record
 from roadwatch.session import run_in_steps
 from roadwatch.sources.ledger import Ledger
 from roadwatch.sources.scratch import scratch_folder, scratch_table
-from roadwatch.sources.versioned import HourlyTable, VersionedTable
+from roadwatch.sources.versioned import UpdatableTable, VersionedTable
 from roadwatch.streaming.vehicles import VEHICLE, VehicleTable
 from tests.helpers import bag, frame
 
@@ -32,7 +32,7 @@ def test_a_failed_commit_leaves_nothing(spark, tmp_path):
 
 
 def test_each_hour_comes_from_its_newest_version(spark, tmp_path):
-    table = HourlyTable(spark, str(tmp_path), record(x=INT, hour_no=INT))
+    table = UpdatableTable(spark, str(tmp_path), record(x=INT, hour_no=INT))
     table.commit(2, frame(spark, [(1, -1), (2, 0), (3, 0)], table.schema))
     table.commit(10, frame(spark, [(4, 0), (5, 1)], table.schema))
     assert bag(table.current()) == bag([(1, -1, 2), (4, 0, 10), (5, 1, 10)])

@@ -70,7 +70,7 @@ def rows_in_state(query):
 def test_the_application_resumes_on_the_recommended_state_store(spark, feed):
     lines = [row.line() for row in golden.FEED]
     cut = next(n for n, row in enumerate(golden.FEED) if row.time_s == 60) + 3
-    watch = ["watch", feed.inbox, feed.output, "--every", "0", "--until"]
+    watch = ["watch", feed.inbox, feed.output, "--until"]
     with settings(spark, {**LIVE_SETTINGS, "spark.sql.shuffle.partitions": "2"}):
         # The last line is made up to be broken; its time must not move the clock.
         feed.send_text([*lines[:cut], "99999,1,1,1,x,1,1,1"])
@@ -83,6 +83,17 @@ def test_the_application_resumes_on_the_recommended_state_store(spark, feed):
     assert spark.read.parquet(f"{feed.output}/quarantine").count() == 1
 
 
+def test_single_live_jobs_from_the_command_line(spark, feed):
+    row = report(0, 1, spd=91)
+    inputs = {"position_reports": [row], "report_lines": [(0, "a", 0, row.line())]}
+    for command, (name, rows) in zip((["live", "speed_fines"], ["land"]), inputs.items()):
+        pq.write_to_dataset(arrow_table(rows, TABLES[name]), feed.folder / name)
+        with settings(spark, LIVE_SETTINGS):
+            main([*command, str(feed.folder / name), feed.output, "--until", "idle"])
+    assert feed.result("speedfines") == bag([(0, 1, 1, 10, 0, 91)])
+    assert bag(spark.read.parquet(f"{feed.output}/reports")) == bag([(*row[:8], 0)])
+
+
 def test_a_strict_application_fails_before_fining_anything_in_the_batch(feed):
     feed.send_text([report(0, 1, spd=99).line(), "1,2,3"])
     with feed.job() as job, pytest.raises(StreamingQueryException, match="Invalid record 1,2,3"):
