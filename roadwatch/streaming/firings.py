@@ -58,14 +58,18 @@ def track_stays(
 ) -> DataFrame:
     """The firings up to `clock_s` and the stays still open then.
 
-    Spark first merges what a vehicle delivered in one second, so even a shared id has only a few
-    pieces per second of the batch. The pieces then stream past in order of arrival.
+    A report ahead of the clock arrives before its stay is due, so Spark merges whole runs of those
+    into one piece, and late reports by their second of arrival. Even a shared id then has only a
+    few pieces per second of the batch. The pieces stream past in order of arrival.
     """
     accepted = clocked.where(in_corridor(corridor) & ~too_late(corridor))
+    late_at = F.when(F.col("time_s") <= F.col("clock_s"), F.col("received_s"))
     pieces = session_pieces(
-        with_ends(accepted),
-        [*JOURNEY, "received_s", "clock_s"],
+        with_ends(accepted).withColumn("late_at", late_at),
+        [*JOURNEY, "late_at"],
         corridor.gap_s,
+        F.min("received_s").alias("received_s"),
+        F.min("clock_s").alias("clock_s"),
         *stay_aggregates(corridor.seg_lo, corridor.seg_hi),
     )
     arrow_schema = to_arrow_schema(TRACKED_STAY)

@@ -164,7 +164,8 @@ def test_splitting_shared_ids_keeps_their_speed_fines_and_uncovers_more(spark, r
 def brute_force_firings(reports, corridor):
     """Rebuild all stays after every second of arrivals, and log each ended one not seen before."""
     accepted, seen, log, clock_s = [], set(), [], -math.inf
-    for received_s in sorted({row.received_s for row in reports}):
+    end_of_feed = math.inf
+    for received_s in [*sorted({row.received_s for row in reports}), end_of_feed]:
         arrivals = [row for row in reports if row.received_s == received_s]
         accepted += [
             row
@@ -172,7 +173,7 @@ def brute_force_firings(reports, corridor):
             if clock_s - row.time_s < corridor.lateness_s
             and corridor.seg_lo <= row.seg <= corridor.seg_hi
         ]
-        clock_s = max(clock_s, *[row.time_s for row in arrivals])
+        clock_s = max(clock_s, max((row.time_s for row in arrivals), default=end_of_feed))
         stays = []
         for row in sorted(accepted, key=lambda row: (row.vid, row.time_s, row.pos)):
             last = stays[-1][-1] if stays else None
@@ -191,13 +192,14 @@ def brute_force_firings(reports, corridor):
     return [fine for fine in log if fine[-1] > corridor.limit_mph]
 
 
-def test_firings_against_brute_force(spark):
-    chance, corridor, feed = random.Random(9), Corridor(52, 53), []
+@pytest.mark.parametrize("seed", range(3))
+def test_firings_against_brute_force(spark, seed):
+    chance, corridor, feed = random.Random(seed), Corridor(52, 53), []
     for vid in range(5):
         time_s = -500
         for _ in range(150):
             time_s += chance.choice([0, 5, 20, 30, 30, 31, 50])
-            received_s = time_s + chance.choice([0, 0, 0, 3, 30, 55, 65, 90])
+            received_s = time_s + chance.choice([0, 0, 0, 0, 0, -20, 3, 30, 55, 65, 90])
             feed.append(report(time_s, vid, chance.randint(274000, 286000), received_s=received_s))
     clocked = with_clock(frame(spark, feed))
     stays = track_stays(frame(spark, [], TRACKED_STAY), clocked, END_S, corridor)
