@@ -78,9 +78,10 @@ def as_vehicles(tracks: DataFrame) -> DataFrame:
 
 
 def _match(ends: DataFrame, steps_s: Sequence[int]) -> DataFrame:
-    """For every end and step: the `partner` with which it is a mutual best match, and the `cost`.
+    """For every end and step: the `partner` with which it is a mutual best match, if any.
 
-    A sorted group holds the distinct positions of one id on one carriageway at two instants.
+    A sorted group holds the distinct positions of one id on one carriageway at two instants. In
+    it, a row's `cost` and `pairs` describe the link between that row and the following one.
     """
     step_s, forward = F.col("step_s"), F.col("forward")
     half_way = F.col("point.spd") / MPH_PER_METRE_PER_SECOND * step_s / 2
@@ -102,14 +103,13 @@ def _match(ends: DataFrame, steps_s: Sequence[int]) -> DataFrame:
     possible = (following("forward") != forward) & (miss <= MISS_METRES_PER_SECOND * step_s)
     cost = miss + METRES_PER_MPH_CHANGED * F.abs(wide(following("point.spd")) - F.col("point.spd"))
     beaten = (preceding("cost") <= F.col("cost")) | (following("cost") < F.col("cost"))
-    with_following = F.struct(following("point").alias("partner"), "cost")
-    with_preceding = F.struct(preceding("point").alias("partner"), preceding("cost").alias("cost"))
-    link = F.when(F.col("pairs"), with_following).when(preceding("pairs"), with_preceding)
+    partner = F.when(F.col("pairs"), following("point")).when(
+        preceding("pairs"), preceding("point")
+    )
     return (
         placed.withColumn("cost", F.when(possible, cost))
         .withColumn("pairs", F.col("cost").isNotNull() & ~beaten.eqNullSafe(True))
-        .withColumn("link", link)
-        .select(*ends.columns, "step_s", "link.*")
+        .select(*ends.columns, "step_s", partner.alias("partner"))
     )
 
 

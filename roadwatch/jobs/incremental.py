@@ -11,13 +11,13 @@ from roadwatch.detection.speeding import speed_fines
 from roadwatch.detection.stops import alerts_of, in_windows
 from roadwatch.functions.numbers import each_of, wide
 from roadwatch.functions.timeline import HOUR_S, hour_no
+from roadwatch.jobs.ledger import Ledger
 from roadwatch.operators.joins import reports_near
 from roadwatch.operators.multisets import difference, net_changes, stack
 from roadwatch.rules import Rules
 from roadwatch.schema import ANY_RESULT, INT, LONG, REPORT, RESULTS, record
 from roadwatch.session import run_in_steps
 from roadwatch.sources import files
-from roadwatch.sources.ledger import Ledger
 from roadwatch.sources.versioned import VersionedTable
 
 

@@ -1,6 +1,6 @@
 """The feed's clock as a collector saw it: the latest event time among earlier arrivals."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadwatch.functions.numbers import floor_div
@@ -46,7 +46,8 @@ def too_late(corridor: Corridor) -> Column:
 
 def window_closed(start_s: Column, rule: StopRule) -> Column:
     """Whether the accident window from `start_s` had closed when the report arrived."""
-    return F.coalesce(start_s + rule.window_s <= F.col("clock_s"), F.lit(False))
+    closes_s = start_s + (rule.window_s + rule.lateness_s)
+    return F.coalesce(closes_s <= F.col("clock_s"), F.lit(False))
 
 
 def windows_missed(rule: StopRule) -> Column:
@@ -55,5 +56,5 @@ def windows_missed(rule: StopRule) -> Column:
     return sum(window_closed(start_s, rule).cast("int") for start_s in starts)
 
 
-def _latest_before(order) -> Column:
+def _latest_before(order: WindowSpec) -> Column:
     return F.max("latest_s").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -18,17 +18,21 @@ SPEED_LIMIT_MPH = 90
 
 @dataclass(frozen=True)
 class StopRule:
-    """An accident is a sliding window with exactly `n_reports` reports, all from one position."""
+    """An accident is a sliding window with exactly `n_reports` reports, all from one position.
+
+    Live jobs close a window when the feed's clock is `lateness_s` past its end.
+    """
 
     window_s: int = 120
     slide_s: int = 30
     n_reports: int = 4
+    lateness_s: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.slide_s <= self.window_s or self.window_s % self.slide_s:
             raise ValueError("window_s must be a positive multiple of slide_s")
-        if self.n_reports < 1:
-            raise ValueError("n_reports must be at least 1")
+        if self.n_reports < 1 or self.lateness_s < 0:
+            raise ValueError("n_reports must be at least 1 and lateness_s at least 0")
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def start_speed_fines(job: LiveJob, reports: DataFrame, limit_mph: int = SPEED_L
 
 
 def start_accidents(job: LiveJob, reports: DataFrame, rule: StopRule = StopRule()) -> None:
-    """Append each alert to `accidents.csv` as its window closes. No lateness is allowed."""
+    """Append each alert to `accidents.csv` as its window closes."""
     job.append_csv("accidents", _accidents(job.timed(reports), rule))
 
 
@@ -62,7 +62,7 @@ def start_avg_speed_fines(
 
 def in_stream_windows(timed: DataFrame, rule: StopRule) -> DataFrame:
     """Each report once per accident `window` that holds it, with its `offset_s` in that window."""
-    watermarked = timed.withWatermark(STREAM_TS, "0 seconds")
+    watermarked = timed.withWatermark(STREAM_TS, f"{rule.lateness_s} seconds")
     windowed = watermarked.select("*", stream_window(rule.window_s, rule.slide_s))
     return windowed.withColumn("offset_s", feed_seconds(STREAM_TS) - feed_seconds("window.start"))
 

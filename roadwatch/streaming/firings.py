@@ -5,9 +5,11 @@ changes it, it fires again, so one crossing can be logged several times. The log
 order of arrival but not on how arrivals are cut into batches.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
+from functools import reduce
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,14 +27,49 @@ from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.lateness import each_clocked_batch
 
-# `fired_s` is null while a stay's present version has not fired. A row is either the record of a
-# firing or, if `open`, a stay that is carried into the next batch.
+# A row is either the record of a firing or, if `open`, a stay to carry into the next batch.
 TRACKED_STAY = record(STAY, clock_s=INT, firing_no=INT, fired_s=LONG, open=BOOLEAN)
 FIRING = record(AVG_SPEED_FINE, firing_no=INT, fired_s=LONG)
 
 ARROW_BATCH_ROWS = 10_000
 
 
+class _Stay(NamedTuple):
+    """A stay or a piece of one. `clock_s` is the clock when it last changed.
+
+    `fired_s` is null until this version fires, and `received_s` is null for a carried stay.
+    """
+
+    vid: int
+    dir: int
+    first_s: int
+    last_s: int
+    segments: Iterable[int]
+    entry: dict | None
+    exit: dict | None
+    received_s: int | None
+    clock_s: int | None
+    firing_no: int
+    fired_s: int | None
+
+    def apart_s(self, other: "_Stay") -> int:
+        return max(self.first_s - other.last_s, other.first_s - self.last_s)
+
+    def absorbing(self, other: "_Stay") -> "_Stay":
+        return self._replace(
+            first_s=min(self.first_s, other.first_s),
+            last_s=max(self.last_s, other.last_s),
+            segments=sorted({*self.segments, *other.segments}),
+            entry=min(filter(None, [self.entry, other.entry]), key=_as_tuple, default=None),
+            exit=max(filter(None, [self.exit, other.exit]), key=_as_tuple, default=None),
+            firing_no=max(self.firing_no, other.firing_no),
+        )
+
+    def fired(self, due_s: int) -> "_Stay":
+        fired_s = due_s if self.clock_s is None else max(due_s, self.clock_s)
+        return self._replace(fired_s=fired_s, firing_no=self.firing_no + 1)
+
+
 def start_firing_log(
     job: LiveJob, reports: DataFrame, corridor: Corridor = Corridor()
 ) -> VersionedTable:
@@ -76,61 +113,49 @@ def track_stays(
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
-        rows = (row for frame in frames for row in frame.to_dict("records"))
-        journeys = groupby(rows, itemgetter(*JOURNEY))
+        rows = (_Stay(**row) for frame in frames for row in frame.to_dict("records"))
+        journeys = groupby(rows, attrgetter(*JOURNEY))
         found = (row for _, own in journeys for row in _follow_journey(own, clock_s, corridor))
         while chunk := list(islice(found, ARROW_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return (
         stack(carried, pieces.withColumn("firing_no", F.lit(0)))
+        .drop("open", "late_at")
         .repartition(*JOURNEY)
         .sortWithinPartitions(*JOURNEY, F.asc_nulls_first("received_s"))
         .mapInArrow(follow, TRACKED_STAY)
     )
 
 
-def _follow_journey(pieces: Iterable[dict], clock_s: int, corridor: Corridor) -> Iterator[dict]:
-    """Grow one vehicle's stays piece by piece; carried stays come first and have no arrival."""
-    stays: list[dict] = []
-
-    def fire(now_s: int) -> Iterator[dict]:
-        for stay in list(stays):
-            due_s = stay["last_s"] + corridor.gap_s
-            if stay["fired_s"] is None and due_s <= now_s:
-                fired_s = due_s if stay["clock_s"] is None else max(due_s, stay["clock_s"])
-                stay.update(fired_s=fired_s, firing_no=stay["firing_no"] + 1)
-                yield {**stay, "open": False}
-            if due_s + corridor.lateness_s <= now_s:
-                stays.remove(stay)
-
-    for received_s, together in groupby(pieces, itemgetter("received_s")):
-        for place, piece in enumerate(together):
-            if place == 0 and None not in (received_s, piece["clock_s"]):
-                yield from fire(piece["clock_s"])
-            joined = [stay for stay in stays if _apart_s(stay, piece) <= corridor.gap_s]
-            stays[:] = [stay for stay in stays if stay not in joined] + [_absorb(piece, joined)]
-    yield from fire(clock_s)
-    yield from ({**stay, "open": True} for stay in stays)
-
-
-def _apart_s(one: dict, other: dict) -> int:
-    return max(one["first_s"] - other["last_s"], other["first_s"] - one["last_s"])
-
-
-def _absorb(piece: dict, stays: list[dict]) -> dict:
-    def values(name: str) -> list:
-        return [part[name] for part in (piece, *stays) if part[name] is not None]
-
-    def in_field_order(end: dict) -> tuple:
-        return tuple(end.values())
-
-    return {
-        **piece,
-        "first_s": min(values("first_s")),
-        "last_s": max(values("last_s")),
-        "segments": sorted(set().union(*values("segments"))),
-        "entry": min(values("entry"), key=in_field_order, default=None),
-        "exit": max(values("exit"), key=in_field_order, default=None),
-        "firing_no": max(values("firing_no")),
-    }
+def _follow_journey(pieces: Iterable[_Stay], clock_s: int, corridor: Corridor) -> Iterator[dict]:
+    """Grow one vehicle's stays piece by piece, starting with the carried ones."""
+    stays: list[_Stay] = []
+    for received_s, (first, *others) in groupby(pieces, attrgetter("received_s")):
+        if received_s is not None and first.clock_s is not None:
+            stays = yield from _fire_due(stays, first.clock_s, corridor)
+        for piece in (first, *others):
+            apart = [stay for stay in stays if piece.apart_s(stay) > corridor.gap_s]
+            joined = [stay for stay in stays if piece.apart_s(stay) <= corridor.gap_s]
+            stays = [*apart, reduce(_Stay.absorbing, joined, piece)]
+    stays = yield from _fire_due(stays, clock_s, corridor)
+    yield from ({**stay._asdict(), "open": True} for stay in stays)
+
+
+def _fire_due(
+    stays: list[_Stay], clock_s: int, corridor: Corridor
+) -> Generator[dict, None, list[_Stay]]:
+    """Yield the firings that are due, and return the stays that a late report could still reach."""
+    reachable = []
+    for stay in stays:
+        due_s = stay.last_s + corridor.gap_s
+        if stay.fired_s is None and due_s <= clock_s:
+            stay = stay.fired(due_s)
+            yield {**stay._asdict(), "open": False}
+        if clock_s < due_s + corridor.lateness_s:
+            reachable.append(stay)
+    return reachable
+
+
+def _as_tuple(end: dict) -> tuple:
+    return tuple(end.values())

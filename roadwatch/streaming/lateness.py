@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from roadwatch.analytics.lateness import late_reports
 from roadwatch.detection.corridor import STAY, extend_stays, fines_of
 from roadwatch.functions.timeline import elapsed
+from roadwatch.jobs.ledger import Ledger
 from roadwatch.operators.clock import too_late, with_clock
 from roadwatch.operators.multisets import difference, stack
 from roadwatch.rules import Corridor, Rules
 from roadwatch.schema import AVG_SPEED_FINE, BOOLEAN, INT, LONG, record
-from roadwatch.sources.ledger import Ledger
 from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.event_time import STREAM_TS, feed_seconds, is_end_marker
 from roadwatch.streaming.job import LiveJob

@@ -199,6 +199,7 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
 
 def test_notices_without_a_keeper_are_listed_apart(spark, tmp_path):
     feed = frame(spark, [report(100, vid, spd=95) for vid in (1, 1, 2, 3)])
+    # Keepers and plates are made up.
     register = [(1, 1, 0, 7, "X", "car"), (2, 2, 0, 8, "Y", "car"), (3, 2, 100, None, None, None)]
     notices = issue_notices(feed, frame(spark, register, TABLES["registrations"]), str(tmp_path))
     assert bag(notices.select("vid", "keeper_id")) == bag([(1, 7), (2, None), (3, None)])

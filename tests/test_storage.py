@@ -1,14 +1,15 @@
 """Versioned tables, scratch space and concurrent steps."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from roadwatch.jobs.ledger import Ledger
 from roadwatch.schema import INT, record
 from roadwatch.session import run_in_steps
-from roadwatch.sources.ledger import Ledger
 from roadwatch.sources.scratch import scratch_folder, scratch_table
 from roadwatch.sources.versioned import UpdatableTable, VersionedTable
 from roadwatch.streaming.vehicles import VEHICLE, VehicleTable
@@ -65,6 +66,14 @@ def test_scratch_data_lies_in_the_configured_folder(spark):
     assert all(shared in file for file in scratch_table(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_steps_keep_both_orders_and_stop_after_a_failure(spark):
     done = []
 

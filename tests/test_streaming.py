@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadwatch.cli import main
+from roadwatch.rules import StopRule
 from roadwatch.schema import TABLES
 from roadwatch.session import LIVE_SETTINGS
 from roadwatch.sources.csv_files import read_result, read_results
@@ -95,6 +96,7 @@ def test_single_live_jobs_from_the_command_line(spark, feed):
 
 
 def test_a_strict_application_fails_before_fining_anything_in_the_batch(feed):
+    # The second line is made up to be broken.
     feed.send_text([report(0, 1, spd=99).line(), "1,2,3"])
     with feed.job() as job, pytest.raises(StreamingQueryException, match="Invalid record 1,2,3"):
         detection.start_three_reports(job, feed.inbox, strict=True)
@@ -142,6 +144,14 @@ def test_a_window_takes_reports_until_the_clock_reaches_its_end(feed):
         assert rows_in_state(job.queries[0]) == 4
 
 
+def test_windows_can_have_another_shape_and_wait_for_late_reports(feed):
+    rule = StopRule(window_s=14, slide_s=7, n_reports=2, lateness_s=100)
+    with feed.job() as job:
+        detection.start_accidents(job, feed.reports(), rule)
+        feed.send(job, stop(1, [0]) + stop(2, [1, 14]) + tick(113), stop(1, [13]) + tick(500))
+    assert feed.result("accidents") == bag([golden.alert(1, 0, 13)])
+
+
 def test_a_stay_waits_for_late_reports_and_is_closed_by_outside_traffic(feed):
     trip = crossing(1, 900)[:30]
     with feed.job() as job:

@@ -1,4 +1,4 @@
-"""Reading and judging lines of text."""
+"""Reading and judging lines of text. The broken lines are made up for these tests."""
 
 import gzip
 
