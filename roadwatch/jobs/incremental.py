@@ -26,6 +26,7 @@ class IncrementalResults:
 
     Besides the results it stores the reports, by the hour they were sent in, and a signed log of
     the stays in the corridor. A run reads back only the rows that lie next to its own reports.
+    All runs on one path must use the same rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()) -> None:

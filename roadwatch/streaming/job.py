@@ -1,5 +1,6 @@
 """A group of streaming queries with one output folder, started, drained and stopped together."""
 
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -66,6 +67,8 @@ class LiveJob:
         folder = self.path("checkpoints", f"end-{len(self._end_markers)}")
         files.make_folder(self.spark, folder)
         self._end_markers.append(files.child(folder, "marker"))
+        if files.exists(self.spark, self._end_markers[-1]):
+            warnings.warn(f"the feed of {self.output} has ended; new reports are dropped as late")
         zeros = [
             F.lit(0).cast(field.dataType).alias(field.name)
             for field in rows.schema

@@ -152,6 +152,17 @@ def test_windows_can_have_another_shape_and_wait_for_late_reports(feed):
     assert feed.result("accidents") == bag([golden.alert(1, 0, 13)])
 
 
+def test_a_finished_job_stays_finished_and_says_so(feed):
+    with feed.job() as job:
+        detection.start_accidents(job, feed.reports())
+        feed.send(job, stop(1, [0, 30, 60, 90]))
+        job.finish()
+    with feed.job() as job, pytest.warns(UserWarning, match="has ended"):
+        detection.start_accidents(job, feed.reports())
+        job.finish()
+    assert feed.result("accidents") == bag([golden.alert(1, 0, 90)])
+
+
 def test_a_stay_waits_for_late_reports_and_is_closed_by_outside_traffic(feed):
     trip = crossing(1, 900)[:30]
     with feed.job() as job:
