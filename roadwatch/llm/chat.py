@@ -61,7 +61,7 @@ def enumerate_paths(tree: DataFrame) -> DataFrame:
     ids = tree.select("conv_id", "message_id")
     replies = tree.join(ids.toDF("conv_id", "parent_id"), ["conv_id", "parent_id"], "left_semi")
     parents = tree.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    sizes = tree.groupBy("conv_id").agg(F.count("*").alias("size"))
+    sizes = stored(tree.groupBy("conv_id").agg(F.count("*").alias("size")))
 
     def climbs(rows: DataFrame, to: str, height: int, on_path: bool) -> DataFrame:
         return rows.select(

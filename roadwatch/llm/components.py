@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.frames import Columns, map_batches
+from roadwatch.llm.frames import Columns, map_batches, stored
 from roadwatch.sources.scratch import checkpoint
 
 LINKS_AT_ONCE = 500_000
@@ -22,11 +22,12 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Nodes are 64-bit numbers in the column `node`, and a link joins a `node` to an `other`.
     """
-    rooted = nodes.join(_roots(links), "node", "left")
+    rooted = stored(nodes.join(_roots(links), "node", "left"))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("least_id").alias("least"))
     return (
         rooted.withColumn("root", F.coalesce("root", "node"))
-        .join(least, "root", "left")
+        # Spark splits a hot key's part of a join only if the other side is no fresh aggregate.
+        .join(stored(least), "root", "left")
         .select(*nodes.columns, F.coalesce("least", "least_id").alias("component_id"))
     )
 
