@@ -93,9 +93,12 @@ def with_text_columns(
     arrow_schema = to_arrow_schema(record)
 
     def analyse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in slices(batch, slice_bytes):
-                yield _record_batch(compute(texts), arrow_schema).to_struct_array()
+        yield from (
+            _record_batch(compute(texts), arrow_schema).to_struct_array()
+            for batch in batches
+            for texts in slices(batch, slice_bytes)
+        )
+        _release_memory()
 
     # The mark keeps the optimiser from running the function again for a filter on its result.
     analysed = F.arrow_udf(analyse, record).asNondeterministic()(text_bytes(text))
@@ -112,7 +115,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(record)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
 
     typed.__name__ = getattr(compute, "func", compute).__name__
     return rows.mapInArrow(typed, record)
@@ -169,6 +173,12 @@ def _whole_groups(
         yield pa.Table.from_batches(pending)
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type)

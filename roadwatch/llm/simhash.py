@@ -40,7 +40,9 @@ def near_duplicate_groups(
     distinct = stored(
         prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least_id"))
     )
-    groups = label_components(distinct, hamming_links(distinct.select("node"), max_distance))
+    # Storing the links keeps two Python steps apart, which would each need a worker per core.
+    links = stored(hamming_links(distinct.select("node"), max_distance))
+    groups = label_components(distinct, links)
     return prints.join(groups, F.col("fingerprint") == F.col("node")).select(
         "doc_id", "fingerprint", "component_id"
     )

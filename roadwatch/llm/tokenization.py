@@ -54,12 +54,19 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        settings = json.loads(definition)
+        self.definition, settings = definition, json.loads(definition)
         self.added = [token["content"] for token in settings["added_tokens"]]
         self.merger = _byte_level_merger(settings)
+        self._tokenizer = None
+
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded when first needed, since it is large and most tasks can do without."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self.definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         unusual = pc.match_substring_regex(pa.array(texts, pa.large_string()), UNUSUAL_TEXT)
