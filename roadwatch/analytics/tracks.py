@@ -1,74 +1,66 @@
 """Telling apart the vehicles that send under one id.
 
-Two reports of one vehicle meet halfway: carry the earlier one forward at its speed and the later
-one back at its own, and they land within metres of each other. Finding a report's successor is
-then a search for the nearest point on a line, which a sort does without comparing all pairs.
-
-A track ends where its vehicle changes carriageway or its position freezes. A unit that reports
-twice per normal cadence comes out as two interleaved tracks.
+Carry two reports of one vehicle to an instant between them, each at its own speed, and they land
+within metres of each other. Sorting by that landing point finds a report's possible successors at
+any step of time, without comparing all pairs. A unit keeps its own cadence, whatever that is, so a
+link is trusted most if the link before or after it has the same step. Among those the earliest
+successor wins, which keeps a fast unit from falling apart into interleaved tracks.
+
+A track ends where its vehicle changes carriageway, its position freezes, or it is silent for over
+two minutes. Two vehicles that drive side by side and report exactly in turn look like one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.detection.results import in_one_table, three_results
 from roadwatch.functions.numbers import each_of, wide
-from roadwatch.functions.road import along
-from roadwatch.functions.timeline import HOUR_S
-from roadwatch.operators.graphs import label_components
+from roadwatch.functions.road import along, travelled
+from roadwatch.functions.timeline import elapsed
+from roadwatch.operators.graphs import find_roots
 from roadwatch.operators.joins import broadcast_if_small
-from roadwatch.rules import CADENCE_S, MPH_PER_METRE_PER_SECOND, SEGMENT_M
+from roadwatch.rules import MPH_PER_METRE_PER_SECOND, Rules
 from roadwatch.schema import CARRIAGEWAY
 from roadwatch.sources.scratch import scratch_table
 
-# A track stays on one carriageway.
+# A track stays on one carriageway. The speed tells vehicles apart where one overtakes another.
 SOURCE = ("vid", *CARRIAGEWAY)
+POINT = (*SOURCE, "time_s", "pos", "spd")
+
+MAX_STEP_S = 120
 
-# Steps tried for the reports that the normal cadence leaves over: other cadences, drifting clocks
-# and lost reports.
-OTHER_STEPS_S = (10, 15, 20, 28, 29, 31, 32, 40, 45, 58, 59, 60, 61, 62, 90, 120)
+# How many landing points on either side of a report's own are tried as its partners.
+NEIGHBOURS = 4
 
-# How far two reports may miss each other per second between them; hard braking needs about this.
-MISS_METRES_PER_SECOND = 12
+# How far two reports may miss each other per second between them: at a steady pace, and under hard
+# braking. Rounding to whole metres adds a little.
+STEADY_MISS_M_PER_S = 1.5
+MISS_M_PER_S = 12
+ROUNDING_M = 2
 
 # A change of speed of 1 mph weighs as much against a link as missing by this many metres.
 METRES_PER_MPH_CHANGED = 3
 
-# Reports lie on a grid of seconds by position and speed, so that two vehicles stay apart even at
-# the metre where one overtakes the other. Links are first chained within an hour and 25 segments.
-SPEEDS_PER_METRE = 256
-TILE = (HOUR_S, 25 * SEGMENT_M * SPEEDS_PER_METRE)
-
 
 def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The reports whose `vid` is in `shared_ids`, each with the `track_id` of its own vehicle.
 
     The id is a hash of the track's first point, and `track_start_s` is that point's time.
     """
-    shared = reports.join(broadcast_if_small(shared_ids.select("vid")), "vid", "left_semi")
-    grid_y = wide("pos") * SPEEDS_PER_METRE + F.pmod("spd", SPEEDS_PER_METRE)
-    nodes = shared.withColumns({"x": F.col("time_s"), "y": grid_y})
-    # Every point has a forward end that seeks its successor and a backward end.
-    ends = (
-        nodes.groupBy(*SOURCE, "time_s", "pos", "y")
-        .agg(F.min("spd").alias("spd"))
-        .select(*SOURCE, F.struct("time_s", "pos", "spd", "y").alias("point"))
-        .withColumn("forward", each_of(True, False))
-    )
-    regular = scratch_table(_match(ends, [CADENCE_S]).where("forward OR partner IS NULL"))
-    loose_ends = regular.where("partner IS NULL").select(*ends.columns)
-    irregular = _match(loose_ends, OTHER_STEPS_S).where("forward AND partner IS NOT NULL")
-    links = regular.where("partner IS NOT NULL").unionByName(
-        _shortest_per(_shortest_per(irregular, "point"), "partner")
+    shared = scratch_table(
+        reports.join(broadcast_if_small(shared_ids.select("vid")), "vid", "left_semi")
     )
-    edges = links.selectExpr(
-        *SOURCE, "point.time_s AS x", "point.y", "partner.time_s AS x2", "partner.y AS y2"
-    )
-    return label_components(nodes, edges, SOURCE, tile=TILE).select(
+    points = scratch_table(shared.select(*POINT).distinct().select(F.struct("*").alias("node")))
+    candidates = scratch_table(_ranked(_possible_links(points)))
+    first = scratch_table(_mutually_best(candidates))
+    # Reports whose first choice went to another get a second one.
+    loose = candidates.join(first, "parent", "left_anti").join(first, "node", "left_anti")
+    links = first.unionByName(_mutually_best(loose))
+    roots = find_roots(points.join(links, "node", "left"))
+    return shared.join(roots, F.struct(*POINT) == F.col("node")).select(
         *reports.columns,
-        F.xxhash64(*SOURCE, "component").alias("track_id"),
-        F.col("component.x").cast("int").alias("track_start_s"),
+        F.xxhash64("root").alias("track_id"),
+        F.col("root.time_s").alias("track_start_s"),
     )
 
 
@@ -77,44 +69,92 @@ def as_vehicles(tracks: DataFrame) -> DataFrame:
     return tracks.withColumn("vid", F.col("track_id")).drop("track_id", "track_start_s")
 
 
-def _match(ends: DataFrame, steps_s: Sequence[int]) -> DataFrame:
-    """For every end and step: the `partner` with which it is a mutual best match, if any.
+def track_findings(tracks: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The fines and alerts of each track, with its `track_id` and the `vid` that it sent under."""
+    tracks = scratch_table(tracks)
+    findings = in_one_table(three_results(as_vehicles(tracks), rules))
+    return (
+        findings.withColumnRenamed("vid", "track_id")
+        .join(tracks.select("track_id", "vid").distinct(), "track_id")
+        .select(*findings.columns, "track_id")
+    )
+
+
+def _possible_links(points: DataFrame) -> DataFrame:
+    """Pairs of an earlier `parent` and a later `node` that one vehicle could have sent.
 
-    A sorted group holds the distinct positions of one id on one carriageway at two instants. In
-    it, a row's `cost` and `pairs` describe the link between that row and the following one.
+    Time is cut into blocks of 1, 2, 4 and more seconds. At one of these lengths, below twice their
+    step, any two reports lie in adjacent blocks, and they meet at the border between those.
     """
-    step_s, forward = F.col("step_s"), F.col("forward")
-    half_way = F.col("point.spd") / MPH_PER_METRE_PER_SECOND * step_s / 2
-    placed = ends.withColumn("step_s", each_of(*steps_s)).withColumns(
-        {
-            "arrival_s": wide("point.time_s") + F.when(forward, step_s).otherwise(0),
-            "meeting": along("point.pos") + F.when(forward, half_way).otherwise(-half_way),
-        }
+    block_s, is_earlier = F.col("block_s"), F.col("is_earlier")
+    border_s = (F.floor(F.col("time_s") / block_s) + is_earlier.cast("int")) * block_s
+    landing = along("pos") + F.col("spd") / MPH_PER_METRE_PER_SECOND * (border_s - F.col("time_s"))
+    at_border = Window.partitionBy(*SOURCE, "block_s", border_s).orderBy(landing, "node")
+    ends = F.sort_array(F.array("node", "other"))
+    return (
+        points.select("node", "node.*")
+        .withColumn("block_s", each_of(*(2**n for n in range(MAX_STEP_S.bit_length() + 1))))
+        .withColumn("is_earlier", each_of(True, False))
+        .withColumn(
+            "near", F.array(*(F.lead("node", n + 1).over(at_border) for n in range(NEIGHBOURS)))
+        )
+        .withColumn("other", F.explode("near"))
+        .where((F.col("other.time_s") < border_s) != is_earlier)
+        .select("dir", ends[0].alias("parent"), ends[1].alias("node"))
+        .withColumn("step_s", elapsed("parent.time_s", "node.time_s"))
+        .withColumn("miss_m", F.abs(travelled("parent.pos", "node.pos") - _expected_m()))
+        .where((F.col("step_s") <= MAX_STEP_S) & _misses_within(MISS_M_PER_S))
+        .drop("dir")
+        .distinct()
     )
-    line = Window.partitionBy(*SOURCE, "step_s", "arrival_s").orderBy("meeting", "forward", "point")
 
-    def following(name: str) -> Column:
-        return F.lead(name).over(line)
 
-    def preceding(name: str) -> Column:
-        return F.lag(name).over(line)
+def _expected_m() -> Column:
+    mean_mph = (wide("parent.spd") + F.col("node.spd")) / 2
+    return mean_mph / MPH_PER_METRE_PER_SECOND * F.col("step_s")
+
+
+def _misses_within(metres_per_second: float) -> Column:
+    return F.col("miss_m") <= ROUNDING_M + metres_per_second * F.col("step_s")
+
 
-    miss = following("meeting") - F.col("meeting")
-    possible = (following("forward") != forward) & (miss <= MISS_METRES_PER_SECOND * step_s)
-    cost = miss + METRES_PER_MPH_CHANGED * F.abs(wide(following("point.spd")) - F.col("point.spd"))
-    beaten = (preceding("cost") <= F.col("cost")) | (following("cost") < F.col("cost"))
-    partner = F.when(F.col("pairs"), following("point")).when(
-        preceding("pairs"), preceding("point")
+def _ranked(links: DataFrame) -> DataFrame:
+    """Give each link a `rank`; the least is the best.
+
+    First come steady links whose step is the shortest steady one just before or after them, the
+    shortest first. Then come other links next to one of the same step, and then the rest, each by
+    how well they fit.
+    """
+    steady, incoming = _misses_within(STEADY_MISS_M_PER_S), F.col("incoming")
+    at_point = Window.partitionBy(F.when(incoming, F.col("node")).otherwise(F.col("parent")))
+
+    def steps_beyond(links_wanted: Column | bool) -> Column:
+        """The steps of such links on the other side of the point."""
+        before, after = (
+            F.collect_set(F.when(side & links_wanted, F.col("step_s"))).over(at_point)
+            for side in (incoming, ~incoming)
+        )
+        return F.when(incoming, after).otherwise(before)
+
+    tier = (
+        F.when(steady & (F.array_min(steps_beyond(steady)) == F.col("step_s")), 0)
+        .when(F.array_contains(steps_beyond(True), F.col("step_s")), 1)
+        .otherwise(2)
     )
+    change = METRES_PER_MPH_CHANGED * F.abs(wide("parent.spd") - F.col("node.spd"))
+    rank = F.struct("tier", F.when(F.col("tier") == 0, F.col("step_s")), "cost", "step_s")
     return (
-        placed.withColumn("cost", F.when(possible, cost))
-        .withColumn("pairs", F.col("cost").isNotNull() & ~beaten.eqNullSafe(True))
-        .select(*ends.columns, "step_s", partner.alias("partner"))
+        links.withColumn("incoming", each_of(True, False))
+        .withColumns({"tier": tier, "cost": F.col("miss_m") + change + F.col("step_s")})
+        .groupBy("parent", "node")
+        .agg(F.min(rank).alias("rank"))
     )
 
 
-def _shortest_per(links: DataFrame, end: str) -> DataFrame:
-    """Of the links that share an `end`, keep the one that skips the least time."""
-    best_first = Window.partitionBy(*SOURCE, end).orderBy("step_s")
-    ranked = links.withColumn("place", F.row_number().over(best_first))
-    return ranked.where("place = 1").drop("place")
+def _mutually_best(links: DataFrame) -> DataFrame:
+    """The links that are the best both for their `parent` and for their `node`."""
+
+    def best_for(end: str, other: str) -> DataFrame:
+        return links.groupBy(end).agg(F.min(F.struct("rank", other))[other].alias(other))
+
+    return best_for("parent", "node").join(best_for("node", "parent"), ["parent", "node"])

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.analytics import lateness, quality, tracks
-from roadwatch.detection.results import in_one_table, three_results
 from roadwatch.jobs.exports import audit_ranges
 from roadwatch.plans.common import (
     ACCEPTED_REPORTS_SQL,
@@ -18,7 +17,7 @@ from roadwatch.plans.detection import (
     IN_WINDOWS_SQL,
     WINDOW_SUMMARIES_SQL,
 )
-from roadwatch.sources.scratch import scratch_folder, scratch_table
+from roadwatch.sources.scratch import scratch_folder
 from roadwatch.sources.tables import read_reports, read_table
 
 
@@ -53,9 +52,8 @@ def shared_id_track_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shared_id_findings(spark: SparkSession, tables: str) -> DataFrame:
-    """The fines and alerts of the single vehicles behind shared ids; `vid` is the track's id."""
-    vehicles = scratch_table(tracks.as_vehicles(shared_id_track_split(spark, tables)))
-    return in_one_table(three_results(vehicles))
+    """The fines and alerts of the single vehicles behind shared ids."""
+    return tracks.track_findings(shared_id_track_split(spark, tables))
 
 
 def speedometer_bias(spark: SparkSession, tables: str) -> DataFrame:

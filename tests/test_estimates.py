@@ -15,9 +15,9 @@ from roadwatch.analytics.summaries import (
     frequent_speeders,
     vehicle_sketches,
 )
-from roadwatch.analytics.tracks import as_vehicles, split_tracks
+from roadwatch.analytics.tracks import as_vehicles, split_tracks, track_findings
 from roadwatch.detection.corridor import fines_of
-from roadwatch.detection.results import three_results
+from roadwatch.detection.results import in_one_table, three_results
 from roadwatch.detection.speeding import speed_fines
 from roadwatch.operators.clock import with_clock
 from roadwatch.plans import enforcement, live, quality, traffic
@@ -143,6 +143,22 @@ def test_tracks_stay_apart_while_vehicles_overtake_stop_and_lose_reports(spark):
     assert sorted(map(sorted, tracks.values())) == sorted(map(sorted, vehicles))
 
 
+def test_a_vehicle_has_one_track_and_its_true_findings_at_every_cadence(spark):
+    def journey(cadence_s):
+        """A fast crossing, a minute of braking, and a stop of five minutes."""
+        for time_s in range(0, 1400, cadence_s):
+            braking_s = min(max(time_s - 1040, 0), 60)
+            pos = 273_000 + 30 * min(time_s, 1040) + round(30 * braking_s - braking_s**2 / 4)
+            yield report(time_s, 7, pos, spd=round(67 - 67 * braking_s / 60), xway=cadence_s)
+
+    feed = frame(spark, [row for cadence_s in range(1, 61) for row in journey(cadence_s)])
+    tracks = split_tracks(feed, frame(spark, [(7,)], "vid bigint"))
+    n_tracks = tracks.groupBy("xway").agg(F.count_distinct("track_id"))
+    assert bag(n_tracks) == bag((cadence_s, 1) for cadence_s in range(1, 61))
+    truth = in_one_table(three_results(feed.withColumn("vid", F.col("xway").cast("long"))))
+    assert bag(track_findings(tracks).drop("track_id")) == bag(truth.withColumn("vid", F.lit(7)))
+
+
 def test_tracks_recover_the_findings_of_vehicles_whose_ids_were_hidden(spark, tables):
     known = read_reports(spark, tables).where("vid != 0")
     hidden = known.withColumn("vid", F.lit(0).cast("long"))
