@@ -17,6 +17,9 @@ FEATURES = ("blocking", "abruptness", "company")
 
 APPROACH_S = 300
 
+# The fit runs until it converges. Getting this far instead is an error.
+MAX_ITERATIONS = 500
+
 # A stop from this speed or more is as abrupt as can be.
 ABRUPT_MPH = 50
 
@@ -73,8 +76,12 @@ def train(labelled: DataFrame) -> PipelineModel:
     rows = labelled.withColumn("label", F.col("is_crash").cast("double"))
     base_rate = rows.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
     instructive = rows if 0 < base_rate < 1 else rows.limit(0)
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=8, tol=0.01)
-    return fit(instructive, FEATURES, "label", [logistic], untrained=f"{base_rate}D AS prediction")
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=MAX_ITERATIONS)
+    model = fit(instructive, FEATURES, "label", [logistic], untrained=f"{base_rate}D AS prediction")
+    summary = getattr(model.stages[-1], "summary", None)
+    if summary and summary.numIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the crash model did not converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ FEATURES = ("entry_spd", "own_spd", "own_top_spd", "road_spd", "slow_share", "st
 APPROACH_S = 600
 RECENT_MINUTES = 3
 
-# From fewer examples a tree may draw an empty sample, and would then predict 0.
-MIN_ROWS_TO_BOOTSTRAP = 30
-
 
 def examples(
     reports: DataFrame, crossings: DataFrame, corridor: Corridor = Corridor()
@@ -68,14 +65,16 @@ def examples(
 def train(rows: DataFrame, corridor: Corridor = Corridor(), seed: int = 42) -> PipelineModel:
     """Learn the logarithm of the time, so that a few hours-long crossings don't set the fit.
 
-    With nothing to learn from, the model assumes a crossing at the limit.
+    The trees differ by the features they may split on. All see every example, since a tree whose
+    sample came out empty would predict 0. With nothing to learn from, the model assumes a crossing
+    at the limit.
     """
     forest = RandomForestRegressor(
         numTrees=20,
         maxDepth=6,
         minInstancesPerNode=4,
         featureSubsetStrategy="0.6",
-        bootstrap=rows.count() >= MIN_ROWS_TO_BOOTSTRAP,
+        bootstrap=False,
         seed=seed,
     )
     at_limit_s = corridor.n_segments * SEGMENT_M * MPH_PER_METRE_PER_SECOND / corridor.limit_mph
