@@ -42,8 +42,12 @@ def vehicle_windows(reports: DataFrame, rule: StopRule = StopRule()) -> DataFram
 
 
 def accidents(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
-    """One alert per vehicle and window that meets the rule, so a long stop alerts repeatedly."""
-    return alerts_of(in_windows(reports, rule), rule, "window_start_s").select(*ACCIDENT.names)
+    """One alert per vehicle and window that meets the rule, so a long stop alerts repeatedly.
+
+    Windows are put together after the shuffle, so a report crosses it about once in any row order.
+    """
+    is_accident = (F.col("n_reports") == rule.n_reports) & F.col("stationary")
+    return vehicle_windows(reports, rule).where(is_accident).select(*ACCIDENT.names)
 
 
 def in_windows(reports: DataFrame, rule: StopRule) -> DataFrame:

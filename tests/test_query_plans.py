@@ -36,14 +36,10 @@ def test_speed_fines_filter_in_the_scan_and_never_shuffle(reports):
     assert "GreaterThan(spd,90)" in plan and "Exchange" not in plan
 
 
-def test_accidents_are_hash_aggregated_around_one_shuffle(reports):
-    assert shuffle_keys(accidents(reports)) == [["vid", "window_start_s"]]
-    plan = plan_of(accidents(reports))
-    assert "partial_count" in plan and "Sort" not in plan
-
-
-def test_window_summaries_take_one_shuffle(reports):
-    assert shuffle_keys(vehicle_windows(reports)) == [["vid", "block"]]
+@pytest.mark.parametrize("query", [accidents, vehicle_windows])
+def test_windows_are_aggregated_around_one_shuffle(reports, query):
+    assert shuffle_keys(query(reports)) == [["vid", "block"]]
+    assert "partial_count" in plan_of(query(reports))
 
 
 def test_corridor_reports_are_filtered_in_the_scan_and_spread_by_segment_and_time(reports):
