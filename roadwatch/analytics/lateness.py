@@ -14,6 +14,7 @@ from roadwatch.operators.joins import reports_near
 from roadwatch.operators.multisets import stack
 from roadwatch.operators.sessions import merge_spans
 from roadwatch.rules import Corridor, Rules, StopRule
+from roadwatch.sources.scratch import checkpoint
 
 ALLOWANCES_S = (1, 30, 60, 120, 300, 600, 1800, 3600)
 
@@ -58,13 +59,13 @@ def lateness_allowance_curve(
     points = [
         F.struct(
             F.lit(allowance_s).alias("allowance_s"),
-            F.count("*").alias("n_reports"),
-            F.count_if(behind_s() >= allowance_s).alias("n_dropped"),
+            F.sum("count").alias("n_reports"),
+            F.sum(F.col("count") * wide(behind_s() >= allowance_s)).alias("n_dropped"),
         )
         for allowance_s in allowances_s
     ]
     return (
-        with_clock(reports)
+        with_clock(checkpoint(reports.groupBy("xway", "received_s", "time_s").count()))
         .groupBy("xway")
         .agg(F.array(*points).alias("curve"))
         .select("xway", F.inline("curve"))

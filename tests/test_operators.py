@@ -13,7 +13,7 @@ from roadwatch.operators.ahead import best_ahead
 from roadwatch.operators.clock import with_clock
 from roadwatch.operators.graphs import find_roots, label_components, touching
 from roadwatch.operators.joins import as_of_join, range_join, reports_near
-from roadwatch.operators.multisets import difference, repeat_rows, thin_copies
+from roadwatch.operators.multisets import difference, repeat_rows
 from roadwatch.operators.ranks import histogram, median, percentile, rank_by_count
 from roadwatch.operators.sequences import equal_runs, with_next
 from roadwatch.operators.sessions import sessions
@@ -124,13 +124,14 @@ def test_as_of_join_with_a_change_in_every_second(spark):
     assert joined.where("id = -time_s").count() == 5000
 
 
-def test_best_ahead(spark, either_join, chance):
+@pytest.mark.parametrize("longest_s", [4, 40])
+def test_best_ahead(spark, chance, longest_s):
     def anywhere():
-        time_s, pos = chance.choices(range(-9, 10), k=2)
+        time_s, pos = chance.randint(-5 - longest_s, 5 + longest_s), chance.randint(-9, 9)
         return chance.randrange(3), time_s, 0, chance.randrange(2), pos
 
     points = {anywhere() for _ in range(900)}
-    claims = [(*anywhere(), chance.randrange(4), chance.randrange(50)) for _ in range(200)]
+    claims = [(*anywhere(), chance.randrange(longest_s), chance.randrange(50)) for _ in range(200)]
 
     def best(vid, time_s, xway, way, pos):
         applying = [
@@ -145,7 +146,7 @@ def test_best_ahead(spark, either_join, chance):
     claimed = frame(spark, claims, f"{point}, length_s int, rank int").selectExpr(
         "*", "time_s AS from_s", "time_s + length_s AS until_s", "struct(rank, vid) AS claim"
     )
-    actual = best_ahead(frame(spark, points, point), claimed, reach_m=5, bucket_s=3)
+    actual = best_ahead(frame(spark, points, point), claimed, reach_m=5)
     assert bag(actual) == bag((*point, best(*point)) for point in points)
 
 
@@ -220,11 +221,6 @@ def test_difference_counts_copies_and_nulls(spark):
     assert bag(difference(old, new)) == bag([(1, -2), (3, 1), (None, 1)])
 
 
-def test_thinning_keeps_one_of_each_row_per_task(spark):
-    rows = spark.range(60_000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(2)))
-    assert bag(thin_copies(rows)) == bag(2 * [(0,), (1,), (None,)])
-
-
 def test_repeat_rows_beyond_one_chunk(spark):
     counts = [1, 3, 100_000, 250_001]
     repeated = repeat_rows(frame(spark, [(n,) for n in [0, *counts]], "n bigint"), "n")

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from roadwatch.analytics.offences import speeding_packs
 from roadwatch.analytics.quality import coverage_gaps
-from roadwatch.analytics.safety import accident_warnings, secondary_accident_chains
+from roadwatch.analytics.safety import (
+    accident_speed_impact,
+    accident_warnings,
+    secondary_accident_chains,
+    stopped_vehicle_runs,
+)
 from roadwatch.analytics.traffic import trips
 from roadwatch.detection.corridor import avg_speed_fines
 from roadwatch.detection.stops import accidents, vehicle_windows
+from roadwatch.operators.ahead import best_ahead
 from roadwatch.schema import RECEIVED_REPORT
-from tests.helpers import bag, settings
+from tests.helpers import bag, frame, settings, stop
 
 N_SHARED = 300_000
 
@@ -69,6 +75,39 @@ def test_a_pile_up_is_traced_to_its_first_accident(jam):
     assert bag(chain) == bag([(N_JAMMED - 19,)])
 
 
+def test_a_report_is_shuffled_about_once_in_arrival_order(spark):
+    reports = spark.range(60_000, numPartitions=60).selectExpr(
+        "id DIV 1000 * 30 AS time_s", "id % 1000 AS vid", "0 xway", "0 dir", "0 seg", "id AS pos"
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_shuffled(accidents(reports)) <= 1.2 * 60_000
+
+
+def test_a_growing_queue_costs_in_proportion_to_its_length(spark):
+    def cost(n_stops):
+        queue = spark.range(n_stops).selectExpr(
+            "id AS vid", "id AS time_s", "0 AS xway", "0 AS dir", "5000 - id AS pos"
+        )
+        claims = queue.selectExpr("*", "time_s from_s", f"{n_stops} until_s", "struct(vid) claim")
+        return rows_shuffled(best_ahead(queue, claims, reach_m=5280))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert cost(4000) < 2.3 * cost(2000)
+
+
+def test_a_stray_time_does_not_stretch_the_search_for_alerts(spark):
+    feed = [row for vid in range(500) for row in stop(vid, [0, 30, 60, 90, 2_000_000_000])]
+    runs = stopped_vehicle_runs(frame(spark, feed)).select("time2", "n_reports", "alerted")
+    assert bag(runs) == bag(500 * [(2_000_000_000, 5, True)])
+
+
+def test_the_traffic_behind_everyone_in_a_standstill(jam):
+    reports = jam.selectExpr("*", "explode(array(-30, 0, 30)) AS time_s", "2 AS spd")
+    impact = accident_speed_impact(reports, jam.selectExpr("*", "0 AS time1", "90 AS time2"))
+    right = "n_vehicles_during = 20 * pos AND n_before = 20 * pos AND n_during = 40 * pos"
+    assert impact.where(right).count() == N_JAMMED
+
+
 def test_one_huge_pack(jam):
     fines = jam.selectExpr("*", "vid % 200 AS time1", "700 + vid % 199 AS time2", "80 AS avg_spd")
     packs = speeding_packs(fines).groupBy("lead_vid", "pack_size").count()
