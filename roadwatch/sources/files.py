@@ -67,6 +67,12 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def draft_of(spark: SparkSession, target: str) -> Iterator[str]:
     """A free path to write to before publishing as `target`.
@@ -75,12 +81,11 @@ def draft_of(spark: SparkSession, target: str) -> Iterator[str]:
     removed afterwards.
     """
     own_folder = child(qualified(spark, target).rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, own_folder)
-    file_system.mkdirs(location)
+    make_folder(spark, own_folder)
     try:
         yield child(own_folder, "data")
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, own_folder)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
