@@ -3,71 +3,37 @@
 A stay *fires* when the clock is one gap past its last report. If an accepted late report then
 changes it, it fires again, so one crossing can be logged several times. The log depends on the
 order of arrival but not on how arrivals are cut into batches.
-"""
 
-from collections.abc import Generator, Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
-from operator import attrgetter
-from typing import NamedTuple
+Only a late report can change a stay that has ended. So the versions are the stays that had ended
+just before a late report arrived, and those that have ended now. Both are ordinary sessions over
+what had been received by then.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadwatch.detection.corridor import JOURNEY, STAY, fines_of, stay_aggregates, with_ends
+from roadwatch.functions.numbers import wide
 from roadwatch.functions.road import in_corridor
 from roadwatch.operators.clock import too_late
+from roadwatch.operators.joins import range_join
 from roadwatch.operators.multisets import stack
-from roadwatch.operators.sessions import session_pieces
+from roadwatch.operators.sessions import BLOCK_S, merge_spans, session_pieces
 from roadwatch.rules import Corridor
 from roadwatch.schema import AVG_SPEED_FINE, BOOLEAN, INT, LONG, record
+from roadwatch.sources.scratch import checkpoint
 from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.lateness import each_clocked_batch
 
 # A row is either the record of a firing or, if `open`, a stay to carry into the next batch.
+# `clock_s` is the clock when the stay last changed, and `fired_s` is null until that version fires.
 TRACKED_STAY = record(STAY, clock_s=INT, firing_no=INT, fired_s=LONG, open=BOOLEAN)
 FIRING = record(AVG_SPEED_FINE, firing_no=INT, fired_s=LONG)
 
-ARROW_BATCH_ROWS = 10_000
-
-
-class _Stay(NamedTuple):
-    """A stay or a piece of one. `clock_s` is the clock when it last changed.
-
-    `fired_s` is null until this version fires, and `received_s` is null for a carried stay.
-    """
-
-    vid: int
-    dir: int
-    first_s: int
-    last_s: int
-    segments: Iterable[int]
-    entry: dict | None
-    exit: dict | None
-    received_s: int | None
-    clock_s: int | None
-    firing_no: int
-    fired_s: int | None
-
-    def apart_s(self, other: "_Stay") -> int:
-        return max(self.first_s - other.last_s, other.first_s - self.last_s)
-
-    def absorbing(self, other: "_Stay") -> "_Stay":
-        return self._replace(
-            first_s=min(self.first_s, other.first_s),
-            last_s=max(self.last_s, other.last_s),
-            segments=sorted({*self.segments, *other.segments}),
-            entry=min(filter(None, [self.entry, other.entry]), key=_as_tuple, default=None),
-            exit=max(filter(None, [self.exit, other.exit]), key=_as_tuple, default=None),
-            firing_no=max(self.firing_no, other.firing_no),
-        )
-
-    def fired(self, due_s: int) -> "_Stay":
-        fired_s = due_s if self.clock_s is None else max(due_s, self.clock_s)
-        return self._replace(fired_s=fired_s, firing_no=self.firing_no + 1)
+# A version of a stay: its extent and its latest arrival in this batch.
+VERSION = (*JOURNEY, "first_s", "last_s", "received_s")
+BEFORE_THE_BATCH = -(2**32)
 
 
 def start_firing_log(
@@ -75,7 +41,8 @@ def start_firing_log(
 ) -> VersionedTable:
     """Append to the table `firing_log`, which is returned, a fine for each firing that earns one.
 
-    `firing_no` counts the stay's firings, fined or not, and `fired_s` is the clock at the firing.
+    `firing_no` counts the firings, fined or not, of the stay and of those that it has absorbed.
+    `fired_s` is the clock at the firing.
     """
     log = VersionedTable(job.spark, job.path("firing_log"), FIRING)
     stays = VersionedTable(job.spark, job.path("state", "firing_log"), TRACKED_STAY)
@@ -85,6 +52,7 @@ def start_firing_log(
         stays.commit(batch_id, track_stays(carried, clocked, clock_s, corridor))
         fired = stays.read(batch_id).where("NOT open")
         log.commit(batch_id, fines_of(fired, corridor, ["firing_no", "fired_s"]))
+        stays.discard_before(batch_id - 1)
 
     each_clocked_batch(job, "firing_log", reports, corridor, step)
     return log
@@ -93,15 +61,36 @@ def start_firing_log(
 def track_stays(
     carried: DataFrame, clocked: DataFrame, clock_s: int | None, corridor: Corridor
 ) -> DataFrame:
-    """The firings up to `clock_s` and the stays still open then.
+    """The firings up to `clock_s` and the stays still open then."""
+    earlier = carried.drop("open").withColumn("received_s", F.lit(BEFORE_THE_BATCH))
+    pieces = checkpoint(stack(earlier, _pieces(clocked, corridor)))
+    versions = checkpoint(_stays(pieces, corridor).withColumn("current", F.lit(True)))
+    if not (pauses := checkpoint(_pauses(pieces, corridor))).isEmpty():
+        past = _stays_at(pauses, pieces, versions, corridor).join(versions, [*VERSION], "left_anti")
+        versions = checkpoint(stack(versions, past))
+
+    due_s, now_s = wide("last_s") + corridor.gap_s, wide(F.lit(clock_s))
+    versions = versions.withColumn("fires", F.isnull("fired_s") & (due_s <= now_s))
+    fired_s = F.when(F.col("fires"), F.greatest(due_s, "clock_s")).otherwise(F.col("fired_s"))
+    reachable = F.col("current") & (now_s < due_s + corridor.lateness_s)
+    roles = F.array_compact(F.array(F.when(F.col("fires"), False), F.when(reachable, True)))
+    return (
+        versions.join(_firings_within(versions), [*VERSION], "left")
+        .withColumn("firing_no", (F.col("firing_no") + F.zeroifnull("count")).cast("int"))
+        .withColumns({"fired_s": fired_s, "open": F.explode(roles)})
+        .select(*TRACKED_STAY.names)
+    )
+
+
+def _pieces(clocked: DataFrame, corridor: Corridor) -> DataFrame:
+    """The accepted reports, merged as far as the order of arrival cannot matter.
 
-    A report ahead of the clock arrives before its stay is due, so Spark merges whole runs of those
-    into one piece, and late reports by their second of arrival. Even a shared id then has only a
-    few pieces per second of the batch. The pieces stream past in order of arrival.
+    A report ahead of the clock arrives before its stay is due, so whole runs of those become one
+    piece, and late reports one per second of arrival. Even a shared id has a few pieces per second.
     """
     accepted = clocked.where(in_corridor(corridor) & ~too_late(corridor))
     late_at = F.when(F.col("time_s") <= F.col("clock_s"), F.col("received_s"))
-    pieces = session_pieces(
+    return session_pieces(
         with_ends(accepted).withColumn("late_at", late_at),
         [*JOURNEY, "late_at"],
         corridor.gap_s,
@@ -109,53 +98,62 @@ def track_stays(
         F.min("clock_s").alias("clock_s"),
         *stay_aggregates(corridor.seg_lo, corridor.seg_hi),
     )
-    arrow_schema = to_arrow_schema(TRACKED_STAY)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frames = (batch.to_pandas(integer_object_nulls=True) for batch in batches)
-        rows = (_Stay(**row) for frame in frames for row in frame.to_dict("records"))
-        journeys = groupby(rows, attrgetter(*JOURNEY))
-        found = (row for _, own in journeys for row in _follow_journey(own, clock_s, corridor))
-        while chunk := list(islice(found, ARROW_BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
+def _stays(pieces: DataFrame, corridor: Corridor, *keys: str) -> DataFrame:
+    """Merge pieces into stays. One that got nothing new keeps the time at which it fired."""
+    unchanged = F.max("received_s") == BEFORE_THE_BATCH
+    return merge_spans(
+        pieces,
+        [*JOURNEY, *keys],
+        corridor.gap_s,
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("segments")))).alias("segments"),
+        F.min("entry").alias("entry"),
+        *(F.max(name).alias(name) for name in ("exit", "received_s", "clock_s")),
+        F.zeroifnull(F.sum("firing_no")).alias("firing_no"),
+        F.when(unchanged, F.max("fired_s")).alias("fired_s"),
+    )
+
+
+def _pauses(pieces: DataFrame, corridor: Corridor) -> DataFrame:
+    """Each `arrival_s` of a late report that found a stay within its reach ended, at `end_s`."""
+    reach_s = corridor.gap_s + corridor.lateness_s
+    arrivals = pieces.where("late_at IS NOT NULL").selectExpr(
+        *JOURNEY, "late_at AS arrival_s", "clock_s AS now_s"
+    )
+    spans = pieces.select(*VERSION)
+    recent = ("first_s", wide("last_s") + reach_s)
+    known = range_join(arrivals.distinct(), spans, JOURNEY, "now_s", recent, reach_s)
+    return (
+        merge_spans(known.where(_had_arrived()), [*JOURNEY, "arrival_s", "now_s"], corridor.gap_s)
+        .where(wide("last_s") + corridor.gap_s <= F.col("now_s"))
+        .selectExpr(*JOURNEY, "arrival_s", "last_s AS end_s")
+    )
+
+
+def _stays_at(
+    pauses: DataFrame, pieces: DataFrame, current: DataFrame, corridor: Corridor
+) -> DataFrame:
+    """The stays that had ended at the pauses. Each lies within one of the current stays."""
+    spans = current.select(*JOURNEY, "first_s", "last_s")
+    placed = range_join(pauses, spans, JOURNEY, "end_s", ("first_s", "last_s"), BLOCK_S)
+    periods = placed.selectExpr(*pauses.columns, "first_s AS since_s")
+    known = range_join(pieces, periods, JOURNEY, "last_s", ("since_s", "end_s"), BLOCK_S)
+    stays = _stays(known.where(_had_arrived()), corridor, "arrival_s", "end_s")
+    return stays.where("last_s = end_s").drop("arrival_s", "end_s").distinct()
+
+
+def _firings_within(versions: DataFrame) -> DataFrame:
+    """For each version, the `count` of this batch's firings of itself and of its earlier parts."""
+    firings = versions.where("fires").selectExpr(*JOURNEY, "last_s AS end_s", "received_s AS as_of")
+    spans = versions.select(*VERSION)
     return (
-        stack(carried, pieces.withColumn("firing_no", F.lit(0)))
-        .drop("open", "late_at")
-        .repartition(*JOURNEY)
-        .sortWithinPartitions(*JOURNEY, F.asc_nulls_first("received_s"))
-        .mapInArrow(follow, TRACKED_STAY)
+        range_join(firings, spans, JOURNEY, "end_s", ("first_s", "last_s"), BLOCK_S)
+        .where("as_of <= received_s")
+        .groupBy(*VERSION)
+        .count()
     )
 
 
-def _follow_journey(pieces: Iterable[_Stay], clock_s: int, corridor: Corridor) -> Iterator[dict]:
-    """Grow one vehicle's stays piece by piece, starting with the carried ones."""
-    stays: list[_Stay] = []
-    for received_s, (first, *others) in groupby(pieces, attrgetter("received_s")):
-        if received_s is not None and first.clock_s is not None:
-            stays = yield from _fire_due(stays, first.clock_s, corridor)
-        for piece in (first, *others):
-            apart = [stay for stay in stays if piece.apart_s(stay) > corridor.gap_s]
-            joined = [stay for stay in stays if piece.apart_s(stay) <= corridor.gap_s]
-            stays = [*apart, reduce(_Stay.absorbing, joined, piece)]
-    stays = yield from _fire_due(stays, clock_s, corridor)
-    yield from ({**stay._asdict(), "open": True} for stay in stays)
-
-
-def _fire_due(
-    stays: list[_Stay], clock_s: int, corridor: Corridor
-) -> Generator[dict, None, list[_Stay]]:
-    """Yield the firings that are due, and return the stays that a late report could still reach."""
-    reachable = []
-    for stay in stays:
-        due_s = stay.last_s + corridor.gap_s
-        if stay.fired_s is None and due_s <= clock_s:
-            stay = stay.fired(due_s)
-            yield {**stay._asdict(), "open": False}
-        if clock_s < due_s + corridor.lateness_s:
-            reachable.append(stay)
-    return reachable
-
-
-def _as_tuple(end: dict) -> tuple:
-    return tuple(end.values())
+def _had_arrived() -> Column:
+    return F.col("received_s") < F.col("arrival_s")
