@@ -1,15 +1,11 @@
 """Tables as multisets, in which equal rows are told apart only by their number."""
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REPEAT_CHUNK = 100_000
-BATCHES_THINNED_AT_ONCE = 100
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -28,22 +24,6 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return net_changes(stack(old.withColumn("delta", F.lit(-1)), new.withColumn("delta", F.lit(1))))
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop most copies of each row without a shuffle, by looking only within each task.
-
-    Streaming deduplication and custom state do not combine rows before their shuffle as an
-    aggregation does. This keeps a flood of equal rows from all going to one of their tasks.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, BATCHES_THINNED_AT_ONCE)):
-            table = pa.Table.from_batches(some)
-            groups = table.group_by(table.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema)
-
-
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row `count` times. It works in chunks, so a huge count needs no huge array."""
     still_owed = F.explode(F.sequence(count, F.lit(1), F.lit(-REPEAT_CHUNK)))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.numbers import each_of
+from roadwatch.operators.joins import broadcast_if_small
 from roadwatch.schema import REPORT
+from roadwatch.sources.scratch import checkpoint
 from roadwatch.sources.tables import watcher
 
 # Eight signed runs of ASCII digits, then any number of commas.
@@ -18,6 +20,9 @@ LINE_PATTERN = r"\A[+-]?[0-9]++(?:,[+-]?[0-9]++){7},*+\z"
 ARITY_ERROR = "Invalid record "
 FIELD_ERROR = "Invalid field: "
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 
 class InvalidLineError(ValueError):
     """A strict job met a line that is not a report. The message quotes the line."""
@@ -25,12 +30,36 @@ class InvalidLineError(ValueError):
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `raw_line` of every line in a file, or anywhere in a folder."""
-    return _as_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    return as_lines(_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+
+
+def watch_text(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the files that appear in `inbox`. Pass each of its batches to `as_lines`."""
+    return _with_origin(watcher(spark, max_files).text(inbox, lineSep="\n"))
 
 
-def watch_lines(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that appear in `inbox`."""
-    return _as_lines(watcher(spark, max_files).text(inbox, lineSep="\n"))
+def as_lines(text: DataFrame) -> DataFrame:
+    """`file_name` and `raw_line` of whole files, exactly as they were written.
+
+    Lines end in LF or CR LF; a carriage return anywhere else is part of the line. So is a byte
+    order mark at the start of a file, which Spark's reader swallows. It shows as three bytes that
+    the lines don't account for, and is put back. In a compressed file it cannot be seen.
+    """
+    text = text.withColumn("row", F.monotonically_increasing_id())
+    marked = checkpoint(
+        text.groupBy("file_name", "file_size", "split")
+        .agg(F.min("row").alias("row"), F.sum(F.octet_length("value") + 1).alias("read"))
+        .groupBy("file_name", "file_size")
+        .agg(F.min_by("row", "split").alias("row"), F.sum("read").alias("read"))
+        # The last line may lack its line break.
+        .where((F.col("file_size") - F.col("read")).isin(2, 3))
+    ).where(~F.col("file_name").rlike(COMPRESSED))
+    if not marked.isEmpty():
+        marks = broadcast_if_small(marked.select("row", F.lit(BYTE_ORDER_MARK).alias("mark")))
+        text = text.join(marks, "row", "left").withColumn("value", F.concat_ws("", "mark", "value"))
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return text.select("file_name", line.alias("raw_line"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -81,17 +110,19 @@ def without_valid_text(judged: DataFrame) -> DataFrame:
 def as_file_line(raw_line: str = "raw_line") -> Column:
     """A stored line in a form that keeps its verdict when written to a text file and read again.
 
-    A file cannot hold a line break inside a line, and readers swallow a byte order mark at its
-    start. These are spelled out as escapes, which are just as invalid.
+    A file cannot hold a line break inside a line. It is spelled out as an escape, which is just as
+    invalid.
     """
     text = F.coalesce(raw_line, F.lit(""))
-    for character in "\n\r\N{BYTE ORDER MARK}":
+    for character in "\n\r":
         text = F.replace(text, F.lit(character), F.lit(character.encode("unicode_escape").decode()))
     return text
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    """Lines end in LF or CR LF; a carriage return anywhere else is part of the line."""
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), line.alias("raw_line"))
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "value",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+    )

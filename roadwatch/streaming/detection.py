@@ -8,17 +8,25 @@ from roadwatch.detection.speeding import speed_fines
 from roadwatch.detection.stops import alerts_of
 from roadwatch.functions.road import in_corridor
 from roadwatch.rules import SPEED_LIMIT_MPH, Corridor, Rules, StopRule
-from roadwatch.schema import ACCIDENT, REPORT
+from roadwatch.schema import ACCIDENT, REPORT, TEXT, record
 from roadwatch.sources.text_feed import (
+    as_lines,
     is_valid,
     judge_lines,
     require_valid,
-    watch_lines,
+    watch_text,
     without_valid_text,
 )
+from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.event_time import STREAM_TS, feed_seconds, stream_window
 from roadwatch.streaming.job import LiveJob
 
+JUDGED_LINE = record(record(file_name=TEXT, raw_line=TEXT, verdict=TEXT, error=TEXT), REPORT)
+
+# To allow chained stateful operators, Spark judges late rows by the watermark of the batch before.
+# Under steady load a window would then take reports for one batch after the clock passed its end.
+CLOSE_AT_ONCE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 def start_three_reports(
     job: LiveJob,
@@ -32,14 +40,19 @@ def start_three_reports(
     Lines are parsed once into the table `lines`, which the rules follow. Invalid ones go to the
     table `quarantine`; with `strict` they fail the job before their batch reaches any rule.
     """
-    judged = judge_lines(watch_lines(job.spark, inbox, max_files))
-    job.append_table("lines", without_valid_text(require_valid(judged) if strict else judged))
-    lines = job.follow("lines")
+    table = VersionedTable(job.spark, job.path("lines"), JUDGED_LINE)
+
+    def judge(text: DataFrame, batch_id: int) -> None:
+        judged = judge_lines(as_lines(text))
+        table.commit(batch_id, without_valid_text(require_valid(judged) if strict else judged))
+
+    job.each_batch("lines", watch_text(job.spark, inbox, max_files), judge)
+    lines = table.follow()
     job.append_table("quarantine", lines.where(~is_valid()).drop(*REPORT.names))
     reports = lines.where(is_valid()).select(*REPORT.names)
     timed = job.timed(reports)
     start_speed_fines(job, reports, rules.limit_mph)
-    job.append_csv("accidents", _accidents(timed, rules.stop))
+    job.append_csv("accidents", _accidents(timed, rules.stop), CLOSE_AT_ONCE)
     job.append_csv("avgspeedfines", _avg_speed_fines(timed, rules.corridor))
 
 
@@ -50,7 +63,7 @@ def start_speed_fines(job: LiveJob, reports: DataFrame, limit_mph: int = SPEED_L
 
 def start_accidents(job: LiveJob, reports: DataFrame, rule: StopRule = StopRule()) -> None:
     """Append each alert to `accidents.csv` as its window closes."""
-    job.append_csv("accidents", _accidents(job.timed(reports), rule))
+    job.append_csv("accidents", _accidents(job.timed(reports), rule), CLOSE_AT_ONCE)
 
 
 def start_avg_speed_fines(

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.timeline import elapsed, hour_no
-from roadwatch.operators.multisets import thin_copies
-from roadwatch.schema import REPORT
-from roadwatch.sources.text_feed import is_valid, judge_lines
+from roadwatch.schema import INT, REPORT, record
+from roadwatch.sources.text_feed import is_valid, judge_lines, without_valid_text
+from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.event_time import STREAM_TS, stream_ts
-from roadwatch.streaming.job import LiveJob
+from roadwatch.streaming.job import LiveJob, consume
 
 
-def start_ingest(job: LiveJob, lines: DataFrame, max_delay_s: int = 600) -> None:
-    """Append each distinct report once to the table `reports`, partitioned by hour.
+def start_ingest(job: LiveJob, lines: DataFrame, max_delay_s: int = 600) -> VersionedTable:
+    """Append each distinct report once to the table `reports`, which is returned, as it arrives.
 
-    Lines must arrive in the order of their `received_s`. Those that are invalid, from the future
-    or more than `max_delay_s` old go to `quarantine`. That limit is what lets the job forget a
-    report: once it is too old to be accepted, it cannot come again.
+    Lines must arrive in the order of their `received_s`. They are parsed once into the table
+    `lines`. Those that are invalid, from the future or more than `max_delay_s` old go to
+    `quarantine`. That limit is what lets the job forget a report: once it is too old to be
+    accepted, it cannot come again.
     """
     delay_s = elapsed("time_s", "received_s")
     untimely = ~delay_s.between(0, max_delay_s)
@@ -27,13 +28,27 @@ def start_ingest(job: LiveJob, lines: DataFrame, max_delay_s: int = 600) -> None
             "error": F.when(untimely, complaint).otherwise(F.col("error")),
         }
     )
-    job.append_table("quarantine", judged.where(~is_valid()).drop(*REPORT.names))
-    reports = (
-        thin_copies(judged.where(is_valid()).select(*REPORT.names))
-        .withColumn(STREAM_TS, stream_ts("time_s"))
+    job.append_table("lines", without_valid_text(judged))
+    parsed = job.follow("lines")
+    job.append_table("quarantine", parsed.where(~is_valid()).drop(*REPORT.names))
+
+    # Unlike `dropDuplicates`, an aggregation combines a flood of copies before its shuffle. A batch
+    # has one timestamp, also when it is run again, so a report is new if it has seen no other.
+    is_new = F.min("batch_ts") == F.max("batch_ts")
+    sightings = (
+        parsed.where(is_valid())
+        .withColumns({STREAM_TS: stream_ts("time_s"), "batch_ts": F.current_timestamp()})
         # One second more, because Spark also drops a row that is exactly at the watermark.
         .withWatermark(STREAM_TS, f"{max_delay_s + 1} seconds")
-        .dropDuplicates()
-        .select(*REPORT.names, hour_no().alias("hour_no"))
+        .groupBy(STREAM_TS, *REPORT.names)
+        .agg(is_new.alias("is_new"))
     )
-    job.append_table("reports", reports, "hour_no")
+    table = VersionedTable(job.spark, job.path("reports"), record(REPORT, hour_no=INT))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            consume(batch)
+        table.commit(batch_id, batch.where("is_new").withColumn("hour_no", hour_no()))
+
+    job.each_batch("reports", sightings, land, output_mode="update")
+    return table

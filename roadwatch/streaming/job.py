@@ -1,7 +1,7 @@
 """A group of streaming queries with one output folder, started, drained and stopped together."""
 
 import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -15,7 +15,9 @@ from roadwatch.sources.csv_files import result_path
 from roadwatch.streaming.event_time import END_S, STREAM_TS, stream_ts
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-PARTITIONS_LOCK = Lock()
+SETTINGS_LOCK = Lock()
+
+Settings = Mapping[str, str | int]
 
 
 class LiveJob:
@@ -79,9 +81,9 @@ class LiveJob:
         stamped = rows.withColumn(STREAM_TS, stream_ts(time))
         return stamped.unionByName(marker, allowMissingColumns=True)
 
-    def append_csv(self, name: str, rows: DataFrame) -> None:
-        """Append the rows to the headerless result `<name>.csv`."""
-        self._start(name, rows.writeStream.format("csv"), result_path(self.output, name))
+    def append_csv(self, name: str, rows: DataFrame, settings: Settings | None = None) -> None:
+        """Append the rows to the headerless result `<name>.csv`, with `settings` for this query."""
+        self._start(name, rows.writeStream.format("csv"), result_path(self.output, name), settings)
 
     def append_table(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Append the rows to the Parquet table `name`."""
@@ -134,20 +136,34 @@ class LiveJob:
         for query in self._queries:
             query.stop()
 
-    def _start(self, name: str, writer: DataStreamWriter, path: str | None = None) -> None:
+    def _start(
+        self,
+        name: str,
+        writer: DataStreamWriter,
+        path: str | None = None,
+        settings: Settings | None = None,
+    ) -> None:
         writer = writer.trigger(processingTime=f"{self._trigger_s} seconds")
-        with _shuffle_partitions(self.spark, self._state_partitions):
+        partitions = {PARTITIONS_SETTING: self._state_partitions} if self._state_partitions else {}
+        with _changed(self.spark, {**partitions, **(settings or {})}):
             query = writer.start(path, checkpointLocation=self.path("checkpoints", name))
         self._queries.append(query)
 
 
+def consume(batch: DataFrame) -> None:
+    """Run a batch whose output is stored already. Spark does not store its state otherwise."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """Change the setting for just the moment in which a starting query copies it."""
-    with PARTITIONS_LOCK:
-        usual = spark.conf.get(PARTITIONS_SETTING)
-        spark.conf.set(PARTITIONS_SETTING, number or usual)
+def _changed(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Change settings for just the moment in which a starting query copies them."""
+    with SETTINGS_LOCK:
+        usual = {key: spark.conf.get(key) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
+            for key, value in usual.items():
+                spark.conf.set(key, value)

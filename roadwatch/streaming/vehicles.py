@@ -1,27 +1,27 @@
 """Live state per vehicle."""
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from roadwatch.functions.numbers import wide
 from roadwatch.functions.road import speeding
-from roadwatch.operators.multisets import thin_copies
+from roadwatch.operators.multisets import stack
 from roadwatch.operators.sequences import READINGS
 from roadwatch.rules import SPEED_LIMIT_MPH
 from roadwatch.schema import INT, LONG, record
 from roadwatch.sources.versioned import VersionedTable
-from roadwatch.streaming.event_time import STREAM_TS, stream_millis, stream_ts
-from roadwatch.streaming.job import LiveJob
+from roadwatch.streaming.job import LiveJob, consume
 
 VEHICLE = record(
     vid=LONG, time_s=INT, **dict.fromkeys(READINGS, INT), n_reports=LONG, n_speed_fines=LONG
 )
+OFFENCE = record(vid=LONG, time_s=INT, n_offences=LONG)
 
 
 class VehicleTable:
@@ -37,13 +37,13 @@ class VehicleTable:
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         if self._table.has(version):
-            # A batch that is run again must still be consumed, or Spark does not store its state.
-            changed.write.format("noop").mode("append").save()
+            consume(changed)
         elif version % self._full_every:
             self._table.commit(version, changed)
         else:
             newest = changed.withColumn("version", F.lit(version))
             self._table.commit(version, _latest(self._since_full(version - 1).unionByName(newest)))
+            self._table.discard_before(version - self._full_every)
 
     def rows(self) -> DataFrame:
         return _latest(self._since_full(self._table.next_version() - 1))
@@ -86,51 +86,61 @@ def start_repeat_speeders(
 ) -> None:
     """Append an alert to the table `repeat_speeders` when a vehicle keeps speeding.
 
-    Reports must arrive in time order. A vehicle's state is its recent offence times, at most one
-    per second, and its last alert. Vehicles that never drew one are forgotten when they calm down.
+    Reports must arrive in time order. Offences are counted with window functions over each batch
+    and the recent seconds carried from the last. Only those that qualify reach the second query,
+    whose state is the last alert of each vehicle that has drawn one.
     """
+    counted = VersionedTable(job.spark, job.path("offences"), OFFENCE)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted.commit(batch_id, _count_offences(counted.read(batch_id - 1), batch, rule))
+
     offences = reports.where(speeding(rule.limit_mph)).select("vid", "time_s")
+    job.each_batch("offences", offences, count)
     alerts = (
-        thin_copies(offences)
-        .withColumn(STREAM_TS, stream_ts("time_s"))
-        # One second's delay, because a batch may end in the middle of a second.
-        .withWatermark(STREAM_TS, "1 second")
+        counted.follow()
+        .where(F.col("n_offences") >= rule.n_offences)
         .groupBy("vid")
         .applyInPandasWithState(
-            partial(_watch_speeder, rule=rule),
+            partial(_space_alerts, quiet_s=rule.quiet_s),
             "vid bigint, alert_s int, alert_no int, n_offences int",
-            "recent array<int>, alert_no int, alert_s int",
+            "alert_no int, alert_s int",
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )
     job.append_table("repeat_speeders", alerts)
 
 
+def _count_offences(earlier: DataFrame, new: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The recent speeding seconds, the new ones with their `n_offences` within the rule's span."""
+    clock_s = earlier.agg(F.max("time_s")).first()[0] or 0
+    recent = earlier.where(F.col("time_s") > clock_s - rule.within_s)
+    span = Window.partitionBy("vid").orderBy(wide("time_s")).rangeBetween(1 - rule.within_s, 0)
+    return (
+        stack(recent.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+        .groupBy("vid", "time_s")
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .withColumn("n_offences", F.when(F.col("is_new"), F.count("*").over(span)))
+    )
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*VEHICLE.names), "version").alias("row")
     return versions.groupBy("vid").agg(newest).select("row.*")
 
 
-def _watch_speeder(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, *, rule: RepeatRule
+def _space_alerts(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, *, quiet_s: int
 ) -> Iterator[pd.DataFrame]:
-    recent, alert_no, alert_s = state.getOption or ([], 0, None)
-    if state.hasTimedOut:
-        state.remove()
-        return
-    new = set().union(*(frame["time_s"].unique().tolist() for frame in frames)) - set(recent)
-    times = sorted([*recent, *new])
+    """Pick a vehicle's alerts from its qualifying seconds."""
+    alert_no, alert_s = state.getOption or (0, None)
+    qualifying = pd.concat(frames).sort_values("time_s")
     alerts = []
-    for place, time_s in enumerate(times, start=1):
-        n_offences = place - bisect_right(times, time_s - rule.within_s)
-        rested = alert_s is None or time_s - alert_s >= rule.quiet_s
-        if time_s in new and n_offences >= rule.n_offences and rested:
+    for time_s, n_offences in zip(qualifying["time_s"], qualifying["n_offences"]):
+        if alert_s is None or time_s - alert_s >= quiet_s:
             alert_no, alert_s = alert_no + 1, time_s
             alerts.append((*key, alert_s, alert_no, n_offences))
-    state.update((times[bisect_right(times, times[-1] - rule.within_s) :], alert_no, alert_s))
-    if alert_s is None:
-        calm_at = stream_millis(times[-1] + rule.within_s)
-        state.setTimeoutTimestamp(max(calm_at, state.getCurrentWatermarkMs()))
     if alerts:
+        state.update((alert_no, alert_s))
         yield pd.DataFrame(alerts, columns=["vid", "alert_s", "alert_no", "n_offences"])
