@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from roadwatch.jobs.archive import ReportArchive
 from roadwatch.jobs.incremental import IncrementalResults
 from roadwatch.jobs.ingest import LineLoader, load_whole_files
 from roadwatch.jobs.learners import LEARNERS
+from roadwatch.jobs.retention import RetainedReports
 from roadwatch.jobs.three_reports import run_three_reports
 from roadwatch.plans.catalog import QUERIES
 from roadwatch.rules import SPEED_LIMIT_MPH, Corridor, Rules
@@ -26,19 +28,22 @@ from roadwatch.sources.text_feed import InvalidLineError
 from roadwatch.streaming import detection, firings, incidents, ingest, lateness, vehicles
 from roadwatch.streaming.job import LiveJob
 
-# The live jobs that follow typed position reports.
+# The live jobs that follow typed position reports, each with how it gets its part of the rules.
 REPORT_JOBS = {
-    "speed_fines": detection.start_speed_fines,
-    "accidents": detection.start_accidents,
-    "avg_speed_fines": detection.start_avg_speed_fines,
-    "late_reports": lateness.start_late_reports,
-    "avg_speed_revisions": lateness.start_avg_speed_revisions,
-    "firing_log": firings.start_firing_log,
-    "vehicle_state": vehicles.start_vehicle_state,
-    "repeat_speeders": vehicles.start_repeat_speeders,
-    "congestion_alerts": incidents.start_congestion_alerts,
-    "accident_lifecycle": incidents.start_accident_lifecycle,
-    "accident_warnings": incidents.start_accident_warnings,
+    "speed_fines": (detection.start_speed_fines, attrgetter("limit_mph")),
+    "accidents": (detection.start_accidents, attrgetter("stop")),
+    "avg_speed_fines": (detection.start_avg_speed_fines, attrgetter("corridor")),
+    "late_reports": (lateness.start_late_reports, lambda rules: rules),
+    "avg_speed_revisions": (lateness.start_avg_speed_revisions, attrgetter("corridor")),
+    "firing_log": (firings.start_firing_log, attrgetter("corridor")),
+    "vehicle_state": (vehicles.start_vehicle_state, attrgetter("limit_mph")),
+    "repeat_speeders": (
+        vehicles.start_repeat_speeders,
+        lambda rules: vehicles.RepeatRule(rules.limit_mph),
+    ),
+    "congestion_alerts": (incidents.start_congestion_alerts,),
+    "accident_lifecycle": (incidents.start_accident_lifecycle, attrgetter("stop")),
+    "accident_warnings": (incidents.start_accident_warnings, attrgetter("stop")),
 }
 
 
@@ -68,7 +73,9 @@ def watch(options: Namespace) -> None:
 def live(options: Namespace) -> None:
     """Run one live job on Parquet files of position reports."""
     with _live_job(options) as job:
-        REPORT_JOBS[options.job](job, watch_reports(job.spark, options.inbox, options.max_files))
+        start, *parts = REPORT_JOBS[options.job]
+        reports = watch_reports(job.spark, options.inbox, options.max_files)
+        start(job, reports, *(part(_rules(options)) for part in parts))
 
 
 def land(options: Namespace) -> None:
@@ -97,12 +104,22 @@ def merge(options: Namespace) -> None:
 
 
 def update(options: Namespace) -> None:
-    """Bring the three stored results up to date with the hours that have arrived since."""
+    """Bring the three stored results up to date with the hours that have ended since."""
     spark = start_session()
     reports = read_reports(spark, options.tables)
     if options.before_hour is not None:
         reports = reports.where(reports.received_s < options.before_hour * HOUR_S)
-    IncrementalResults(spark, options.output, _rules(options)).catch_up(reports)
+    complete = options.complete or options.before_hour is not None
+    IncrementalResults(spark, options.output, _rules(options)).catch_up(reports, complete)
+
+
+def purge(options: Namespace) -> None:
+    """Drop old reports that are no evidence from a table, made from the position reports if new."""
+    spark = start_session()
+    retained = RetainedReports(spark, options.output, _rules(options))
+    retained.create(read_reports(spark, options.tables))
+    for folder in retained.purge(options.before):
+        print(f"written by an earlier run, so left for you to remove: {folder}")
 
 
 def train(options: Namespace) -> None:
@@ -150,7 +167,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="roadwatch", description="Highway enforcement and analytics.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     parsers: dict[Callable, ArgumentParser] = {}
-    for command in (run, watch, live, land, load, merge, update, train, score, query, queries):
+    streaming, storing = [watch, live, land], [load, merge, update, purge]
+    for command in (run, *streaming, *storing, train, score, query, queries):
         parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -158,20 +176,22 @@ def _parser() -> ArgumentParser:
         for command in commands:
             parsers[command].add_argument(name, **details)
 
-    streaming, with_rules = [watch, live, land], [run, watch, update]
+    with_rules = [run, watch, live, update, purge]
     add([live], "job", choices=REPORT_JOBS, metavar="job", help=", ".join(REPORT_JOBS))
     add([train, score], "model", choices=LEARNERS)
     add([query], "name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     add([run], "feed", help="a text file with one position report per line, or a folder of them")
     add(streaming, "inbox", help="the folder in which new files appear")
-    add([load, merge, update, train, score, query], "tables", help="a folder of Parquet tables")
-    add([run, *streaming, load, merge, update], "output", help="the folder that the job writes to")
+    add([*storing, train, score, query], "tables", help="a folder of Parquet tables")
+    add([run, *streaming, *storing], "output", help="the folder that the job writes to")
     add([train, score], "saved", help="the folder of the trained model")
 
     add([run, watch], "--strict", action="store_true", help="fail at an invalid line")
     add([run], "--single-file", action="store_true", help="write one plain file per result")
     add([load], "--whole-files", action="store_true", help="reject a file for one invalid line")
     add([update], "--before-hour", type=int, metavar="N", help="the hour that is still arriving")
+    add([update], "--complete", action="store_true", help="the newest hour has ended too")
+    add([purge], "--before", type=int, required=True, metavar="SECOND", help="first time to keep")
     add([score, query], "--output", help="write a Parquet table here instead of showing some rows")
     add(with_rules, "--limit", type=int, default=SPEED_LIMIT_MPH, metavar="MPH")
     add(with_rules, "--average-limit", type=int, default=Corridor.limit_mph, metavar="MPH")

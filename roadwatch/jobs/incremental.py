@@ -18,14 +18,15 @@ from roadwatch.rules import Rules
 from roadwatch.schema import ANY_RESULT, INT, LONG, REPORT, RESULTS, record
 from roadwatch.session import run_in_steps
 from roadwatch.sources import files
-from roadwatch.sources.versioned import VersionedTable
+from roadwatch.sources.scratch import scratch_folder
+from roadwatch.sources.versioned import HourlyTable
 
 
 class IncrementalResults:
     """Loads reports in numbered runs and revises earlier results where new reports change them.
 
     Besides the results it stores the reports, by the hour they were sent in, and a signed log of
-    the stays in the corridor. A run reads back only the rows that lie next to its own reports.
+    the stays in the corridor. A run opens only the hours that lie next to its own reports.
     All runs on one path must use the same rules.
     """
 
@@ -33,19 +34,30 @@ class IncrementalResults:
         self._spark = spark
         self._rules = rules
         self._results = Ledger(spark, files.child(path, "results"), ANY_RESULT)
-        self._stays = VersionedTable(spark, files.child(path, "stays"), record(STAY, delta=LONG))
-        self._reports = VersionedTable(
+        self._stays = HourlyTable(
+            spark, files.child(path, "stays"), record(STAY, delta=LONG, hour_no=INT)
+        )
+        self._reports = HourlyTable(
             spark, files.child(path, "reports"), record(REPORT, hour_no=INT)
         )
 
-    def catch_up(self, reports: DataFrame) -> None:
-        """Do one run for each hour of arrival after the last finished run. Pass whole hours."""
-        received_s = F.col("received_s")
+    def catch_up(self, reports: DataFrame, complete: bool = False) -> None:
+        """Do one run for each hour of arrival after the last finished run.
+
+        A finished hour takes no more reports. So the newest hour, which may still be arriving, is
+        left for a later call unless the reports are declared `complete`.
+        """
         if finished := self.finished_runs():
-            reports = reports.where(received_s >= (finished[-1] + 1) * HOUR_S)
-        due = reports.select(hour_no("received_s").alias("run_no")).distinct().collect()
+            reports = reports.where(F.col("received_s") >= (finished[-1] + 1) * HOUR_S)
+        backlog = files.child(scratch_folder(self._spark), "backlog")
+        by_run = reports.select(*REPORT.names, hour_no("received_s").alias("run_no"))
+        by_run.write.parquet(backlog, partitionBy="run_no")
+        due = files.partition_values(self._spark, backlog, "run_no")
         self._run_all(
-            {n: reports.where(received_s.between(n * HOUR_S, (n + 1) * HOUR_S - 1)) for (n,) in due}
+            {
+                n: self._spark.read.schema(REPORT).parquet(files.child(backlog, f"run_no={n}"))
+                for n in (due if complete else due[:-1])
+            }
         )
 
     def run(self, run_no: int, arrivals: DataFrame) -> None:
@@ -82,22 +94,27 @@ class IncrementalResults:
         steps = [take_in, self._track_stays, self._log_changes, self._results.apply]
         run_in_steps(self._spark, sorted(arrivals), steps)
 
+    def _hours_near(self, run_no: int, reach_s: int) -> set[int]:
+        """The hours within `reach_s` of those that the run's reports were sent in."""
+        spill, hours = reach_s // HOUR_S + 1, self._reports.hours_of(run_no)
+        return {near for hour in hours for near in range(hour - spill, hour + spill + 1)}
+
     def _track_stays(self, run_no: int) -> None:
-        corridor, hours = self._rules.corridor, self._reports.hours_of(run_no)
-        from_s = min(hours, default=0) * HOUR_S - corridor.gap_s
-        until_s = (max(hours, default=0) + 1) * HOUR_S + corridor.gap_s
-        in_reach = (F.col("last_s") >= from_s) & (F.col("first_s") <= until_s)
-        log = self._stays.history(self._stays.versions(before=run_no)).drop("version")
-        known = net_changes(log.where(in_reach)).drop("delta")
-        extended = extend_stays(known, self._reports.read(run_no), corridor)
-        self._stays.commit(run_no, difference(known, extended))
+        """A stay is filed under every hour that it spans, so any of them finds it."""
+        corridor = self._rules.corridor
+        log = self._stays.current(self._hours_near(run_no, corridor.gap_s), before=run_no)
+        known = net_changes(log.drop("version")).select(*STAY.names).distinct()
+        changes = difference(known, extend_stays(known, self._reports.read(run_no), corridor))
+        spanned = F.explode(F.sequence(hour_no("first_s"), hour_no("last_s")))
+        self._stays.commit(run_no, changes.withColumn("hour_no", spanned))
 
     def _log_changes(self, run_no: int) -> None:
         new = self._reports.read(run_no)
+        stays = self._stays.read(run_no).where(F.col("hour_no") == hour_no("first_s"))
         changes = {
             "speedfines": speed_fines(new, self._rules.limit_mph).withColumn("delta", F.lit(1)),
             "accidents": self._alert_changes(run_no, new),
-            "avgspeedfines": fines_of(self._stays.read(run_no), self._rules.corridor, ["delta"]),
+            "avgspeedfines": fines_of(stays, self._rules.corridor, ["delta"]),
         }
         self._results.log(run_no, net_changes(in_one_table(changes)))
 
@@ -107,11 +124,8 @@ class IncrementalResults:
         Every window with a new report is whole on both sides. Any other is the same on both
         sides, whole or not, and cancels out.
         """
-        rule, hours = self._rules.stop, self._reports.hours_of(run_no)
-        spill = rule.window_s // HOUR_S + 1
-        adjacent = {near for hour in hours for near in range(hour - spill, hour + spill + 1)}
-        earlier_runs = self._reports.versions(before=run_no)
-        stored = self._reports.history(earlier_runs).where(F.col("hour_no").isin(adjacent))
+        rule = self._rules.stop
+        stored = self._reports.current(self._hours_near(run_no, rule.window_s), before=run_no)
         around = (wide("time_s") - rule.window_s, wide("time_s") + rule.window_s)
         known = reports_near(stored, new, around, rule.window_s)
         sides = stack(known.withColumn("delta", each_of(-1, 1)), new.withColumn("delta", F.lit(1)))

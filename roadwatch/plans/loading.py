@@ -7,6 +7,7 @@ from roadwatch.detection.results import in_one_table
 from roadwatch.jobs.archive import ReportArchive
 from roadwatch.jobs.incremental import IncrementalResults
 from roadwatch.jobs.ingest import LineLoader, load_whole_files
+from roadwatch.jobs.retention import RETENTION_CUTOFF_S, RetainedReports
 from roadwatch.jobs.three_reports import run_three_reports
 from roadwatch.plans.common import (
     COMPLETE_REPORTS_SQL,
@@ -72,10 +73,18 @@ def archive_merge(spark: SparkSession, tables: str) -> DataFrame:
 def incremental_three_reports(spark: SparkSession, tables: str) -> DataFrame:
     """What each hourly load changed in the three stored results."""
     results = IncrementalResults(spark, scratch_folder(spark))
-    results.catch_up(read_reports(spark, tables))
+    results.catch_up(read_reports(spark, tables), complete=True)
     return results.change_log()
 
 
+def evidence_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored reports after those of the first four hours that are no evidence are purged."""
+    retained = RetainedReports(spark, scratch_folder(spark))
+    retained.create(read_reports(spark, tables))
+    retained.purge(RETENTION_CUTOFF_S)
+    return retained.reports()
+
+
 JUDGED_LINES_SQL = """
 SELECT *, coalesce(raw_line, '') AS line, string_split(rtrim(line, ','), ',') AS pieces,
     CASE WHEN len(pieces) != 8 THEN 'arity'

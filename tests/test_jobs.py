@@ -9,13 +9,16 @@ from roadwatch.jobs.archive import ReportArchive
 from roadwatch.jobs.exports import audit_ranges, issue_notices
 from roadwatch.jobs.incremental import IncrementalResults
 from roadwatch.jobs.ingest import LineLoader, load_whole_files
+from roadwatch.jobs.retention import RetainedReports
 from roadwatch.jobs.three_reports import run_three_reports
+from roadwatch.plans.loading import evidence_retention
 from roadwatch.schema import REPORT, TABLES
 from roadwatch.sources import files
 from roadwatch.sources.csv_files import read_csv, read_results, write_csv
+from roadwatch.sources.tables import read_reports
 from roadwatch.sources.text_feed import InvalidLineError
 from tests import golden
-from tests.helpers import arrow_table, bag, crossing, frame, report, stop
+from tests.helpers import arrow_table, bag, crossing, frame, report, settings, stop
 
 # Deliberately broken, made up for the tests.
 BAD_LINE = "8,2,99,4,x,0,7,8"
@@ -169,7 +172,7 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
 
     crash_at("changes/version=1")
     with pytest.raises(OSError, match="crashed"):
-        results.catch_up(feed)
+        results.catch_up(feed, complete=True)
     assert results.finished_runs() == [0]
     assert bag(results.result("accidents")) == bag([golden.alert(3, 0, 90)])
     with pytest.raises(ValueError, match="run 1 must be completed"):
@@ -178,7 +181,7 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
         results.run(-1, feed)
 
     for _ in range(2):
-        IncrementalResults(spark, str(tmp_path)).catch_up(feed)
+        IncrementalResults(spark, str(tmp_path)).catch_up(feed, complete=True)
     results.run(1, feed)
     changes = results.change_log().select("run_no", "result_name", "vid", "time2", "delta")
     assert bag(changes) == bag(
@@ -197,6 +200,68 @@ def test_incremental_runs_revise_results_and_survive_a_crash(spark, tmp_path, cr
         assert bag(results.result(name)) == bag(rows)
 
 
+def test_updating_in_mid_hour_loses_nothing(spark, tmp_path):
+    fines = [report(time_s, 1, spd=99) for time_s in (10, 2000, 3600)]
+    results = IncrementalResults(spark, str(tmp_path))
+    for known, complete, stored in [(1, False, 0), (3, False, 2), (3, True, 3)]:
+        results.catch_up(frame(spark, fines[:known]), complete)
+        assert results.result("speedfines").count() == stored
+
+
+def test_a_run_opens_only_the_hours_next_to_its_reports(spark, tmp_path):
+    results = IncrementalResults(spark, str(tmp_path))
+    results.run(0, frame(spark, crossing(1, 900)))
+    # The old files are deliberately corrupted, so that reading one would fail.
+    for table in ("reports", "stays"):
+        for path in (tmp_path / table).rglob("*.parquet"):
+            path.write_text("unreadable")
+    results.run(5, frame(spark, crossing(1, 900, start_s=18_000)))
+    assert results.result("avgspeedfines").count() == 2
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_a_byte_order_mark_spoils_the_first_line_of_its_file(spark, tmp_path, ending):
+    line, feed = report(30, 17, spd=91).line(), tmp_path / "feed"
+    feed.mkdir()
+    for name, mark in {"marked": "\ufeff", "plain": ""}.items():
+        (feed / name).write_bytes((mark + "\n".join([line] * 20) + ending).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        run_three_reports(spark, str(feed), str(tmp_path / "out"))
+    assert read_results(spark, str(tmp_path / "out"))["speedfines"].count() == 39
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").first().raw_line == "\ufeff" + line
+    with pytest.raises(InvalidLineError, match=f"Invalid field: \ufeff{line}"):
+        run_three_reports(spark, str(feed), str(tmp_path / "strict"), strict=True)
+
+
+def test_a_purge_keeps_the_evidence_and_survives_a_crash(spark, tmp_path, crash_at):
+    speeding, fined = report(0, 1, spd=91), crossing(3, 900)
+    standing = stop(2, [910, 940, 970, 1000])
+    others = [report(999, 1), report(0, 2), *stop(4, [0, 30, 60]), *crossing(5, 800)]
+    feed = [speeding, speeding, *standing, *fined, *others, report(1000, 1)]
+    retained = RetainedReports(spark, str(tmp_path))
+    retained.create(frame(spark, feed))
+    crash_at("version=1")
+    with pytest.raises(OSError, match="crashed"):
+        retained.purge(1000)
+    assert retained.reports().count() == len(feed)
+
+    expected = [(*speeding, True, False, False)] * 2 + [(*report(1000, 1), False, False, False)]
+    expected += [(*row, False, True, False) for row in standing]
+    expected += [(*row, False, False, True) for row in fined[:30]]
+    for _ in range(2):
+        assert retained.purge(1000) == []
+        assert bag(retained.reports()) == bag(expected)
+        assert [path.name for path in tmp_path.iterdir()] == ["version=1"]
+    assert RetainedReports(spark, str(tmp_path)).purge(2000) == [f"{tmp_path}/version=1"]
+
+
+def test_every_finding_still_follows_after_a_purge(spark, rough_tables):
+    reports, left = read_reports(spark, rough_tables), evidence_retention(spark, rough_tables)
+    assert left.count() < reports.count()
+    for name, findings in three_results(reports).items():
+        assert bag(findings) <= bag(three_results(left)[name])
+
+
 def test_notices_without_a_keeper_are_listed_apart(spark, tmp_path):
     feed = frame(spark, [report(100, vid, spd=95) for vid in (1, 1, 2, 3)])
     # Keepers and plates are made up.

@@ -1,5 +1,7 @@
 """When the live jobs emit, what they forget, and that a restart changes nothing."""
 
+import os
+from contextlib import nullcontext
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -85,14 +87,15 @@ def test_the_application_resumes_on_the_recommended_state_store(spark, feed):
 
 
 def test_single_live_jobs_from_the_command_line(spark, feed):
-    row = report(0, 1, spd=91)
+    row = report(0, 1, spd=81)
+    commands = (["live", "speed_fines", "--limit", "80"], ["land"])
     inputs = {"position_reports": [row], "report_lines": [(0, "a", 0, row.line())]}
-    for command, (name, rows) in zip((["live", "speed_fines"], ["land"]), inputs.items()):
+    for command, (name, rows) in zip(commands, inputs.items()):
         pq.write_to_dataset(arrow_table(rows, TABLES[name]), feed.folder / name)
         with settings(spark, LIVE_SETTINGS):
             main([*command, str(feed.folder / name), feed.output, "--until", "idle"])
-    assert feed.result("speedfines") == bag([(0, 1, 1, 10, 0, 91)])
-    assert bag(spark.read.parquet(f"{feed.output}/reports")) == bag([(*row[:8], 0)])
+    assert feed.result("speedfines") == bag([(0, 1, 1, 10, 0, 81)])
+    assert bag(spark.read.parquet(f"{feed.output}/reports").drop("version")) == bag([(*row[:8], 0)])
 
 
 def test_a_strict_application_fails_before_fining_anything_in_the_batch(feed):
@@ -104,6 +107,36 @@ def test_a_strict_application_fails_before_fining_anything_in_the_batch(feed):
     assert feed.result("speedfines") == bag([])
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_byte_order_mark_is_no_part_of_a_number(feed, strict):
+    first, second = (report(0, vid, spd=99).line() for vid in (1, 2))
+    feed.send_text(["\ufeff" + first, second])
+    failure = pytest.raises(StreamingQueryException, match=f"Invalid field: \ufeff{first}")
+    with feed.job() as job, failure if strict else nullcontext():
+        detection.start_three_reports(job, feed.inbox, strict=strict)
+        job.drain()
+    assert feed.result("speedfines") == bag([] if strict else [(0, 2, 1, 10, 0, 99)])
+    assert strict or job.table("quarantine").first().raw_line == "\ufeff" + first
+
+
+@pytest.mark.parametrize("whole_application", [False, True])
+def test_a_window_is_closed_even_if_batches_follow_without_a_pause(spark, feed, whole_application):
+    backlog = [stop(2, [0, 30, 60]) + stop(3, [0, 30, 60, 90]) + tick(500), stop(2, [90])]
+    with feed.job() as job:
+        for number, rows in enumerate(backlog):
+            if whole_application:
+                feed.send_text(row.line() for row in rows)
+            else:
+                feed.send(job, rows)
+            os.utime(f"{feed.inbox}/{number}", (number + 1, number + 1))
+        if whole_application:
+            detection.start_three_reports(job, feed.inbox, max_files=1)
+        else:
+            detection.start_accidents(job, watch_reports(spark, feed.inbox, max_files=1))
+        job.finish()
+    assert feed.result("accidents") == bag([golden.alert(3, 0, 90)])
+
+
 def test_a_backlog_is_taken_a_few_files_at_a_time(spark, feed):
     with feed.job() as job:
         feed.send(job, *[[report(time_s, 1, spd=91)] for time_s in range(3)])
@@ -183,13 +216,13 @@ def test_ingest_drops_retransmissions_across_a_restart_and_then_forgets_them(spa
     ]
     for rows in deliveries:
         with feed.job() as job:
-            ingest.start_ingest(job, watch_table(spark, feed.inbox, "report_lines"))
+            table = ingest.start_ingest(job, watch_table(spark, feed.inbox, "report_lines"))
             feed.send(job, rows, table="report_lines")
-    landed = job.table("reports").select("time_s", "vid")
+    landed = table.appended().select("time_s", "vid")
     assert bag(landed) == bag([(0, 1), (600, 1), (0, 2), (5000, 1)])
     quarantined = job.table("quarantine").select("line_id", "verdict")
     assert bag(quarantined) == bag([(1, "untimely"), (5, "untimely"), (6, "arity")])
-    assert rows_in_state(job.queries[1]) == 1
+    assert rows_in_state(job.queries[-1]) == 1
 
 
 def test_the_clock_of_late_reports_survives_a_restart(feed):
@@ -276,7 +309,7 @@ def test_repeat_speeders_rest_between_alerts_and_the_rest_are_forgotten(feed):
             vehicles.start_repeat_speeders(job, feed.reports())
             feed.send(job, rows)
     assert bag(job.table("repeat_speeders")) == bag([(1, 40, 1, 5), (1, 1840, 2, 6)])
-    assert rows_in_state(job.queries[0]) == 1
+    assert rows_in_state(job.queries[-1]) == 1
 
 
 def test_congestion_is_flagged_as_each_window_closes(feed):
