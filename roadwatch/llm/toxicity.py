@@ -42,8 +42,9 @@ CLAUSE_SYMBOLS = 200
 KNOWN_PATTERNS = 20_000
 
 LEXICON_SIZE = 8192
-MIN_TOXIC_DOCS = 3
-SPARSITY = 0.2
+MIN_TOXIC_DOCS = 2
+MIN_LIFT = 0.25
+SPARSITY = 0.6
 FIT_STEPS = 600
 
 SCORED = "score double, toxic_clauses array<struct<start: int, end: int, weight: double>>"
@@ -106,13 +107,18 @@ def _features(terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_features(examples: DataFrame) -> pd.Index:
-    """The words and stems whose documents are mostly toxic, the best attested first."""
+    """The words and stems that favour toxic documents, the best attested first.
+
+    A feature's lift is how far its documents' toxic share goes from the overall share towards 1.
+    """
+    usual = examples.agg(F.avg("toxic")).first()[0] or 0.0
     counts = map_batches(examples, _count_features, "feature long, n long, toxic long")
     found = (
         counts.groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic >= {MIN_TOXIC_DOCS} AND 3 * toxic >= 2 * n")
-        .orderBy(F.expr("pow(toxic, 3) / (n * n)").desc(), "feature")
+        .withColumn("lift", F.try_divide(F.col("toxic") / F.col("n") - usual, F.lit(1 - usual)))
+        .where(f"toxic >= {MIN_TOXIC_DOCS} AND lift >= {MIN_LIFT}")
+        .orderBy(F.expr("toxic * lift * lift").desc(), "feature")
         .limit(LEXICON_SIZE)
     )
     return pd.Index([row.feature for row in found.collect()], dtype=np.int64)
