@@ -102,7 +102,8 @@ def _repeats(texts: DataFrame, width: int, choices: int, bucket_segments: int) -
         )
     )
     occurrences = F.sum(F.when(F.col("recurs"), 2).otherwise(1)).alias("n")
-    recurring = segments.groupBy("anchor").agg(occurrences).where("n > 1")
+    # Stored, since Spark splits a hot key's part of a join only if neither side is an aggregate.
+    recurring = stored(segments.groupBy("anchor").agg(occurrences).where("n > 1").drop("n"))
     shared = stored(segments.drop("recurs").join(recurring, "anchor", "left_semi"))
     place = F.struct(*DOC, "start", "base")
     distinct = stored(
