@@ -98,7 +98,7 @@ def train_language_model(
         .groupBy("token", "kind")
         .agg(F.sum("count").alias("count"))
     )
-    head = counts.orderBy(F.desc("count"), "token").limit(max(head_tokens, frequent_tokens))
+    head = _most_frequent(counts, frequent_tokens, head_tokens)
     tokens, kinds, head_counts = (column.combine_chunks() for column in head.toArrow().columns)
     n_frequent, n_texts = min(frequent_tokens, len(tokens)), texts.count()
     vocabulary = Vocabulary(tokens, head_counts.to_numpy(), n_frequent)
@@ -157,6 +157,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, at_least: int, at_most: int) -> DataFrame:
+    """The top tokens in order: `at_least` of them, and whole further counts up to `at_most`.
+
+    The histogram of the counts, which has under sqrt(2 * tokens) rows, gives the least count that
+    is needed. Without that filter every task would send its own top tokens to the one that merges.
+    """
+    n, least = 0, 0
+    for count, tied in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        taken = tied if n + tied <= at_most else min(tied, at_least - n)
+        if taken <= 0:
+            break
+        n, least = n + taken, count
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(n)
+
+
 def _class_starts(frequent: np.ndarray, classes: int) -> np.ndarray:
     """Classes with equal sums of root frequencies, and one each for END and the rare symbols."""
     roots = np.sqrt(frequent)
