@@ -255,6 +255,15 @@ def test_a_purge_keeps_the_evidence_and_survives_a_crash(spark, tmp_path, crash_
     assert RetainedReports(spark, str(tmp_path)).purge(2000) == [f"{tmp_path}/version=1"]
 
 
+def test_purging_from_the_command_line_names_what_is_left_to_remove(spark, tmp_path, capsys):
+    rows = [report(0, 1, spd=91), report(0, 2), report(50, 2, 54000)]
+    pq.write_table(arrow_table(rows), tmp_path / "position_reports.parquet")
+    for cutoff_s in ("10", "100"):
+        main(["purge", str(tmp_path), f"{tmp_path}/kept", "--before", cutoff_s])
+    assert RetainedReports(spark, f"{tmp_path}/kept").reports().count() == 1
+    assert capsys.readouterr().out.strip().endswith(f"remove: {tmp_path}/kept/version=1")
+
+
 def test_every_finding_still_follows_after_a_purge(spark, rough_tables):
     reports, left = read_reports(spark, rough_tables), evidence_retention(spark, rough_tables)
     assert left.count() < reports.count()
