@@ -15,12 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import offsets_of, owners, ranges
 from roadwatch.llm.fitting import Adam
-from roadwatch.llm.frames import Columns, bounded_sample, stored, with_text_columns
+from roadwatch.llm.frames import Columns, bounded_sample, stored, unused_name, with_text_columns
 from roadwatch.llm.lstm_crf import Tagger
 from roadwatch.llm.pii_examples import SPANS
 from roadwatch.llm.pii_patterns import Span, is_plausible, pattern_spans
@@ -30,6 +30,7 @@ from roadwatch.llm.words import code_points, decoded
 CORE, MARGIN = 216, 20
 SEAM = 4
 LANES = 384
+SLICE_BYTES = 2**20
 
 TRAINING_EXAMPLES = 20_000
 TRAINING_STEPS = 600
@@ -109,17 +110,20 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     result does not depend on the other rows.
     """
     schema = f"pattern_spans {SPANS}, spans {SPANS}"
-    return with_text_columns(docs, partial(_find, model=model), schema, slice_bytes=2**20)
+    return with_text_columns(docs, partial(_find, model=model), schema, slice_bytes=SLICE_BYTES)
 
 
 def mask_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Replace each span in `text` by its kind, as in `[EMAIL]`. Other columns are unchanged.
 
-    Spans that overlap become one, of the first one's kind. Null texts stay null.
+    Spans that overlap become one, of the first one's kind. Null texts stay null. Only the texts
+    that change come back from Python, each put together once however many spans it has.
     """
-    found = find_pii(docs.select("text", F.struct("*").alias("whole")), model)
-    masked = F.col("whole").withField("text", _masked(F.col("text"), F.col("spans")))
-    return found.select(masked.alias("whole")).select("whole.*")
+    name = unused_name(docs, "masked")
+    masked = with_text_columns(
+        docs, lambda texts: {name: _mask(texts, model)}, f"{name} string", slice_bytes=SLICE_BYTES
+    )
+    return masked.withColumn("text", F.coalesce(name, "text")).drop(name)
 
 
 def tag_characters(tagger: Tagger, signs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -196,17 +200,15 @@ def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done.end + 1, span.start - done.end)
-        more = F.concat(done.text, gap, F.lit("["), F.upper(span.kind), F.lit("]"))
-        return F.struct(
-            F.when(span.start >= done.end, more).otherwise(done.text).alias("text"),
-            F.greatest(done.end, span.end).alias("end"),
-        )
+def _mask(texts: pa.Array, model: PiiModel) -> list[str | None]:
+    found = zip(decoded(texts), _find(texts, model)["spans"])
+    return [_masked(text, spans) if spans else None for text, spans in found]
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end + 1))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, replace, finish)).otherwise(text)
+def _masked(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])

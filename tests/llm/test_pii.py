@@ -124,12 +124,18 @@ def test_masking_leaves_everything_else(spark, model):
         "4242 4242 4242 4242 or +1 (555) 010-9999": "[CARD] or [PHONE]",
         "root@192.0.2.7 stays one": "[EMAIL] stays one",
     }
-    docs = with_clashes(documents(spark, [*clean, *changes]), "spans", "whole")
+    docs = with_clashes(documents(spark, [*clean, *changes]), "spans", "whole", "masked")
     masked = pii.mask_pii(docs, model)
     assert masked.columns == docs.columns
     assert [row.text for _, row in sorted(by_id(masked).items())] == [*clean, *changes.values()]
 
 
+def test_a_long_list_of_addresses_is_masked_in_linear_time(spark, model):
+    text = "".join(f"für user{n}@example.com\n" for n in range(100_000))
+    masked = pii.mask_pii(documents(spark, [text]), model).first().text
+    assert masked.splitlines() == ["für [EMAIL]"] * 100_000
+
+
 def test_without_examples_the_patterns_still_apply(spark):
     model = pii.train_pii_model(bootstrap_examples(documents(spark, [])))
     assert pii.find_pii(documents(spark, []), model).count() == 0
