@@ -108,6 +108,16 @@ def test_the_traffic_behind_everyone_in_a_standstill(jam):
     assert impact.where(right).count() == N_JAMMED
 
 
+def test_the_traffic_behind_a_queue_in_which_every_stop_has_its_own_times(spark):
+    n_stops = 5000
+    queue = spark.range(n_stops).selectExpr("id AS vid", "0 xway", "0 dir", "5000 - id AS pos")
+    episodes = queue.selectExpr("*", "vid AS time1", "vid + 900 AS time2")
+    reports = queue.selectExpr("*", "explode(sequence(vid, vid + 900, 30)) AS time_s", "0 AS spd")
+    impact = accident_speed_impact(reports, episodes)
+    right = f"n_before = 0 AND n_vehicles_during = least(900, {n_stops - 1} - vid)"
+    assert impact.where(right).count() == n_stops
+
+
 def test_one_huge_pack(jam):
     fines = jam.selectExpr("*", "vid % 200 AS time1", "700 + vid % 199 AS time2", "80 AS avg_spd")
     packs = speeding_packs(fines).groupBy("lead_vid", "pack_size").count()
