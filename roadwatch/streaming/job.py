@@ -97,9 +97,11 @@ class LiveJob:
         rows: DataFrame,
         step: Callable[[DataFrame, int], None],
         output_mode: str = "append",
+        settings: Settings | None = None,
     ) -> None:
         """Call `step` on every micro-batch. After a failure it gets the same batch again."""
-        self._start(name, rows.writeStream.outputMode(output_mode).foreachBatch(step))
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(step)
+        self._start(name, writer, settings=settings)
 
     def table(self, name: str) -> DataFrame:
         """What `append_table` has stored under `name` so far."""

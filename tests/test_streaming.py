@@ -14,6 +14,7 @@ from roadwatch.schema import TABLES
 from roadwatch.session import LIVE_SETTINGS
 from roadwatch.sources.csv_files import read_result, read_results
 from roadwatch.sources.tables import watch_reports, watch_table
+from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming import detection, firings, incidents, ingest, lateness, vehicles
 from roadwatch.streaming.job import LiveJob
 from roadwatch.streaming.replay import Replay
@@ -361,3 +362,20 @@ def test_a_warning_names_the_nearest_stopped_vehicle(feed):
     assert bag(warnings) == bag([(3, 1, 3000), (4, 2, 500)])
     # Only the last report is left: once waiting for alerts and once in each of its four windows.
     assert rows_in_state(job.queries[0]) == 5
+
+
+def test_alerts_are_carried_across_restarts_until_no_report_can_match_them(spark, feed):
+    deliveries = [
+        stop(1, [0, 30, 60, 90]) + [report(120, 2, 50000)],
+        tick(239),
+        tick(240),
+        tick(1000),
+    ]
+    for rows in deliveries:
+        with feed.job() as job:
+            table = incidents.start_accident_warnings(job, feed.reports())
+            feed.send(job, rows)
+        assert sum(batch.numInputRows for batch in job.queries[0].recentProgress) == len(rows)
+    assert bag(table.appended().select("vid", "stopped_vid", "distance_m")) == bag([(2, 1, 3000)])
+    recent = VersionedTable(spark, job.path("state", "accident_warnings"), incidents.RECENT_ALERT)
+    assert recent.read(recent.next_version() - 1).isEmpty()
