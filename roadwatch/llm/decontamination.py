@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import lists, offsets_of, owners
 from roadwatch.llm.block_max_wand import InvertedIndex
-from roadwatch.llm.frames import Columns, stored, unused_name, with_text_columns
+from roadwatch.llm.frames import Columns, attach, stored, text_bytes, unused_name, with_text_columns
 from roadwatch.llm.words import Terms, decoded
+from roadwatch.operators.joins import broadcast_if_small
+from roadwatch.operators.multisets import stack
 
 K1, B = 1.2, 0.75
 ENTRY_WORDS = 24
@@ -62,25 +64,39 @@ def find_leaks(
 
     Items have an integer `item_id`, a `question` and an `answer`; a null part is empty, and
     repeated rows count once. A null or empty text has no leaks, and neither has any text if there
-    are no items. The corpus is not shuffled. The index travels with the tasks, in parts of about
-    `index_words` words as measured. Each part takes one pass over the corpus, and since the BM25
-    statistics cover all items, the parts don't change the result.
+    are no items.
+
+    The index travels with the tasks, in parts of about `index_words` words as measured. Since the
+    BM25 statistics cover all items, the parts don't change the result. Each reads the corpus once.
+    All but the last store just their finds, which are joined back by a digest of the text. So the
+    corpus is never copied, and shuffled only if those finds are too many to broadcast.
     """
     items = _item_words(items).where(F.size("words") >= rule.ngram)
     postings = stored(_postings(items))
     n_parts = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / index_words))
-    found, more = unused_name(docs, "found"), unused_name(docs, "more")
-    docs = docs.withColumn(found, F.array().cast(LEAKS))
-    for part in range(n_parts):
+
+    def searched(rows: DataFrame, part: int) -> DataFrame:
         in_part = F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part
         finder = _Finder(items.where(in_part).toArrow(), postings.where(in_part).toArrow(), rule)
-        docs = with_text_columns(
-            stored(docs) if part else docs,
-            lambda texts, finder=finder: {more: finder.leaks(texts)},
-            f"{more} {LEAKS}",
+        return with_text_columns(rows, finder.leaks, f"leaks {LEAKS}")
+
+    digest, earlier = F.sha2(text_bytes(), 256), unused_name(docs, "earlier")
+    finds = [
+        stored(
+            searched(docs.select("text"), part)
+            .where(F.size("leaks") > 0)
+            .groupBy(digest.alias("digest"))
+            .agg(F.first("leaks").alias("leaks"))
         )
-        docs = docs.withColumn(found, F.concat(found, more)).drop(more)
-    return docs.withColumn("leaks", F.sort_array(found)).drop(found)
+        for part in range(n_parts - 1)
+    ]
+    docs, leaks = searched(docs, n_parts - 1), F.col("leaks")
+    if finds:
+        together = F.flatten(F.collect_list("leaks")).alias(earlier)
+        by_text = broadcast_if_small(stack(*finds).groupBy("digest").agg(together))
+        docs = attach(docs, by_text, {"digest": digest})
+        leaks = F.coalesce(F.concat(earlier, leaks), leaks)
+    return docs.withColumn("leaks", F.sort_array(leaks)).drop(earlier)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -159,7 +175,7 @@ class _Finder:
                 postings["term"].to_numpy(), entry, postings["weight"].to_numpy()
             )
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+    def leaks(self, texts: pa.Array) -> Columns:
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         if self.index:
             terms = Terms(decoded(texts))
@@ -168,7 +184,7 @@ class _Finder:
                 if evidence := self._verify(item, words, passages):
                     bm25 = round(max(passages.values()), 9)
                     leaks[text].append((self.items["item_id"][item].as_py(), bm25, *evidence))
-        return leaks
+        return {"leaks": leaks}
 
     def _retrieve(self, terms: Terms) -> dict[tuple[int, int], dict[int, float]]:
         """By text and item, the first word and the score of each passage that retrieves it.

@@ -56,6 +56,17 @@ def test_leaks_are_found_in_any_disguise_and_clean_texts_are_left(spark, index_w
     assert found[32].leaks[0][2:] == (1.0, 0.0, 10)
 
 
+def test_the_finds_of_all_index_parts_reach_every_copy_of_a_text(spark, either_join):
+    items = [(n, prose(f"q{n}", 20), prose(f"a{n}", 10)) for n in range(12)]
+    leaky = " ".join(f"{question} {answer}" for _, question, answer in items)
+    docs = documents(spark, [leaky, leaky, leaky, prose(0), None], [1, 1, None, 1, 2])
+    docs = with_clashes(docs, "digest", "earlier", "leaks")
+    found = find_leaks(docs, frame(spark, items, ITEMS), index_words=120)
+    assert found.columns == docs.columns
+    leaked = bag((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found.collect())
+    assert leaked == bag([*((doc_id, *range(12)) for doc_id in (1, 1, None)), (1,), (2,)])
+
+
 def test_items_are_split_before_their_answers(spark):
     parts = [("Why? Answer:", " so."), ("A. Is it?", " Yes"), ("A. B.", " C."), ("One.", "")]
     items = frame(spark, [*(("".join(part),) for part in parts), (None,)], "text string")
