@@ -215,7 +215,10 @@ def _with_priors(paths: DataFrame, spread: _Spread) -> DataFrame:
     """Add `host_quality`, and what the host's other paths suggest as the path's prior."""
     paths = paths.withColumn("weight", 1 / (spread.paths + spread.docs / F.col("n")))
     vote = F.col("weight") * F.col("mean")
-    hosts = paths.groupBy("host").agg(F.sum("weight").alias("weights"), F.sum(vote).alias("votes"))
+    # Stored, since Spark splits a large host's part of a join only if neither side is an aggregate.
+    hosts = stored(
+        paths.groupBy("host").agg(F.sum("weight").alias("weights"), F.sum(vote).alias("votes"))
+    )
     credibility = 1 / (spread.hosts + 1 / F.col("weights"))
     host_mean = F.col("votes") / F.col("weights")
     overall = hosts.agg(F.sum(credibility * host_mean) / F.sum(credibility)).first()[0] or 0.0
