@@ -23,7 +23,9 @@ from roadwatch.sources.versioned import VersionedTable
 from roadwatch.streaming.event_time import STREAM_TS, feed_seconds, is_end_marker
 from roadwatch.streaming.job import LiveJob
 
-PROGRESS = record(clock_s=LONG, n_reports=LONG, n_dropped=LONG)
+PROGRESS = record(
+    clock_s=LONG, n_reports=LONG, n_dropped=LONG, total_reports=LONG, total_dropped=LONG
+)
 LATE_REPORT = record(
     time_s=INT,
     vid=LONG,
@@ -78,7 +80,10 @@ def start_avg_speed_revisions(
 
 
 def progress_of(job: LiveJob, name: str) -> VersionedTable:
-    """Per batch of the query `name`: the clock after it, its reports and how many were too late."""
+    """Per batch of the query `name`: the clock after it, its reports and how many were too late.
+
+    Both counts also come as totals since the first start, so a run keeps only its last two batches.
+    """
     return VersionedTable(job.spark, job.path("progress", name), PROGRESS)
 
 
@@ -92,19 +97,23 @@ def each_clocked_batch(
     """Call `step` with each batch's reports and their `clock_s`, its id, and the clock after it."""
     progress = progress_of(job, name)
 
-    def clock_after(batch_id: int) -> int | None:
-        row = progress.read(batch_id).first()
-        return row.clock_s if row else None
+    def after(batch_id: int) -> tuple[int | None, int, int]:
+        totals = progress.read(batch_id).select("clock_s", "total_reports", "total_dropped")
+        return totals.first() or (None, 0, 0)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        start_s = clock_after(batch_id - 1)
+        start_s, total_reports, total_dropped = after(batch_id - 1)
         clocked = with_clock(batch.where(~is_end_marker()), start_s)
+        n_reports, n_dropped = F.count_if(~is_end_marker()), F.count_if(too_late(corridor))
         totals = stack(clocked, batch.where(is_end_marker())).agg(
             F.greatest(F.max(feed_seconds(STREAM_TS)), F.lit(start_s)).alias("clock_s"),
-            F.count_if(~is_end_marker()).alias("n_reports"),
-            F.count_if(too_late(corridor)).alias("n_dropped"),
+            n_reports.alias("n_reports"),
+            n_dropped.alias("n_dropped"),
+            (n_reports + total_reports).alias("total_reports"),
+            (n_dropped + total_dropped).alias("total_dropped"),
         )
         progress.commit(batch_id, totals)
-        step(clocked, batch_id, clock_after(batch_id))
+        step(clocked, batch_id, after(batch_id)[0])
+        progress.discard_before(batch_id - 1)
 
     job.each_batch(name, job.timed(reports), advance)

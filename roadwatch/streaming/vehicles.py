@@ -87,19 +87,24 @@ def start_repeat_speeders(
     """Append an alert to the table `repeat_speeders` when a vehicle keeps speeding.
 
     Reports must arrive in time order. Offences are counted with window functions over each batch
-    and the recent seconds carried from the last. Only those that qualify reach the second query,
-    whose state is the last alert of each vehicle that has drawn one.
+    and the recent seconds carried from the last. Only those that qualify are kept, in the table
+    `repeat_offences`. It feeds a second query, whose state is the last alert of each vehicle that
+    has drawn one.
     """
-    counted = VersionedTable(job.spark, job.path("offences"), OFFENCE)
+    recent = VersionedTable(job.spark, job.path("state", "repeat_speeders"), OFFENCE)
+    repeats = VersionedTable(job.spark, job.path("repeat_offences"), OFFENCE)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counted.commit(batch_id, _count_offences(counted.read(batch_id - 1), batch, rule))
+        recent.commit(batch_id, _count_offences(recent.read(batch_id - 1), batch, rule))
+        qualifying = recent.read(batch_id).where(F.col("n_offences") >= rule.n_offences)
+        if not qualifying.isEmpty():
+            repeats.commit(batch_id, qualifying)
+        recent.discard_before(batch_id - 1)
 
     offences = reports.where(speeding(rule.limit_mph)).select("vid", "time_s")
     job.each_batch("offences", offences, count)
     alerts = (
-        counted.follow()
-        .where(F.col("n_offences") >= rule.n_offences)
+        repeats.follow()
         .groupBy("vid")
         .applyInPandasWithState(
             partial(_space_alerts, quiet_s=rule.quiet_s),

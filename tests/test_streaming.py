@@ -12,6 +12,7 @@ from roadwatch.cli import main
 from roadwatch.rules import StopRule
 from roadwatch.schema import TABLES
 from roadwatch.session import LIVE_SETTINGS
+from roadwatch.sources import files
 from roadwatch.sources.csv_files import read_result, read_results
 from roadwatch.sources.tables import watch_reports, watch_table
 from roadwatch.sources.versioned import VersionedTable
@@ -249,7 +250,7 @@ def test_fines_are_stored_early_and_then_revised_or_withdrawn(feed):
         fines = lateness.start_avg_speed_revisions(job, feed.reports())
         feed.send(job, [row._replace(received_s=911) for row in (further, slower, too_late)])
     assert bag(fines.rows().select("vid", "time2")) == bag([(1, 870), (3, 840)])
-    assert bag(lateness.progress_of(job, "revised_fines").read(1)) == bag([(910, 3, 1)])
+    assert bag(lateness.progress_of(job, "revised_fines").read(1)) == bag([(910, 3, 1, 91, 1)])
 
 
 @pytest.mark.parametrize("cuts", [[], [30, 31]])
@@ -313,6 +314,21 @@ def test_repeat_speeders_rest_between_alerts_and_the_rest_are_forgotten(feed):
     assert rows_in_state(job.queries[-1]) == 1
 
 
+@pytest.mark.parametrize(
+    "start, kept",
+    [
+        (lateness.start_late_reports, {"progress/late_reports": [2, 3]}),
+        (vehicles.start_repeat_speeders, {"state/repeat_speeders": [2, 3], "repeat_offences": []}),
+    ],
+)
+def test_working_tables_do_not_grow_with_a_jobs_age(spark, feed, start, kept):
+    with feed.job() as job:
+        start(job, feed.reports())
+        for time_s in range(4):
+            feed.send(job, [report(time_s, 1, spd=95)])
+    assert {name: files.partition_values(spark, job.path(name), "version") for name in kept} == kept
+
+
 def test_congestion_is_flagged_as_each_window_closes(feed):
     def crawling(vid, received_s):
         return report(0, vid, spd=10, received_s=received_s)
