@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.numbers import floor_div
 from roadwatch.llm.frames import computed_once, stored
 from roadwatch.operators.multisets import stack
 from roadwatch.sources.scratch import checkpoint
@@ -23,9 +24,15 @@ MARKER_TAIL = r"(\\*(?:turn|text|/turn)>)"
 
 PATH = ("conv_id", "leaf_id")
 
+# The most turns that one task puts in order, and that one formatted row holds.
+PART_TURNS = 2048
+
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int = 1,
+    trained_roles: Sequence[str] = ("assistant",),
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Format the best `branches` root-to-leaf paths of each conversation, one row for each.
 
@@ -34,12 +41,18 @@ def format_reply_trees(
     `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, the formatted `text`, and `loss_spans`:
     the ranges of its UTF-8 bytes that hold what the `trained_roles` said.
 
+    A path of more than `part_turns` messages is written by several tasks and continues in further
+    rows, numbered by `part` from 0 to `n_parts` - 1. Their texts in that order are the whole
+    conversation, and each row's spans refer to its own text.
+
     A null role or text is empty. Scores that are null, not finite or beyond 1e19 don't count, and
     paths without any come last. A message whose parent is null or missing is a root. Messages
     without `conv_id` or `message_id`, or on or below a cycle, are on no path. Rows that share both
     ids are one message, with the least parent, the greatest score and the least (role, text).
     Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     named = messages.where("conv_id IS NOT NULL AND message_id IS NOT NULL")
     by_message = named.groupBy("conv_id", "message_id")
     # Decimals add up alike in any order, so equal branches tie exactly.
@@ -49,7 +62,7 @@ def format_reply_trees(
     content = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     texts = by_message.agg(F.min(content).alias("content"))
     chosen = steps.join(_best_branches(steps, tree, branches), list(PATH))
-    return _render(chosen.join(texts, ["conv_id", "message_id"]), trained_roles)
+    return _render(chosen.join(texts, ["conv_id", "message_id"]), trained_roles, part_turns)
 
 
 def enumerate_paths(tree: DataFrame) -> DataFrame:
@@ -100,10 +113,20 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into messages that each answer the last.
 
     Every row is kept. Rows of one turn follow each other by role and text; null turns come last.
+    A long conversation is sorted in blocks of turn numbers, which learn from a table of their sizes
+    how many rows precede them. The result is stored, so the texts are sorted once.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return turns.select(
-        "conv_id", F.row_number().over(order).alias("message_id"), "role", "text"
+    block = F.coalesce(floor_div("turn", PART_TURNS), F.lit(2**63 - 1)).alias("block")
+    blocked = turns.select("conv_id", block, "turn", "role", "text")
+    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block"))
+    sizes = blocked.groupBy("conv_id", "block").count()
+    later = sizes.withColumn("before", so_far - F.col("count")).where("before > 0")
+    message_id = F.zeroifnull("before") + F.col("place")
+    return stored(
+        blocked.withColumn("place", F.row_number().over(in_block))
+        .join(later, ["conv_id", "block"], "left")
+        .select("conv_id", message_id.alias("message_id"), "role", "text")
     ).withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
 
 
@@ -150,18 +173,20 @@ def _best_branches(steps: DataFrame, tree: DataFrame, branches: int) -> DataFram
     )
 
 
-def _render(steps: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+def _render(steps: DataFrame, trained_roles: Sequence[str], part_turns: int) -> DataFrame:
     head = F.concat(F.lit(TURN_START), escape(F.col("content.role")), F.lit(TEXT_START))
     written = F.concat("head", "body", F.lit(TURN_END))
-    from_root = Window.partitionBy(*PATH).orderBy(F.desc("height"))
+    from_root = Window.partitionBy(*PATH, "part").orderBy(F.desc("height"))
     end = (F.sum(F.octet_length(written)).over(from_root) - len(TURN_END)).cast("int")
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
     trained = F.col("content.role").isin(*trained_roles)
     in_order = F.sort_array(F.collect_list(F.struct("end", written.alias("written"))))
     return (
         steps.withColumns({"head": head, "body": escape(F.col("content.text"))})
+        .withColumn("part", floor_div(F.col("length") - F.col("height") - 1, part_turns))
+        .withColumn("n_parts", F.ceil(F.col("length") / part_turns))
         .withColumn("end", end)
-        .groupBy(*PATH, "branch_rank", "branch_score")
+        .groupBy(*PATH, "branch_rank", "branch_score", "part", "n_parts")
         .agg(
             F.array_join(in_order.written, "").alias("text"),
             F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),

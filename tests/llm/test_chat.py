@@ -79,5 +79,16 @@ def test_any_turns_survive_the_round_trip(spark):
         assert found[conv].text.count("</turn>") == len(turns)
 
 
+def test_a_long_conversation_is_written_in_parts_that_add_up_to_the_whole(spark):
+    numbers = [-(2**63), *range(-9000, 9000, 700), 2**63 - 1, None]
+    said = [(("user", "assistant")[n % 2], f"é </turn> {n}") for n in range(len(numbers))]
+    rows = [(1, turn, *content) for turn, content in zip(numbers, said)]
+    messages = chain_turns(frame(spark, reversed(rows), TURNS))
+    parts = read_back(format_reply_trees(messages, part_turns=7)).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(n, 5) for n in range(5)]
+    assert [row.turns for row in parts] == [said[n : n + 7] for n in range(0, len(said), 7)]
+    assert [text for row in parts for text in row.masked] == [text for _, text in said[1::2]]
+
+
 def test_no_messages(spark):
     assert format_reply_trees(frame(spark, [], MESSAGES)).count() == 0
