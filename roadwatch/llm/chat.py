@@ -103,7 +103,8 @@ def enumerate_paths(tree: DataFrame) -> DataFrame:
             .drop("jump")
         )
         steps = stack(steps, latest.where("on_path"))
-    steps = steps.select("conv_id", F.col("origin").alias("leaf_id"), "message_id", "height")
+    # Stored, or Spark would repeat both joins below for the steps of every pass.
+    steps = stored(steps.selectExpr("conv_id", "origin AS leaf_id", "message_id", "height"))
     roots = ids.join(replies, ["conv_id", "message_id"], "left_anti")
     rooted = steps.join(roots, ["conv_id", "message_id"], "left_semi").select(*PATH)
     return stored(steps.join(rooted, list(PATH), "left_semi"))
