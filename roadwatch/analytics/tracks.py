@@ -1,10 +1,10 @@
 """Telling apart the vehicles that send under one id.
 
-Carry two reports of one vehicle to an instant between them, each at its own speed, and they land
-within metres of each other. Sorting by that landing point finds a report's possible successors at
-any step of time, without comparing all pairs. A unit keeps its own cadence, whatever that is, so a
-link is trusted most if the link before or after it has the same step. Among those the earliest
-successor wins, which keeps a fast unit from falling apart into interleaved tracks.
+Carry two reports of one vehicle to the instant between them, each at its own speed, and they land
+within metres of each other. A range join on the road that a vehicle can reach finds all of a
+report's possible successors, without comparing all pairs. A unit keeps its own cadence, whatever
+that is, so a link is trusted most if the link before or after it has the same step. Among those the
+earliest successor wins, which keeps a fast unit from falling apart into interleaved tracks.
 
 A track ends where its vehicle changes carriageway, its position freezes, or it is silent for over
 two minutes. Two vehicles that drive side by side and report exactly in turn look like one.
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.detection.results import in_one_table, three_results
-from roadwatch.functions.numbers import each_of, wide
-from roadwatch.functions.road import along, travelled
+from roadwatch.functions.numbers import buckets_between, each_of, floor_div, wide
+from roadwatch.functions.road import along, plausible_speed, travelled
 from roadwatch.functions.timeline import elapsed
 from roadwatch.operators.graphs import find_roots
-from roadwatch.operators.joins import broadcast_if_small
-from roadwatch.rules import MPH_PER_METRE_PER_SECOND, Rules
+from roadwatch.operators.joins import broadcast_if_small, range_join
+from roadwatch.rules import MPH_PER_METRE_PER_SECOND, TOP_SPEED_MPH, Rules
 from roadwatch.schema import CARRIAGEWAY
 from roadwatch.sources.scratch import scratch_table
 
@@ -29,8 +29,9 @@ POINT = (*SOURCE, "time_s", "pos", "spd")
 
 MAX_STEP_S = 120
 
-# How many landing points on either side of a report's own are tried as its partners.
-NEIGHBOURS = 4
+# The cells of time and road in which reports meet. Their size does not change the result.
+BLOCK_S = 60
+BUCKET_M = 2000
 
 # How far two reports may miss each other per second between them: at a steady pace, and under hard
 # braking. Rounding to whole metres adds a little.
@@ -81,31 +82,50 @@ def track_findings(tracks: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _possible_links(points: DataFrame) -> DataFrame:
-    """Pairs of an earlier `parent` and a later `node` that one vehicle could have sent.
-
-    Time is cut into blocks of 1, 2, 4 and more seconds. At one of these lengths, below twice their
-    step, any two reports lie in adjacent blocks, and they meet at the border between those.
-    """
-    block_s, is_earlier = F.col("block_s"), F.col("is_earlier")
-    border_s = (F.floor(F.col("time_s") / block_s) + is_earlier.cast("int")) * block_s
-    landing = along("pos") + F.col("spd") / MPH_PER_METRE_PER_SECOND * (border_s - F.col("time_s"))
-    at_border = Window.partitionBy(*SOURCE, "block_s", border_s).orderBy(landing, "node")
-    ends = F.sort_array(F.array("node", "other"))
+    """All pairs of an earlier `parent` and a later `node` that one vehicle could have sent."""
+    points = points.select("node", "node.*")
     return (
-        points.select("node", "node.*")
-        .withColumn("block_s", each_of(*(2**n for n in range(MAX_STEP_S.bit_length() + 1))))
-        .withColumn("is_earlier", each_of(True, False))
-        .withColumn(
-            "near", F.array(*(F.lead("node", n + 1).over(at_border) for n in range(NEIGHBOURS)))
-        )
-        .withColumn("other", F.explode("near"))
-        .where((F.col("other.time_s") < border_s) != is_earlier)
-        .select("dir", ends[0].alias("parent"), ends[1].alias("node"))
+        _pairs_within_reach(points.where(plausible_speed()))
+        .unionByName(_pairs_with_implausible_speed(points))
         .withColumn("step_s", elapsed("parent.time_s", "node.time_s"))
         .withColumn("miss_m", F.abs(travelled("parent.pos", "node.pos") - _expected_m()))
-        .where((F.col("step_s") <= MAX_STEP_S) & _misses_within(MISS_M_PER_S))
+        .where(F.col("step_s").between(1, MAX_STEP_S) & _misses_within(MISS_M_PER_S))
         .drop("dir")
-        .distinct()
+    )
+
+
+def _pairs_within_reach(points: DataFrame) -> DataFrame:
+    """Each `parent` with every `node` on the road that it can reach in each coming block of time.
+
+    The reach allows for any plausible speed of the node, and for the whole miss on top of that.
+    """
+    start_s = elapsed("time_s", F.col("block") * BLOCK_S)
+    first_s = F.greatest(start_s, F.lit(1))
+    last_s = F.least(start_s + BLOCK_S - 1, F.lit(MAX_STEP_S))
+    slowest = F.col("spd") / 2 / MPH_PER_METRE_PER_SECOND - MISS_M_PER_S
+    fastest = (wide("spd") + TOP_SPEED_MPH) / 2 / MPH_PER_METRE_PER_SECOND + MISS_M_PER_S
+    low = along("pos") + F.floor(F.least(slowest * first_s, slowest * last_s) - ROUNDING_M)
+    high = along("pos") + F.ceil(fastest * last_s + ROUNDING_M)
+    blocks = buckets_between(wide("time_s") + 1, wide("time_s") + MAX_STEP_S, BLOCK_S)
+    keys = (*SOURCE, "block")
+    reaches = points.withColumn("block", blocks).select(
+        *keys, F.col("node").alias("parent"), low.alias("low"), high.alias("high")
+    )
+    placed = points.withColumn("block", floor_div("time_s", BLOCK_S))
+    pairs = range_join(placed, reaches, keys, along("pos"), ("low", "high"), BUCKET_M)
+    return pairs.select("dir", "parent", "node")
+
+
+def _pairs_with_implausible_speed(points: DataFrame) -> DataFrame:
+    """Such a speed can reach any place, so its report meets all those that are near in time."""
+    odd = points.where(~plausible_speed()).select(*SOURCE, F.col("node").alias("odd"))
+    around = (wide("odd.time_s") - MAX_STEP_S, wide("odd.time_s") + MAX_STEP_S)
+    ends = F.sort_array(F.array("node", "odd"))
+    return (
+        range_join(points, odd, SOURCE, "time_s", around, MAX_STEP_S)
+        # Two such reports would otherwise meet twice.
+        .where(plausible_speed() | (F.col("odd.time_s") < F.col("time_s")))
+        .select("dir", ends[0].alias("parent"), ends[1].alias("node"))
     )
 
 

@@ -15,7 +15,7 @@ from roadwatch.analytics.summaries import (
     frequent_speeders,
     vehicle_sketches,
 )
-from roadwatch.analytics.tracks import as_vehicles, split_tracks, track_findings
+from roadwatch.analytics.tracks import _possible_links, as_vehicles, split_tracks, track_findings
 from roadwatch.detection.corridor import fines_of
 from roadwatch.detection.results import in_one_table, three_results
 from roadwatch.detection.speeding import speed_fines
@@ -23,8 +23,8 @@ from roadwatch.operators.clock import with_clock
 from roadwatch.plans import enforcement, live, quality, traffic
 from roadwatch.plans.common import over_reports
 from roadwatch.plans.detection import SPEED_FINES_SQL
-from roadwatch.rules import Corridor
-from roadwatch.schema import SPEED_FINE
+from roadwatch.rules import MPH_PER_METRE_PER_SECOND, Corridor
+from roadwatch.schema import INT_MAX, INT_MIN, SPEED_FINE
 from roadwatch.sources.tables import read_reports
 from roadwatch.streaming.event_time import END_S
 from roadwatch.streaming.firings import TRACKED_STAY, track_stays
@@ -143,6 +143,34 @@ def test_tracks_stay_apart_while_vehicles_overtake_stop_and_lose_reports(spark):
     assert sorted(map(sorted, tracks.values())) == sorted(map(sorted, vehicles))
 
 
+def test_a_braking_vehicle_keeps_its_track_beside_a_queue_under_the_same_id(spark):
+    braking = [report(0, 0, 1000, spd=60), report(30, 0, 1500, spd=30)]
+    queue = [stop(0, range(0, 120, 30), pos=pos) for pos in range(900, 2100, 6)]
+    feed = frame(spark, [row for rows in (braking, *queue) for row in rows])
+    tracks = defaultdict(list)
+    for row in split_tracks(feed, frame(spark, [(0,)], "vid bigint")).collect():
+        tracks[row.track_id].append(row[:9])
+    assert sorted(map(sorted, tracks.values())) == sorted(map(sorted, (braking, *queue)))
+
+
+def test_every_link_within_the_tolerance_is_proposed_once_in_dense_traffic(spark, either_join):
+    draw, speeds = random.Random(2), [*range(0, 101, 4), -30, 140, INT_MAX, INT_MIN]
+    points = {
+        (0, 0, way, draw.randrange(-130, 130), draw.randrange(-4000, 4000), draw.choice(speeds))
+        for way in 400 * (0, 1)
+    }
+    points |= {(0, 0, 0, time_s, INT_MAX, 0) for time_s in (INT_MAX - 120, INT_MAX, INT_MIN)}
+
+    def could_follow(parent, node):
+        step_s, metres = node[3] - parent[3], (node[4] - parent[4]) * (-1 if node[2] else 1)
+        miss_m = abs(metres - (parent[5] + node[5]) / 2 / MPH_PER_METRE_PER_SECOND * step_s)
+        return parent[:3] == node[:3] and 1 <= step_s <= 120 and miss_m <= 2 + 12 * step_s
+
+    rows = frame(spark, points, "vid bigint, xway int, dir int, time_s int, pos int, spd int")
+    links = _possible_links(rows.select(F.struct("*").alias("node"))).select("parent.*", "node.*")
+    assert bag(links) == bag(a + b for a in points for b in points if could_follow(a, b))
+
+
 def test_a_vehicle_has_one_track_and_its_true_findings_at_every_cadence(spark):
     def journey(cadence_s):
         """A fast crossing, a minute of braking, and a stop of five minutes."""
