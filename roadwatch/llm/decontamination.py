@@ -1,12 +1,13 @@
 """Benchmark decontamination: find the training documents that contain test items.
 
-The test items go into a BM25 index. Every passage of every document is a query, and all items that
-it scores high enough on are checked for shared word sequences, in question and answer separately.
-Words are runs of letters and digits, so case, spacing and punctuation cannot hide a leak.
-
-Long items are indexed as overlapping entries, and passages overlap by an entry's length, so a
-copied entry always lies within one passage. An entry's BM25 weights are scaled to add up to 1,
-which lets one threshold serve items of any length and vocabulary.
+The test items go into a BM25 index. Every document is a query, and all items that it scores high
+enough on are checked for shared word sequences, in question and answer separately. Words are runs
+of letters and digits, so case, spacing and punctuation cannot hide a leak.
+
+An item is an entry of the index, and so is its question or answer if that can leak on its own. An
+entry's threshold is a score that every leak of it must reach, so retrieval loses none. A query has
+only the words that lie in a word sequence of some item, since no other word can be part of a leak.
+That keeps a long document from retrieving items by its vocabulary alone.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import lists, offsets_of, owners
+from roadwatch.llm.arrays import SpanHashes, lists, offsets_of
 from roadwatch.llm.block_max_wand import InvertedIndex
 from roadwatch.llm.frames import Columns, attach, stored, text_bytes, unused_name, with_text_columns
 from roadwatch.llm.words import Terms, decoded
@@ -26,9 +28,14 @@ from roadwatch.operators.joins import broadcast_if_small
 from roadwatch.operators.multisets import stack
 
 K1, B = 1.2, 0.75
-ENTRY_WORDS = 24
 INDEX_WORDS = 500_000
 
+# The kinds of entries.
+WHOLE, QUESTION, ANSWER = range(3)
+
+# Keeps rounding from losing a leak that earns exactly its threshold.
+MARGIN = 1e-9
+
 LEAKS = (
     "array<struct<item_id: bigint, bm25: double, question_overlap: double, "
     "answer_overlap: double, longest_run: int>>"
@@ -43,14 +50,12 @@ QUESTION_PATTERNS = (r"(?is)^(.*(?:\banswer\s*:|\?))", r"(?s)^(.*[.!])\s+\S")
 class LeakRule:
     """When a document counts as containing an item.
 
-    An item is retrieved if a passage earns `min_bm25` of what one of its entries would earn itself.
-    Its words overlap where they lie in a run of `ngram` words that such passages, or their direct
-    neighbours, also have. It has leaked if `min_overlap` of all its words overlap, or
-    `min_part_overlap` of a question or answer of at least twice `ngram` words, or `min_run` words
-    in a row. Items of fewer than `ngram` words cannot be told from chance and match nothing.
+    An item's words overlap where they lie in a run of `ngram` words that the document also has,
+    anywhere. It has leaked if `min_overlap` of all its words overlap, or `min_part_overlap` of a
+    question or answer of at least twice `ngram` words, or `min_run` words in a row. Items of fewer
+    than `ngram` words cannot be told from chance and match nothing.
     """
 
-    min_bm25: float = 0.4
     ngram: int = 4
     min_overlap: float = 0.6
     min_part_overlap: float = 0.8
@@ -64,7 +69,8 @@ def find_leaks(
 
     Items have an integer `item_id`, a `question` and an `answer`; a null part is empty, and
     repeated rows count once. A null or empty text has no leaks, and neither has any text if there
-    are no items.
+    are no items. A leak's `bm25` is the greatest share of one of the item's entries that the text's
+    words earn.
 
     The index travels with the tasks, in parts of about `index_words` words as measured. Since the
     BM25 statistics cover all items, the parts don't change the result. Each reads the corpus once.
@@ -72,7 +78,7 @@ def find_leaks(
     corpus is never copied, and shuffled only if those finds are too many to broadcast.
     """
     items = _item_words(items).where(F.size("words") >= rule.ngram)
-    postings = stored(_postings(items))
+    postings = stored(_with_thresholds(_weighted_words(items, rule), rule))
     n_parts = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / index_words))
 
     def searched(rows: DataFrame, part: int) -> DataFrame:
@@ -137,27 +143,52 @@ def _hashed_words(texts: pa.Array) -> Columns:
     return {"words": lists(terms.offsets, terms.hashes)}
 
 
-def _postings(items: DataFrame) -> DataFrame:
-    """The scaled BM25 `weight` of each `term` in each entry, which is an `item` and a `start`."""
-    last = F.greatest(F.size("words") - ENTRY_WORDS, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(ENTRY_WORDS // 2)), F.array(last))
-    entries = items.select("item", "words", F.explode(starts).alias("start")).withColumn(
-        "words", F.slice("words", F.col("start") + 1, ENTRY_WORDS)
+def _weighted_words(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The `term` at each `place` of each entry, which is an `item` and a `kind`, and its `bm25`."""
+    question = F.slice("words", 1, F.col("n_question"))
+    answer = F.slice("words", F.col("n_question") + 1, F.size("words"))
+    entries = (
+        items.select("item", F.posexplode(F.array("words", question, answer)).alias("kind", "part"))
+        .withColumn("length", F.size("part"))
+        .where((F.col("kind") == WHOLE) | (F.col("length") >= 2 * rule.ngram))
     )
-    n_entries, mean_length = entries.agg(F.count("*"), F.avg(F.size("words"))).first()
+    n_entries, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
     counts = (
-        entries.select("*", F.size("words").alias("length"), F.explode("words").alias("term"))
-        .groupBy("item", "start", "length", "term")
-        .agg(F.count("*").alias("tf"))
+        entries.select("*", F.posexplode("part").alias("place", "term"))
+        .groupBy("item", "kind", "length", "term")
+        .agg(F.count("*").alias("tf"), F.collect_list("place").alias("places"))
     )
     spread = counts.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((n_entries - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") / (mean_length or 1))
-    total = F.sum("bm25").over(Window.partitionBy("item", "start"))
     return (
         counts.join(spread, "term")
         .withColumn("bm25", idf * F.col("tf") * (K1 + 1) / (F.col("tf") + damping))
-        .select("item", "start", "term", (F.col("bm25") / total).alias("weight"))
+        .withColumn("place", F.explode("places"))
+        .drop("places")
+    )
+
+
+def _with_thresholds(words: DataFrame, rule: LeakRule) -> DataFrame:
+    """The `weight` of each `term` in each entry, scaled to add up to 1, and the `threshold` there.
+
+    With a term's weight shared among its places, any of an entry's words earn at least their
+    shares. So a leak earns no less than the lightest words that would be enough of an overlap, or
+    than the lightest run that would be long enough.
+    """
+    entry, share = Window.partitionBy("item", "kind"), F.col("bm25") / F.col("tf")
+    overlap = F.when(F.col("kind") == WHOLE, rule.min_overlap).otherwise(rule.min_part_overlap)
+    enough = F.greatest(F.ceil(overlap * F.col("length") - MARGIN), F.lit(1))
+    n_run = max(rule.min_run, rule.ngram)
+    run = F.sum(share).over(entry.orderBy("place").rowsBetween(0, n_run - 1))
+    least = F.least(F.sum("light").over(entry), F.min("run").over(entry))
+    return (
+        words.withColumn("rank", F.row_number().over(entry.orderBy(share, "place")))
+        .withColumn("light", F.when(F.col("rank") <= enough, share))
+        .withColumn("run", F.when(F.col("place") + n_run <= F.col("length"), run))
+        .withColumns({"least": least, "total": F.sum(share).over(entry)})
+        .selectExpr("item", "kind", "term", "bm25 / total AS weight", "least / total AS threshold")
+        .dropDuplicates(["item", "kind", "term"])
     )
 
 
@@ -167,53 +198,52 @@ class _Finder:
     def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         self.rule, self.index = rule, None
         if len(postings):
-            items = items.sort_by("item").combine_chunks()
-            item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-            keys, entry = np.unique(item << 32 | postings["start"].to_numpy(), return_inverse=True)
-            self.items, self.item_of_entry = items, keys >> 32
-            self.index = InvertedIndex(
-                postings["term"].to_numpy(), entry, postings["weight"].to_numpy()
+            self.items = items.sort_by("item").combine_chunks()
+            postings = postings.sort_by([("item", "ascending"), ("term", "ascending")])
+            item, self.kinds, self.terms, self.weights, threshold = (
+                postings[name].to_numpy()
+                for name in ("item", "kind", "term", "weight", "threshold")
             )
+            item = np.searchsorted(self.items["item"].to_numpy(), item)
+            keys, entry = np.unique(item << 32 | self.kinds, return_inverse=True)
+            self.item_of_entry, self.first_posting = keys >> 32, offsets_of(np.bincount(item))
+            # In units of its own threshold, every entry is retrieved at a score of 1.
+            self.index = InvertedIndex(self.terms, entry, self.weights / threshold)
+            words = self.items["words"].combine_chunks().flatten().to_numpy()
+            self.known_ngrams = pd.Index(np.unique(self._ngram_hashes(words)))
 
     def leaks(self, texts: pa.Array) -> Columns:
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         if self.index:
             terms = Terms(decoded(texts))
-            for (text, item), passages in self._retrieve(terms).items():
+            for text, items in self._retrieve(terms).items():
                 words = terms.hashes[terms.offsets[text] : terms.offsets[text + 1]]
-                if evidence := self._verify(item, words, passages):
-                    bm25 = round(max(passages.values()), 9)
-                    leaks[text].append((self.items["item_id"][item].as_py(), bm25, *evidence))
+                seen, vocabulary = set(self._ngrams(words)), set(words.tolist())
+                for item in items:
+                    if evidence := self._verify(item, seen):
+                        bm25 = self._score(item, vocabulary)
+                        leaks[text].append((self.items["item_id"][item].as_py(), bm25, *evidence))
         return {"leaks": leaks}
 
-    def _retrieve(self, terms: Terms) -> dict[tuple[int, int], dict[int, float]]:
-        """By text and item, the first word and the score of each passage that retrieves it.
-
-        A passage is two strides of ENTRY_WORDS words, and one starts at every stride.
-        """
-        term = self.index.vocabulary.get_indexer(terms.hashes)
-        word = np.flatnonzero(term >= 0)
-        term, text = term[word], owners(terms.offsets)[word]
-        first_passage = offsets_of(-(-np.diff(terms.offsets) // ENTRY_WORDS))
-        stride = (word - terms.offsets[text]) // ENTRY_WORDS
-        passage, inner = first_passage[text] + stride, stride > 0
-        hits = self.index.search(
-            np.concatenate([passage, passage[inner] - 1]),
-            np.concatenate([term, term[inner]]),
-            self.rule.min_bm25,
-        )
-        text_of, retrieved = owners(first_passage), {}
-        for query, entry, score in hits:
-            passages = retrieved.setdefault((text_of[query], self.item_of_entry[entry]), {})
-            start = (query - first_passage[text_of[query]]) * ENTRY_WORDS
-            passages[start] = max(score, passages.get(start, 0))
+    def _retrieve(self, terms: Terms) -> dict[int, set[int]]:
+        """By text, the items with an entry whose threshold it reaches."""
+        known = self.known_ngrams.get_indexer(self._ngram_hashes(terms.hashes)) >= 0
+        word = np.unique(np.flatnonzero(known)[:, None] + np.arange(self.rule.ngram))
+        term = self.index.vocabulary.get_indexer(terms.hashes[word])
+        text = np.searchsorted(terms.offsets, word, side="right") - 1
+        retrieved = {}
+        for query, entry, _ in self.index.search(text[term >= 0], term[term >= 0], 1 - MARGIN):
+            retrieved.setdefault(query, set()).add(int(self.item_of_entry[entry]))
         return retrieved
 
-    def _verify(self, item: int, words: np.ndarray, starts: dict[int, float]) -> tuple | None:
+    def _score(self, item: int, vocabulary: set[int]) -> float:
+        own = slice(*self.first_posting[item : item + 2])
+        present = [term in vocabulary for term in self.terms[own].tolist()]
+        return round(float(np.bincount(self.kinds[own], self.weights[own] * present).max()), 9)
+
+    def _verify(self, item: int, seen: set[tuple]) -> tuple | None:
         """The overlap of question and answer and the longest shared run, if they make a leak."""
-        rule, seen = self.rule, set()
-        for start in starts:
-            seen.update(self._ngrams(words[max(start - ENTRY_WORDS, 0) : start + 3 * ENTRY_WORDS]))
+        rule = self.rule
         wanted = self._ngrams(self.items["words"][item].values.to_numpy())
         shared = np.array([ngram in seen for ngram in wanted])
         if not shared.any():
@@ -232,3 +262,6 @@ class _Finder:
 
     def _ngrams(self, words: np.ndarray) -> Iterator[tuple]:
         return zip(*(words[shift:].tolist() for shift in range(self.rule.ngram)))
+
+    def _ngram_hashes(self, words: np.ndarray) -> np.ndarray:
+        return SpanHashes(words.view(np.uint64)).of_windows(self.rule.ngram)

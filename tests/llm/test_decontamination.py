@@ -1,10 +1,13 @@
 """Benchmark decontamination. The test items are made up."""
 
+from itertools import groupby
+from random import Random
+
 import numpy as np
 import pytest
 
 from roadwatch.llm.block_max_wand import InvertedIndex
-from roadwatch.llm.decontamination import drop_contaminated, find_leaks, split_items
+from roadwatch.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_items
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -56,6 +59,46 @@ def test_leaks_are_found_in_any_disguise_and_clean_texts_are_left(spark, index_w
     assert found[32].leaks[0][2:] == (1.0, 0.0, 10)
 
 
+def has_leaked(question, answer, text, rule):
+    """The rule itself, on lists of words and without an index."""
+    words, n = question + answer, rule.ngram
+    seen = {tuple(text[at : at + n]) for at in range(len(text))}
+    shared = [tuple(words[at : at + n]) in seen for at in range(len(words) - n + 1)]
+    covered = [any(shared[max(at - n + 1, 0) : at + 1]) for at in range(len(words))]
+    parts = [part for part in np.split(covered, [len(question)]) if len(part) >= 2 * n]
+    return (
+        np.mean(covered) >= rule.min_overlap
+        or any(part.mean() >= rule.min_part_overlap for part in parts)
+        or any(same and len(list(run)) + n - 1 >= rule.min_run for same, run in groupby(shared))
+    )
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(ngram=3, min_overlap=0.5, min_run=30)])
+def test_retrieval_loses_nothing_that_checking_every_pair_finds(spark, rule):
+    random = Random(3)
+
+    def words(n):
+        """Some very common words, which weigh little, among rare ones."""
+        return [f"w{random.randrange(random.choice([6, 10**4]))}" for _ in range(n)]
+
+    lengths = [(40, 8), (8, 40), (30, 9), (10, 10), (70, 7), (5, 0), (0, 12)]
+    items = [(words(n), words(m)) for n, m in 4 * lengths] + [(words(40), ["w0", "w1"] * 4)]
+    texts = []
+    for question, answer in items:
+        whole = question + answer
+        at = random.randrange(max(len(whole) - 13, 1))
+        apart = [word for n in range(0, len(whole), 6) for word in whole[n : n + 4] + words(80)]
+        copies = (question, answer, answer[:7], answer[:8], whole[at : at + 13], whole[:12], apart)
+        texts += [words(random.randrange(40)) + copy + words(5) for copy in copies]
+    docs = documents(spark, [" ".join(text) for text in texts])
+    benchmark = frame(spark, [(n, *map(" ".join, item)) for n, item in enumerate(items)], ITEMS)
+    found = by_id(find_leaks(docs, benchmark, rule))
+    assert [[leak.item_id for leak in found[n].leaks] for n in sorted(found)] == [
+        [n for n, item in enumerate(items) if has_leaked(*item, text, rule)] for text in texts
+    ]
+    assert by_id(find_leaks(docs, benchmark, rule, index_words=600)) == found
+
+
 def test_the_finds_of_all_index_parts_reach_every_copy_of_a_text(spark, either_join):
     items = [(n, prose(f"q{n}", 20), prose(f"a{n}", 10)) for n in range(12)]
     leaky = " ".join(f"{question} {answer}" for _, question, answer in items)
