@@ -38,8 +38,10 @@ BIAS = -4.0
 SEED_WEIGHT = 2.5
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-CLAUSE_SYMBOLS = 200
+
+# How many patterns of clauses are remembered, and up to what length. Others are weighed anew.
 KNOWN_PATTERNS = 20_000
+KNOWN_SYMBOLS = 200
 
 LEXICON_SIZE = 8192
 MIN_TOXIC_DOCS = 2
@@ -54,8 +56,8 @@ def score_toxicity(docs: DataFrame, lexicon: pd.Series | None = None) -> DataFra
     """Add `score` from 0 to 1, and `toxic_clauses` with their ranges in code points and weights.
 
     The score depends on the whole text and nothing else. A null or empty text has no clauses and
-    scores 0.018. A clause that runs on for 200 words and signs is cut there and continues as the
-    next. Without a `lexicon` from `learn_lexicon`, only the grammar's own words count.
+    scores 0.018. A clause is weighed whole, however long it runs on. Without a `lexicon` from
+    `learn_lexicon`, only the grammar's own words count.
     """
     reader = _Reader(seed_lexicon() if lexicon is None else lexicon)
     return with_text_columns(docs, reader.score, SCORED)
@@ -193,8 +195,7 @@ class _Reader:
 
         breaks = np.concatenate([[-1], np.flatnonzero(symbols == grammar.CLAUSE_END)])
         clause = np.searchsorted(breaks, match)
-        low = match - (match - breaks[clause - 1] - 1) % CLAUSE_SYMBOLS
-        high = np.minimum(low + CLAUSE_SYMBOLS, breaks[clause])
+        low, high = breaks[clause - 1] + 1, breaks[clause]
         factors = np.zeros(len(symbols))
         for start, end in set(zip(low.tolist(), high.tolist())):
             factors[start:end] = self._weigh(symbols[start:end])
@@ -228,6 +229,8 @@ class _Reader:
         plain = clause == grammar.OTHER
         needed = np.concatenate([[True], ~(plain[1:] & plain[:-1])])
         pattern = clause[needed].tobytes()
+        if len(pattern) > KNOWN_SYMBOLS:
+            return self.matcher.weights(pattern)[needed.cumsum() - 1]
         if pattern not in self.known_patterns:
             if len(self.known_patterns) >= KNOWN_PATTERNS:
                 self.known_patterns.clear()
