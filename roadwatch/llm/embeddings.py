@@ -8,10 +8,14 @@ So a range join in every block finds all close pairs, and the candidates are ver
 Each range join runs on a grid that gets finer as the table grows. A vector is at home in one cell,
 and visits the later cells that its range reaches. Crowded cells are cut into tiles. A pair counts
 only in the first block that admits it, so tasks return counts and spanning forests, never pairs.
+
+A finer grid sends a vector to more cells. So the tiles are joined in passes, each of which frees
+its shuffle before the next starts, and disk use stays in proportion to the table.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log2
 from statistics import NormalDist
 
@@ -20,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import offsets_of, owners, ranges
+from roadwatch.llm.arrays import lists, offsets_of, owners, ranges
 from roadwatch.llm.components import label_components, unite
 from roadwatch.llm.frames import Columns, map_batches, stored
 from roadwatch.operators.joins import broadcast_if_small
+from roadwatch.operators.multisets import stack
 
 CELL_ROWS = 8192
 TILE_VALUES = 2**21
@@ -31,10 +36,15 @@ MIN_GRID_LEVELS = 2
 DISTANCES_AT_ONCE = 2**19
 VECTORS_AT_ONCE = 1024
 
+# A pass shuffles about this many times the table's coordinates, or this many if that is more.
+PASS_COPIES = 1.5
+MIN_PASS_VALUES = 2**23
+
 # Added to every block's share, so that rounding cannot lose a pair at the threshold.
 SLACK = 1e-9
 
 CELL = ["dims", "block", "cell"]
+TILE = [*CELL, "low_shard", "high_shard"]
 
 
 def near_duplicate_vectors(
@@ -66,11 +76,13 @@ def near_duplicate_vectors(
     )
     levels = max(MIN_GRID_LEVELS, ceil(log2(max(distinct.count(), 1) / cell_rows)))
     join = _SubspaceJoin(min_cosine, block_dims, levels)
-    found = stored(
-        _tiles(distinct.select("node", "copies", "embedding"), join, tile_values)
-        .groupBy(*CELL, "low_shard", "high_shard")
-        .applyInArrow(lambda tile: join.link(tile), "node long, other long, n_links long")
+    linked = (
+        tiles.groupBy(*TILE).applyInArrow(
+            lambda tile: join.link(tile), "node long, other long, n_links long"
+        )
+        for tiles in _passes(distinct.select("node", "copies", "embedding"), join, tile_values)
     )
+    found = stack(*map(stored, linked))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(distinct.select("node", "least_id"), found.where("node != other"))
     by_vector = distinct.join(groups, "node").join(degrees, "node", "left")
@@ -85,22 +97,59 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(vectors: DataFrame, join: "_SubspaceJoin", tile_values: int) -> DataFrame:
-    """Each vector in every cell it is sent to. A crowded cell has a tile per pair of its shards."""
-    place = "dims int, block int, cell long"
-    cells = map_batches(vectors.select("embedding"), join.count_cells, f"{place}, n long")
-    load = F.sum(F.col("n") * F.col("dims")) / tile_values
-    crowded = cells.groupBy(*CELL).agg(F.ceil(2 * load).alias("shards")).where("shards > 2")
-    schema = f"{vectors.schema.toNullable().toDDL()}, {place}, at_home boolean"
-    shards = F.coalesce("shards", F.lit(1))
-    return (
-        map_batches(vectors, join.send_to_cells, schema)
-        .join(broadcast_if_small(crowded), CELL, "left")
-        .withColumn("shard", F.pmod(F.xxhash64("node"), shards))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .withColumn("low_shard", F.least("shard", "partner"))
-        .withColumn("high_shard", F.greatest("shard", "partner"))
+def _passes(vectors: DataFrame, join: "_SubspaceJoin", tile_values: int) -> Iterator[DataFrame]:
+    """Per pass, the vectors of its tiles. Every tile is whole in exactly one pass.
+
+    A crowded cell has shards of the vectors at home and of the visitors. Each pair of shards is a
+    tile, unless both hold visitors.
+    """
+    counted = "dims int, block int, cell long, n_home long, n_visiting long"
+    at_home, visiting = (F.sum(F.col(n) * F.col("dims")) for n in ("n_home", "n_visiting"))
+    home_shards = F.greatest(F.ceil(2 * at_home / tile_values), F.lit(1))
+    cells = stored(
+        map_batches(vectors.select("embedding"), join.count_cells, counted)
+        .groupBy(*CELL)
+        .agg(
+            at_home.alias("at_home"),
+            visiting.alias("visiting"),
+            home_shards.alias("home_shards"),
+            F.ceil(2 * visiting / tile_values).alias("visitor_shards"),
+            (at_home + visiting > tile_values).alias("crowded"),
+        )
+    )
+    in_tiles = "at_home * (home_shards + visitor_shards) + visiting * home_shards"
+    n_values, n_sent = cells.selectExpr(
+        "zeroifnull(sum(at_home) FILTER (WHERE block = 0))",
+        f"zeroifnull(sum(IF(crowded, {in_tiles}, at_home + visiting)))",
+    ).first()
+    n_passes = max(1, ceil(n_sent / max(PASS_COPIES * n_values, MIN_PASS_VALUES)))
+    crowded = broadcast_if_small(
+        cells.where("crowded").select(*CELL, "home_shards", "visitor_shards")
+    )
+
+    schema = f"{vectors.schema.toNullable().toDDL()}, dims int, block int, cells array<long>"
+    shard = F.when(F.col("at_home"), F.pmod(F.xxhash64("node"), "home_shards")).otherwise(
+        F.col("home_shards") + F.pmod(F.xxhash64("node"), "visitor_shards")
     )
+    partners = F.expr("coalesce(home_shards + IF(at_home, visitor_shards, 0), 1)")
+    # Passes take the blocks in order, so each has to place the vectors in only some of them.
+    slot = F.col("block").cast("long") * n_passes + F.pmod(F.xxhash64(*TILE), F.lit(n_passes))
+    pass_no = F.floor(slot / F.ceil(F.col("dims") / join.block_dims))
+    for number in range(n_passes):
+        place = partial(join.list_cells, number=number, n_passes=n_passes)
+        yield (
+            map_batches(vectors, place, schema)
+            .withColumn("home", F.array_min("cells"))
+            .withColumn("cell", F.explode("cells"))
+            .withColumn("at_home", F.col("cell") == F.col("home"))
+            .join(crowded, CELL, "left")
+            .withColumn("shard", F.zeroifnull(shard))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .withColumn("low_shard", F.least("shard", "partner"))
+            .withColumn("high_shard", F.greatest("shard", "partner"))
+            .where(pass_no == number)
+            .select(*vectors.columns, *TILE, "at_home", "shard", "partner")
+        )
 
 
 @dataclass(frozen=True)
@@ -112,13 +161,27 @@ class _SubspaceJoin:
     levels: int
 
     def count_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, _, place in self._placements(batches):
-            _, first, counts = np.unique(place["cell"], return_index=True, return_counts=True)
-            yield {**{name: place[name][first] for name in CELL}, "n": counts}
-
-    def send_to_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for vectors, rows, place in self._placements(batches):
-            yield {**dict(zip(vectors.column_names, vectors.take(rows).columns)), **place}
+        for _, dims, block, (_, cell, at_home) in self._placements(batches):
+            cells, index = np.unique(cell, return_inverse=True)
+            yield {
+                "dims": np.full(len(cells), dims),
+                "block": np.full(len(cells), block),
+                "cell": cells,
+                "n_home": np.bincount(index[at_home], minlength=len(cells)),
+                "n_visiting": np.bincount(index[~at_home], minlength=len(cells)),
+            }
+
+    def list_cells(
+        self, batches: Iterator[pa.RecordBatch], number: int, n_passes: int
+    ) -> Iterator[Columns]:
+        """Each vector with its `cells` in each block of a pass. The least of them is its home."""
+        for vectors, dims, block, (rows, cell, _) in self._placements(batches, number, n_passes):
+            yield {
+                **dict(zip(vectors.column_names, vectors.columns)),
+                "dims": np.full(len(vectors), dims),
+                "block": np.full(len(vectors), block),
+                "cells": lists(offsets_of(np.bincount(rows, minlength=len(vectors))), cell),
+            }
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For the tile's linked vectors, the links counted here and a spanning forest of them."""
@@ -156,18 +219,20 @@ class _SubspaceJoin:
             for points in np.array_split(rotated, ceil(dims / self.block_dims), axis=1)
         ]
 
-    def _placements(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Batches of vectors of one length, rows in them, and where each of those is sent."""
+    def _placements(
+        self, batches: Iterator[pa.RecordBatch], number: int = 0, n_passes: int = 1
+    ) -> Iterator[tuple]:
+        """Batches of vectors of one length, that length, a block of the pass, and their cells."""
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for dims in np.unique(lengths):
                 alike = batch.filter(lengths == dims)
                 for start in range(0, len(alike), VECTORS_AT_ONCE):
                     vectors = alike.slice(start, VECTORS_AT_ONCE)
-                    for block, part in enumerate(self._blocks(_matrix(vectors["embedding"]))):
-                        rows, cell, at_home = self._cells(*part, spread=dims**-0.5)
-                        place = (np.full(len(rows), dims), np.full(len(rows), block), cell)
-                        yield vectors, rows, {**dict(zip(CELL, place)), "at_home": at_home}
+                    blocks = self._blocks(_matrix(vectors["embedding"]))
+                    first = number * len(blocks) // n_passes
+                    for block in range(first, ceil((number + 1) * len(blocks) / n_passes)):
+                        yield vectors, dims, block, self._cells(*blocks[block], spread=dims**-0.5)
 
     def _cells(self, points: np.ndarray, budget: float, spread: float) -> tuple[np.ndarray, ...]:
         """Rows, the cells within `budget` of them from their home on, and which is the home.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from roadwatch.llm import components
+from roadwatch.llm import components, embeddings
 from roadwatch.llm.embeddings import near_duplicate_vectors
 from roadwatch.llm.hamming_trie import hamming_links
 from roadwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -90,6 +90,23 @@ def test_vector_links_match_brute_force(spark, layout):
     assert bag(found) == bag((n, linked[n].sum(), least, n == least) for n, least in groups.items())
 
 
+def test_a_fine_grid_is_shuffled_a_part_at_a_time(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    values = np.repeat(random.normal(size=(300, 16)), 2, axis=0) + random.normal(0, 0.02, (600, 16))
+    passes, sizes = embeddings._passes, []
+
+    def counted(*arguments):
+        for tiles in passes(*arguments):
+            sizes.append(tiles.count())
+            yield tiles
+
+    monkeypatch.setattr(embeddings, "MIN_PASS_VALUES", 1)
+    monkeypatch.setattr(embeddings, "_passes", counted)
+    found = near_duplicate_vectors(frame(spark, enumerate(values.tolist()), VECTORS), cell_rows=40)
+    assert bag(found) == bag((n, 1, n - n % 2, n % 2 == 0) for n in range(600))
+    assert max(sizes) < 2.5 * 600 and sum(sizes) > 4 * 600
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(broken), (20, [1.0, 0.0]), (21, [1.0, -0.0]), (22, [3e38, 0.0])]
