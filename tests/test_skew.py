@@ -68,6 +68,17 @@ def test_everyone_in_a_standstill_is_warned_of_the_next_vehicle(jam):
     assert bag(warned.groupBy("distance_m").count()) == bag([(1, N_JAMMED - 20)])
 
 
+def test_traffic_behind_a_lone_stop_is_warned_without_being_shuffled(spark):
+    points = spark.range(1, 10_001).selectExpr(
+        "id AS vid", "1 + id % 900 AS time_s", "0 AS xway", "0 AS dir", "10000 - id AS pos"
+    )
+    alerts = spark.range(30).selectExpr("0L vid", "0 xway", "0 dir", "10000 pos", "30 * id time2")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        warned = accident_warnings(points, alerts).select("vid", "stopped_vid", "distance_m")
+        assert rows_shuffled(warned) == 0
+    assert bag(warned) == bag((vid, 0, vid) for vid in range(1, 10_001))
+
+
 def test_a_pile_up_is_traced_to_its_first_accident(jam):
     first = F.col("vid") == N_JAMMED - 1
     episodes = jam.withColumns({"time1": F.when(first, 0).otherwise(60), "time2": F.lit(600)})
