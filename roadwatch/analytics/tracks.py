@@ -8,8 +8,14 @@ earliest successor wins, which keeps a fast unit from falling apart into interle
 
 A track ends where its vehicle changes carriageway, its position freezes, or it is silent for over
 two minutes. Two vehicles that drive side by side and report exactly in turn look like one.
+
+The choice of a link depends only on the few minutes around it. So reports are shuffled once, into
+overlapping tiles of time, and links are chosen there without ever being shuffled. An id that is too
+dense on a carriageway for such tiles gets the same links from joins, which spread along the road.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +25,9 @@ from roadwatch.functions.road import along, plausible_speed, travelled
 from roadwatch.functions.timeline import elapsed
 from roadwatch.operators.graphs import find_roots
 from roadwatch.operators.joins import broadcast_if_small, range_join
-from roadwatch.rules import MPH_PER_METRE_PER_SECOND, TOP_SPEED_MPH, Rules
-from roadwatch.schema import CARRIAGEWAY
+from roadwatch.operators.multisets import stack
+from roadwatch.rules import EASTBOUND, MPH_PER_METRE_PER_SECOND, TOP_SPEED_MPH, Rules
+from roadwatch.schema import CARRIAGEWAY, record
 from roadwatch.sources.scratch import scratch_table
 
 # A track stays on one carriageway. The speed tells vehicles apart where one overtakes another.
@@ -33,6 +40,13 @@ MAX_STEP_S = 120
 BLOCK_S = 60
 BUCKET_M = 2000
 
+# A second choice depends on the first choices of its rivals, and their ranks on one more link.
+TILE_S = 1800
+OVERLAP_S = 3 * MAX_STEP_S
+
+# With more points than this in `MAX_STEP_S`, a tile's pairs would not fit into a task's memory.
+DENSE_POINTS = 300
+
 # How far two reports may miss each other per second between them: at a steady pace, and under hard
 # braking. Rounding to whole metres adds a little.
 STEADY_MISS_M_PER_S = 1.5
@@ -51,13 +65,21 @@ def split_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     shared = scratch_table(
         reports.join(broadcast_if_small(shared_ids.select("vid")), "vid", "left_semi")
     )
-    points = scratch_table(shared.select(*POINT).distinct().select(F.struct("*").alias("node")))
-    candidates = scratch_table(_ranked(_possible_links(points)))
-    first = scratch_table(_mutually_best(candidates))
-    # Reports whose first choice went to another get a second one.
-    loose = candidates.join(first, "parent", "left_anti").join(first, "node", "left_anti")
-    links = first.unionByName(_mutually_best(loose))
-    roots = find_roots(points.join(links, "node", "left"))
+    dense = broadcast_if_small(
+        shared.groupBy(*SOURCE, floor_div("time_s", MAX_STEP_S))
+        .count()
+        .where(F.col("count") > DENSE_POINTS)
+        .select(*SOURCE)
+        .distinct()
+    )
+    points = shared.select(*POINT)
+    pieces = _pieces_by_tiles(points.dropna().join(dense, list(SOURCE), "left_anti"))
+    if not dense.isEmpty():
+        crowd = points.dropna().join(dense, list(SOURCE), "left_semi")
+        pieces = stack(pieces, _pieces_by_joins(crowd))
+    alone = points.where(" OR ".join(f"{name} IS NULL" for name in POINT)).distinct()
+    itself = [F.struct(*POINT).alias(name) for name in ("node", "head")]
+    roots = _track_starts(scratch_table(stack(pieces, alone.select(*itself))))
     return shared.join(roots, F.struct(*POINT) == F.col("node")).select(
         *reports.columns,
         F.xxhash64("root").alias("track_id"),
@@ -81,6 +103,88 @@ def track_findings(tracks: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
+def _track_starts(pieces: DataFrame) -> DataFrame:
+    """Each `node` with the `root` at which its track starts.
+
+    A node names the `head` of its piece of track, and a head the `parent` that the piece follows.
+    """
+    heads = pieces.where("node = head").select("node", F.col("parent").alias("tail"))
+    tails = pieces.selectExpr("node AS tail", "head AS parent")
+    roots = find_roots(heads.join(tails, "tail", "left")).selectExpr("node AS head", "root")
+    return pieces.join(roots, "head").select("node", "root")
+
+
+def _pieces_by_tiles(points: DataFrame) -> DataFrame:
+    """Pieces of track that are as long as a tile allows."""
+    point = points.select(*POINT).schema.toNullable()
+    tiles = buckets_between(wide("time_s") - OVERLAP_S, wide("time_s") + OVERLAP_S, TILE_S)
+    return (
+        points.withColumn("tile", tiles)
+        .groupBy(*SOURCE, "tile")
+        .applyInArrow(_link_tile, record(node=point, head=point, parent=point))
+    )
+
+
+def _pieces_by_joins(points: DataFrame) -> DataFrame:
+    """Pieces of track of one point each."""
+    points = scratch_table(points.distinct().select(F.struct(*POINT).alias("node")))
+    candidates = scratch_table(_ranked(_possible_links(points)))
+    first = scratch_table(_mutually_best(candidates))
+    # Reports whose first choice went to another get a second one.
+    loose = candidates.join(first, "parent", "left_anti").join(first, "node", "left_anti")
+    links = first.unionByName(_mutually_best(loose))
+    return points.join(links, "node", "left").withColumn("head", F.col("node"))
+
+
+def _link_tile(tile: pa.Table) -> pa.Table:
+    """`node`, `head` and `parent` of a tile's distinct points, without those of its overlap."""
+    readings = np.column_stack([tile[name].to_numpy() for name in ("time_s", "pos", "spd")])
+    readings, rows = np.unique(readings.astype(np.int64), axis=0, return_index=True)
+    time_s, pos, spd = readings.T
+    at = pos if tile["dir"][0].as_py() == EASTBOUND else -pos
+    parent, node = _links_best_first(time_s, at, spd)
+    before = np.full(len(rows), -1)
+    for _ in ("first choice", "second choice"):
+        best = np.intersect1d(*[np.unique(end, return_index=True)[1] for end in (parent, node)])
+        before[node[best]] = parent[best]
+        loose = (before[node] < 0) & ~np.isin(parent, before)
+        parent, node = parent[loose], node[loose]
+
+    inside = time_s // TILE_S == tile["tile"][0].as_py()
+    follows = (before >= 0) & inside[before]
+    head = np.where(follows, before, np.arange(len(rows)))
+    while (head[head] != head).any():
+        head = head[head]
+    points = tile.select(list(POINT)).take(rows).to_struct_array()
+    parents = points.take(pa.array(before, mask=follows | (before < 0)))
+    return pa.table({"node": points, "head": points.take(head), "parent": parents}).filter(inside)
+
+
+def _links_best_first(time_s: np.ndarray, at: np.ndarray, spd: np.ndarray) -> np.ndarray:
+    """For sorted points, both ends of what `_possible_links` finds, in the order of `_ranked`."""
+    first, end = (np.searchsorted(time_s, time_s + step_s, "right") for step_s in (0, MAX_STEP_S))
+    parent = np.repeat(np.arange(len(time_s)), end - first)
+    node = np.arange(len(parent)) + (end - np.cumsum(end - first))[parent]
+    step_s = time_s[node] - time_s[parent]
+    expected_m = (spd[parent] + spd[node]) / 2 / MPH_PER_METRE_PER_SECOND * step_s
+    miss_m = np.abs(at[node] - at[parent] - expected_m)
+    possible = miss_m <= ROUNDING_M + MISS_M_PER_S * step_s
+    parent, node, step_s, miss_m = (values[possible] for values in (parent, node, step_s, miss_m))
+
+    steady = miss_m <= ROUNDING_M + STEADY_MISS_M_PER_S * step_s
+    tier = np.full(len(parent), 2)
+    for own_end, other_end in ((parent, node), (node, parent)):
+        has_step = np.zeros((len(time_s), MAX_STEP_S + 1), bool)
+        has_step[other_end, step_s] = True
+        shortest_s = np.full(len(time_s), MAX_STEP_S + 1)
+        np.minimum.at(shortest_s, other_end[steady], step_s[steady])
+        tier = np.minimum(tier, 2 - has_step[own_end, step_s])
+        tier[steady & (shortest_s[own_end] == step_s)] = 0
+    cost = miss_m + METRES_PER_MPH_CHANGED * np.abs(spd[parent] - spd[node]) + step_s
+    order = np.lexsort((step_s, cost, np.where(tier == 0, step_s, 0), tier))
+    return np.stack([parent, node])[:, order]
+
+
 def _possible_links(points: DataFrame) -> DataFrame:
     """All pairs of an earlier `parent` and a later `node` that one vehicle could have sent."""
     points = points.select("node", "node.*")
