@@ -361,6 +361,23 @@ def test_an_accident_is_raised_at_once_and_cleared_by_other_traffic(feed):
         assert rows_in_state(job.queries[1]) == 0
 
 
+def test_many_stops_share_few_state_rows_and_clear_one_by_one(feed):
+    vids = range(2**62, 2**62 + 400)
+    ends = {vid: 90 + 300 * (vid % 2) for vid in vids}
+    stops = [row for vid in vids for row in stop(vid, range(0, ends[vid] + 1, 30))]
+
+    def cleared():
+        return bag(job.table("accident_lifecycle").where("status = 'cleared'")["vid", "at_s"])
+
+    with feed.job() as job:
+        incidents.start_accident_lifecycle(job, feed.reports())
+        feed.send(job, stops)
+        assert 0 < rows_in_state(job.queries[1]) <= 128
+        assert cleared() == bag((vid, 90) for vid in vids[::2])
+        job.finish()
+    assert cleared() == bag(ends.items())
+
+
 def test_a_warning_names_the_nearest_stopped_vehicle(feed):
     stopped = stop(1, [0, 30, 60, 90]) + stop(2, [0, 30, 60, 90], pos=54000)
     passing = [
