@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType
 
 from roadwatch.functions.numbers import Operand, buckets_between, each_of, floor_div, wide
 from roadwatch.operators.multisets import stack
@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 AS_OF_BLOCK_S = 2000
 
+# What one 64-bit word of a Bloom filter may take up as a row of a broadcast table.
+FILTER_WORD_BYTES = 32
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute the rows, measure them, and mark them for broadcast if they are within the limit.
@@ -23,10 +26,48 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     other side of the join. Rows above the limit are returned unmarked and go through a shuffle
     join, whose skewed partitions adaptive execution splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     stored = checkpoint(rows)
-    size = stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def with_may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which is false only if none of the `others` has the row's keys.
+
+    The integer keys of `others` go into a Bloom filter that fits the broadcast limit however many
+    they are, so the rows are not shuffled. More keys only make it say true more often.
+    """
+    n_words = _broadcast_limit(rows) // FILTER_WORD_BYTES
+    numbers = [
+        wide(key)
+        for key in keys
+        if all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, others))
+    ]
+    if n_words < 1 or not numbers:
+        return rows.withColumn("may_match", F.lit(True))
+    digest = F.xxhash64(*numbers)
+    word = F.pmod(digest, F.lit(n_words))
+    first, second, third = (
+        F.call_function("shiftleft", wide(1), F.shiftrightunsigned(digest, by).cast("int") % 64)
+        for by in (46, 52, 58)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    return (
+        rows.join(F.broadcast(checkpoint(words)), word == F.col("filter_word"), "left")
+        .withColumn("may_match", F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("filter_word", "filter_bits")
+    )
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi join that broadcasts `lookup`, or else shuffles only rows that may match."""
+    stored = checkpoint(lookup)
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    likely = with_may_match(rows, stored, keys).where("may_match").drop("may_match")
+    return likely.join(stored, list(keys), how)
 
 
 def range_join(
@@ -45,8 +86,7 @@ def range_join(
     low, high = map(wide, between)
     pieces = ranges.where(low <= high).withColumn("bucket", buckets_between(low, high, bucket))
     return (
-        points.withColumn("bucket", floor_div(at, bucket))
-        .join(broadcast_if_small(pieces), [*keys, "bucket"])
+        lookup_join(points.withColumn("bucket", floor_div(at, bucket)), pieces, [*keys, "bucket"])
         .where(wide(at).between(low, high))
         .drop("bucket")
     )
@@ -61,11 +101,8 @@ def reports_near(
 ) -> DataFrame:
     """The reports within a period that has their keys, plus some up to `bucket_s` outside it."""
     wanted = periods.select(*keys, buckets_between(*between, bucket_s).alias("bucket")).distinct()
-    return (
-        reports.withColumn("bucket", floor_div("time_s", bucket_s))
-        .join(broadcast_if_small(wanted), [*keys, "bucket"], "left_semi")
-        .drop("bucket")
-    )
+    placed = reports.withColumn("bucket", floor_div("time_s", bucket_s))
+    return lookup_join(placed, wanted, [*keys, "bucket"], "left_semi").drop("bucket")
 
 
 def as_of_join(
@@ -118,6 +155,14 @@ def _binary_search(rows: DataFrame, records: str, field: str, limit: str) -> Dat
     return rows
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return (stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0) <= _broadcast_limit(stored)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of a row's size in memory."""
     size = F.lit(8 * (1 + len(rows.columns)))
