@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.timeline import hour_no
 from roadwatch.jobs.ingest import QUARANTINED_LINE, add_unseen_lines
+from roadwatch.operators.joins import with_may_match
 from roadwatch.operators.sequences import READINGS, first_arrivals
 from roadwatch.schema import INT, RECEIVED_REPORT, TEXT, record
 from roadwatch.sources import files
@@ -15,18 +16,25 @@ from roadwatch.sources.versioned import UpdatableTable, VersionedTable
 KEY = ("vid", "time_s")
 VALUES = (*READINGS, "received_s")
 
+# A task writes one file per hour. Only beyond this many is it worth a shuffle to get fewer files.
+MAX_FILES_PER_TASK = 24
+
 
 class ReportArchive:
     """A stored report table. A merge rewrites only the hours that its lines fall in."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = record(RECEIVED_REPORT, action=TEXT, hour_no=INT)
-        self._reports = UpdatableTable(spark, files.child(path, "reports"), schema)
+        self._reports = UpdatableTable(
+            spark, files.child(path, "reports"), schema, gather_hours=False
+        )
         self._quarantine = VersionedTable(spark, files.child(path, "quarantine"), QUARANTINED_LINE)
 
     def create(self, reports: DataFrame) -> None:
         """Fill the archive with the first arrival per vehicle and second, unless it is filled."""
-        self._store(0, first_arrivals(reports).withColumn("action", F.lit("inserted")))
+        if not self._reports.has(0):
+            rows = first_arrivals(reports).withColumn("action", F.lit("inserted"))
+            self._store(0, rows, reports.select(hour_no()).distinct().count())
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid lines and quarantine the others.
@@ -37,7 +45,8 @@ class ReportArchive:
         add_unseen_lines(self._quarantine, judged.where(~is_valid()))
         changes = judged.where(is_valid())
         hours = {hour for (hour,) in changes.select(hour_no()).distinct().collect()}
-        self._store(self._reports.next_version(), upsert(self._reports.current(hours), changes))
+        merged = upsert(self._reports.current(hours), changes)
+        self._store(self._reports.next_version(), merged, len(hours))
 
     def reports(self) -> DataFrame:
         """The archive, with the `action` that the latest merge took on each row."""
@@ -49,8 +58,11 @@ class ReportArchive:
         """The invalid lines of all merges, each once."""
         return self._quarantine.appended()
 
-    def _store(self, version: int, rows: DataFrame) -> None:
-        self._reports.commit(version, rows.withColumn("hour_no", hour_no()))
+    def _store(self, version: int, rows: DataFrame, n_hours: int) -> None:
+        filed = rows.withColumn("hour_no", hour_no())
+        if n_hours > MAX_FILES_PER_TASK:
+            filed = filed.hint("rebalance", "hour_no")
+        self._reports.commit(version, filed)
 
 
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -58,8 +70,13 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     The last line to arrive counts. It replaces a stored report only if it arrived later and says
     something else. `action` is 'inserted', 'updated' or 'kept'.
+
+    The reports of a vehicle and hour without any line are kept where they are, without a shuffle.
     """
-    old = stored.select(*KEY, F.struct(*VALUES).alias("old"))
+    by_hour = (rows.withColumn("hour_no", hour_no()) for rows in (stored, changes))
+    marked = with_may_match(*by_hour, ["vid", "hour_no"])
+    untouched = marked.where("NOT may_match").select(*KEY, *VALUES, F.lit("kept").alias("action"))
+    old = marked.where("may_match").select(*KEY, F.struct(*VALUES).alias("old"))
     new = changes.groupBy(*KEY).agg(
         F.max_by(F.struct(*VALUES), F.struct("received_s", "line_id")).alias("new")
     )
@@ -71,4 +88,5 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("action", action.otherwise("kept"))
         .withColumn("row", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
         .select(*KEY, "row.*", "action")
+        .unionByName(untouched)
     )
