@@ -127,7 +127,10 @@ class IncrementalResults:
         rule = self._rules.stop
         stored = self._reports.current(self._hours_near(run_no, rule.window_s), before=run_no)
         around = (wide("time_s") - rule.window_s, wide("time_s") + rule.window_s)
-        known = reports_near(stored, new, around, rule.window_s)
+        # Most new reports are more than a window past all stored ones, and have no neighbours.
+        latest_s = stored.agg(F.max("time_s")).first()[0]
+        reaching_back = new.where(around[0] <= F.lit(latest_s))
+        known = reports_near(stored, reaching_back, around, rule.window_s)
         sides = stack(known.withColumn("delta", each_of(-1, 1)), new.withColumn("delta", F.lit(1)))
         alerts = alerts_of(in_windows(sides, rule), rule, "window_start_s", "delta")
         return alerts.drop("window_start_s")
