@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.numbers import floor_div, wide
 from roadwatch.functions.road import exact_mph, on_the_map, plausible_speed, travelled
 from roadwatch.functions.timeline import HOUR_S, elapsed
-from roadwatch.operators.joins import range_join
+from roadwatch.operators.joins import broadcast_if_small, range_join
 from roadwatch.operators.ranks import histogram, median
 from roadwatch.operators.sequences import READINGS, carriageway_steps, with_next
 from roadwatch.rules import CADENCE_S, ENTRY_LANE, EXIT_LANE, N_SEGMENTS, SEGMENT_M
@@ -20,6 +20,10 @@ PAUSE_S = 300
 POSITION_ERROR_M = 100
 TOP_METRES_PER_SECOND = 60
 
+# Jumps are sought in blocks of time. An id with more reports than this in one block is crowded.
+JUMP_BLOCK_S = 600
+CROWDED_REPORTS = 10 * JUMP_BLOCK_S
+
 # Speeds at which a speedometer can be checked: clear of a crawl, and below the display's cap.
 CHECKABLE_MPH = (20, 99)
 
@@ -138,19 +142,23 @@ def feed_outages(raw_reports: DataFrame, silence_s: int = PAUSE_S) -> DataFrame:
 def cloned_vehicle_ids(reports: DataFrame, min_jumps: int = 3) -> DataFrame:
     """Ids that keep jumping further than a vehicle can move. One bad position makes two jumps.
 
-    A shared id can be almost anywhere in every second. Its positions are therefore reduced to a
-    bit mask per patch of 64 metres, which is too short to hold a jump, before they are sorted.
+    Most ids have nothing to reduce, so their times and positions are shuffled once as they are.
+    Only crowded ids take a further shuffle, which bounds what one task has to sort.
     """
-    metre = F.call_function("shiftleft", wide(1), F.pmod("pos", 64))
-    patches = reports.groupBy("vid", "time_s", floor_div("pos", 64).alias("patch")).agg(
-        F.bit_count(F.bit_or(metre)).alias("n_points"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
+    points = reports.select("vid", "time_s", "pos")
+    crowded = broadcast_if_small(
+        points.groupBy("vid", floor_div("time_s", JUMP_BLOCK_S))
+        .count()
+        .where(F.col("count") > CROWDED_REPORTS)
+        .select(F.col("vid").alias("crowded_vid"))
+        .distinct()
     )
+    same_id = F.col("vid").eqNullSafe(F.col("crowded_vid"))
     reach_m = POSITION_ERROR_M + TOP_METRES_PER_SECOND * F.col("step_s")
-    jump_s = F.when(F.abs(wide("next.min_pos") - F.col("max_pos")) > reach_m, F.col("next.time_s"))
+    jump_s = F.when(F.abs("moved_m") > reach_m, F.col("time_s"))
     return (
-        with_next(patches, 2 * CADENCE_S, then_by=["patch"], block_s=600)
+        _moves_of_points(points.join(crowded, same_id, "left_anti"))
+        .unionByName(_moves_of_patches(points.join(crowded, same_id, "left_semi")))
         .groupBy("vid")
         .agg(
             F.sum("n_points").alias("n_points"),
@@ -179,3 +187,30 @@ def speedometer_bias(reports: DataFrame, min_steps: int = 10, tolerance: float =
         .where(F.col("n_steps") >= min_steps)
         .withColumn("suspect", ~F.col("median_ratio").between(1 - tolerance, 1 + tolerance))
     )
+
+
+def _moves_of_points(points: DataFrame) -> DataFrame:
+    """The move from each point to the next, and its `time_s` of arrival. Copies count once."""
+    moved_m = wide("next.pos") - F.col("pos")
+    is_copy = (F.col("step_s") == 0) & (moved_m == 0)
+    n_points = F.when(is_copy, 0).when(F.col("pos").isNotNull(), 1)
+    return with_next(points, 2 * CADENCE_S, then_by=["pos"], block_s=JUMP_BLOCK_S).select(
+        "vid", n_points.alias("n_points"), "next.time_s", "step_s", moved_m.alias("moved_m")
+    )
+
+
+def _moves_of_patches(points: DataFrame) -> DataFrame:
+    """Like `_moves_of_points`, for ids that can be almost anywhere in every second.
+
+    Their positions are reduced to a bit mask per patch of 64 metres, which is too short to hold a
+    jump, before they are sorted.
+    """
+    metre = F.call_function("shiftleft", wide(1), F.pmod("pos", 64))
+    patches = points.groupBy("vid", "time_s", floor_div("pos", 64).alias("patch")).agg(
+        F.bit_count(F.bit_or(metre)).alias("n_points"),
+        F.min("pos").alias("min_pos"),
+        F.max("pos").alias("max_pos"),
+    )
+    steps = with_next(patches.drop("patch"), 2 * CADENCE_S, ["min_pos"], JUMP_BLOCK_S)
+    moved_m = wide("next.min_pos") - F.col("max_pos")
+    return steps.select("vid", "n_points", "next.time_s", "step_s", moved_m.alias("moved_m"))

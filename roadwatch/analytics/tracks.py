@@ -10,10 +10,14 @@ A track ends where its vehicle changes carriageway, its position freezes, or it
 two minutes. Two vehicles that drive side by side and report exactly in turn look like one.
 
 The choice of a link depends only on the few minutes around it. So reports are shuffled once, into
-overlapping tiles of time, and links are chosen there without ever being shuffled. An id that is too
-dense on a carriageway for such tiles gets the same links from joins, which spread along the road.
+overlapping tiles of time, and links are chosen there without ever being shuffled. Their number
+grows with the square of the traffic, so a tile goes through them in batches and keeps only each
+point's best. An id whose points alone would not fit into a tile gets the same links from joins,
+which spread along the road.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -44,8 +48,11 @@ BUCKET_M = 2000
 TILE_S = 1800
 OVERLAP_S = 3 * MAX_STEP_S
 
-# With more points than this in `MAX_STEP_S`, a tile's pairs would not fit into a task's memory.
-DENSE_POINTS = 300
+# With more points than this in `MAX_STEP_S`, a tile's points would not fit into a task's memory.
+DENSE_POINTS = 20_000
+
+# About how many pairs of points a tile compares at once. It does not change the result.
+BATCH_PAIRS = 500_000
 
 # How far two reports may miss each other per second between them: at a steady pace, and under hard
 # braking. Rounding to whole metres adds a little.
@@ -142,13 +149,7 @@ def _link_tile(tile: pa.Table) -> pa.Table:
     readings, rows = np.unique(readings.astype(np.int64), axis=0, return_index=True)
     time_s, pos, spd = readings.T
     at = pos if tile["dir"][0].as_py() == EASTBOUND else -pos
-    parent, node = _links_best_first(time_s, at, spd)
-    before = np.full(len(rows), -1)
-    for _ in ("first choice", "second choice"):
-        best = np.intersect1d(*[np.unique(end, return_index=True)[1] for end in (parent, node)])
-        before[node[best]] = parent[best]
-        loose = (before[node] < 0) & ~np.isin(parent, before)
-        parent, node = parent[loose], node[loose]
+    before = _predecessors(time_s, at, spd)
 
     inside = time_s // TILE_S == tile["tile"][0].as_py()
     follows = (before >= 0) & inside[before]
@@ -160,29 +161,103 @@ def _link_tile(tile: pa.Table) -> pa.Table:
     return pa.table({"node": points, "head": points.take(head), "parent": parents}).filter(inside)
 
 
-def _links_best_first(time_s: np.ndarray, at: np.ndarray, spd: np.ndarray) -> np.ndarray:
-    """For sorted points, both ends of what `_possible_links` finds, in the order of `_ranked`."""
-    first, end = (np.searchsorted(time_s, time_s + step_s, "right") for step_s in (0, MAX_STEP_S))
-    parent = np.repeat(np.arange(len(time_s)), end - first)
-    node = np.arange(len(parent)) + (end - np.cumsum(end - first))[parent]
-    step_s = time_s[node] - time_s[parent]
-    expected_m = (spd[parent] + spd[node]) / 2 / MPH_PER_METRE_PER_SECOND * step_s
-    miss_m = np.abs(at[node] - at[parent] - expected_m)
-    possible = miss_m <= ROUNDING_M + MISS_M_PER_S * step_s
-    parent, node, step_s, miss_m = (values[possible] for values in (parent, node, step_s, miss_m))
-
-    steady = miss_m <= ROUNDING_M + STEADY_MISS_M_PER_S * step_s
-    tier = np.full(len(parent), 2)
-    for own_end, other_end in ((parent, node), (node, parent)):
-        has_step = np.zeros((len(time_s), MAX_STEP_S + 1), bool)
-        has_step[other_end, step_s] = True
-        shortest_s = np.full(len(time_s), MAX_STEP_S + 1)
-        np.minimum.at(shortest_s, other_end[steady], step_s[steady])
-        tier = np.minimum(tier, 2 - has_step[own_end, step_s])
-        tier[steady & (shortest_s[own_end] == step_s)] = 0
-    cost = miss_m + METRES_PER_MPH_CHANGED * np.abs(spd[parent] - spd[node]) + step_s
-    order = np.lexsort((step_s, cost, np.where(tier == 0, step_s, 0), tier))
-    return np.stack([parent, node])[:, order]
+def _predecessors(time_s: np.ndarray, at: np.ndarray, spd: np.ndarray) -> np.ndarray:
+    """For sorted points, the place of the one that each follows, or -1. Ranks are `_ranked`'s."""
+    everyone = np.arange(len(time_s))
+
+    def links(parents: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        # Searched apart, a few implausible speeds do not widen the reach for all the others.
+        plausible = (spd[nodes] >= 0) & (spd[nodes] <= TOP_SPEED_MPH)
+        for alike in (nodes[plausible], nodes[~plausible]):
+            for parent, node in _batches_within_reach(time_s, at, spd, parents, alike):
+                step_s = time_s[node] - time_s[parent]
+                expected_m = (spd[parent] + spd[node]) / 2 / MPH_PER_METRE_PER_SECOND * step_s
+                miss_m = np.abs(at[node] - at[parent] - expected_m)
+                in_time = (step_s >= 1) & (step_s <= MAX_STEP_S)
+                possible = np.flatnonzero(in_time & (miss_m <= ROUNDING_M + MISS_M_PER_S * step_s))
+                steady = miss_m <= ROUNDING_M + STEADY_MISS_M_PER_S * step_s
+                yield tuple(values[possible] for values in (parent, node, step_s, miss_m, steady))
+
+    # The steps of the links into each point, and of those out of it.
+    has_step = np.zeros((2, len(everyone), MAX_STEP_S + 1), bool)
+    shortest_s = np.full((2, len(everyone)), MAX_STEP_S + 1)
+    for parent, node, step_s, _, steady in links(everyone, everyone):
+        for side, end in enumerate((node, parent)):
+            has_step[side, end, step_s] = True
+            np.minimum.at(shortest_s[side], end[steady], step_s[steady])
+
+    def ranked(parents: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for parent, node, step_s, miss_m, steady in links(parents, nodes):
+            shortest = (shortest_s[0, parent] == step_s) | (shortest_s[1, node] == step_s)
+            tier = np.where(has_step[0, parent, step_s] | has_step[1, node, step_s], 1, 2)
+            cost = miss_m + METRES_PER_MPH_CHANGED * np.abs(spd[parent] - spd[node]) + step_s
+            yield parent, node, np.where(steady & shortest, step_s, MAX_STEP_S + tier), cost, step_s
+
+    before = np.full(len(everyone), -1)
+    has_next = np.zeros(len(everyone), bool)
+    for _ in ("first choice", "second choice"):
+        loose = ranked(everyone[~has_next], everyone[before < 0])
+        parent, node = _mutually_best_of_batches(loose)
+        before[node], has_next[parent] = parent, True
+    return before
+
+
+def _batches_within_reach(
+    time_s: np.ndarray, at: np.ndarray, spd: np.ndarray, parents: np.ndarray, nodes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like `_pairs_within_reach` for some of a tile's points, at any speed that `nodes` have."""
+    if not len(parents) or not len(nodes):
+        return
+
+    def cell(block: np.ndarray, metres: np.ndarray) -> np.ndarray:
+        """One number that sorts by block and then by place on the road."""
+        return block * 2**34 + np.clip(metres, -(2**32), 2**32).astype(np.int64)
+
+    cells = cell(time_s[nodes] // BLOCK_S, at[nodes])
+    order = np.argsort(cells)
+    cells, nodes = cells[order], nodes[order]
+
+    coming = np.arange(MAX_STEP_S // BLOCK_S + 2)
+    blocks = (time_s[parents, None] + 1) // BLOCK_S + coming
+    in_time = blocks * BLOCK_S <= time_s[parents, None] + MAX_STEP_S
+    parent, block = np.repeat(parents, in_time.sum(axis=1)), blocks[in_time]
+    start_s = block * BLOCK_S - time_s[parent]
+    steps_s = np.stack([np.maximum(start_s, 1), np.minimum(start_s + BLOCK_S - 1, MAX_STEP_S)])
+    slowest = (spd[parent] + spd[nodes].min()) / 2 / MPH_PER_METRE_PER_SECOND - MISS_M_PER_S
+    fastest = (spd[parent] + spd[nodes].max()) / 2 / MPH_PER_METRE_PER_SECOND + MISS_M_PER_S
+    low = at[parent] + np.floor((slowest * steps_s).min(axis=0) - ROUNDING_M)
+    high = at[parent] + np.ceil((fastest * steps_s).max(axis=0) + ROUNDING_M)
+    end = np.searchsorted(cells, cell(block, high), "right")
+    counts = end - np.searchsorted(cells, cell(block, low))
+
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // BATCH_PAIRS)) + 1
+    for batch in map(slice, [0, *cuts], [*cuts, None]):
+        sizes = counts[batch]
+        places = np.arange(sizes.sum()) + np.repeat(end[batch] - np.cumsum(sizes), sizes)
+        yield np.repeat(parent[batch], sizes), nodes[places]
+
+
+def _mutually_best_of_batches(batches: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Like `_mutually_best` for batches of parents, nodes and the parts of their links' ranks."""
+    kept, mutual = [np.empty(0, np.int64)] * 2, np.empty(0, bool)
+    for batch in batches:
+        links = [np.concatenate(parts) for parts in zip(kept, batch)] if len(mutual) else batch
+        parent, node, *rank = links
+        for_parent, for_node = _is_least(parent, *rank, node), _is_least(node, *rank, parent)
+        best = np.flatnonzero(for_parent | for_node)
+        kept, mutual = [values[best] for values in links], (for_parent & for_node)[best]
+    return [end[mutual] for end in kept[:2]]
+
+
+def _is_least(group: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Whether each row is the first of its group in the order of the keys, without sorting."""
+    left, n_groups = np.arange(len(group)), group.max(initial=0) + 1
+    for key in keys:
+        groups, values, least = group[left], key[left], np.empty(n_groups, key.dtype)
+        least[groups] = values
+        np.minimum.at(least, groups, values)
+        left = left[values == least[groups]]
+    return np.bincount(left, minlength=len(group)) > 0
 
 
 def _possible_links(points: DataFrame) -> DataFrame:

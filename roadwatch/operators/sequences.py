@@ -23,9 +23,10 @@ def with_next(
 ) -> DataFrame:
     """Add the vehicle's following row as struct `next`, and the seconds until then as `step_s`.
 
-    Both are null if no row follows within `within_s`. The points must be unique by `vid`, `time_s`
-    and `then_by`. They are sorted by vehicle and block of time, each block with the start of the
-    one after it, so a group's size depends on the seconds in a block and not on the traffic.
+    Both are null if no row follows within `within_s`. Points that agree in `vid`, `time_s` and
+    `then_by` must be copies, and follow each other. They are sorted by vehicle and block of time,
+    each block with the start of the one after it, so a group's size depends on the seconds in a
+    block and not on the traffic.
     """
     in_order = Window.partitionBy("vid", "block").orderBy("time_s", *then_by)
     step_s = elapsed("time_s", "next.time_s")
