Build congestion windows from minutes after a single shuffle

Symptom: stream_congestion_alerts shuffled 389 MB for 0.07 GB of reports.
Evidence: Each vehicle crossed one shuffle once per overlapping window (239 MB), and the windows' totals crossed a second (150 MB).
Fix: Sum up each segment's minute with its distinct ids, shuffle that once by segment and assemble the windows in place. The state has a new layout, so a job started earlier needs a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1497 -> 1449 s, shuffle 4.41 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.45 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 12772 -> 11150 s, shuffle 31.19 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 9.26 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1706 -> 1361 s, shuffle 5.11 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -85,11 +85,13 @@ class LiveJob:
         """Append the rows to the headerless result `<name>.csv`, with `settings` for this query."""
         self._start(name, rows.writeStream.format("csv"), result_path(self.output, name), settings)
 
-    def append_table(self, name: str, rows: DataFrame, *partition_by: str) -> None:
-        """Append the rows to the Parquet table `name`."""
+    def append_table(
+        self, name: str, rows: DataFrame, *partition_by: str, settings: Settings | None = None
+    ) -> None:
+        """Append the rows to the Parquet table `name`, with `settings` for this query."""
         self._schemas[name] = rows.schema
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        self._start(name, writer, self.path(name))
+        self._start(name, writer, self.path(name), settings)
 
     def each_batch(
         self,
