Add up the traffic behind lone stops without the prefix tree

Symptom: accident_speed_impact shuffled 548 MB for 0.07 GB of reports.
Evidence: About 240 MB came from traffic_behind, which copied vehicles and places into tree cells even where only one or two stops shared that traffic.
Fix: Where at most eight places share a stretch and a pivot, total each one's reports with a plain aggregation. Queues keep the prefix sums, so they are still never paired with their traffic.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1278 -> 792 s, shuffle 6.97 -> 2.63 GB, spill 0.12 -> 0.00 GB, read 2.18 -> 2.90 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 942 -> 672 MB; at 6 GB of input CPU 5976 -> 3194 s, shuffle 42.67 -> 17.54 GB, spill 1.54 -> 0.23 GB, read 13.09 -> 17.45 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1445 -> 1049 MB; with hot keys, at 1 GB of input CPU 1159 -> 832 s, shuffle 5.91 -> 2.27 GB, spill 0.36 -> 0.00 GB, read 2.12 -> 2.83 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1075 -> 671 MB.

@@ -9,6 +9,9 @@ further `back` or `forth` from the pivot than that period's ends, which makes ea
 sum. The two distances are spread over the cells of a Fenwick tree, and each cell is swept along the
 road. Copies therefore grow only with the logarithm of a period, squared for the vehicles that are
 seen on both sides of a pivot. Where a group's periods are all equal, there is a single cell.
+
+Those copies pay off only in a queue. Where few places share a stretch and a pivot, each is a group
+of its own, numbered by `part`, and its traffic is simply added up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +27,11 @@ from roadwatch.sources.scratch import scratch_table
 TOTALS = ("n_reports", "sum_spd", "n_vehicles")
 
 SIDES = ("back", "forth")
-CELL = (*STRETCH, "pivot_s", *SIDES)
-GROUP = (*STRETCH, "pivot_s", "max_back", "max_forth")
+CELL = (*STRETCH, "pivot_s", "part", *SIDES)
+GROUP = (*STRETCH, "pivot_s", "part", "max_back", "max_forth")
+
+# About the number of cells into which the tree copies a report when periods last some minutes.
+FEW_PLACES = 8
 
 
 def traffic_behind(places: DataFrame, reports: DataFrame, reach_m: int) -> DataFrame:
@@ -36,6 +42,8 @@ def traffic_behind(places: DataFrame, reports: DataFrame, reach_m: int) -> DataF
     empty is left out.
     """
     power = "length(bin((bigint(from_s) - 1) ^ until_s)) - 1"
+    peers = Window.partitionBy(*STRETCH, "pivot_s")
+    own_part = F.dense_rank().over(peers.orderBy("at", *SIDES))
     placed = places.where("from_s <= until_s").withColumns(
         {
             "at": along("pos"),
@@ -45,18 +53,24 @@ def traffic_behind(places: DataFrame, reports: DataFrame, reach_m: int) -> DataF
             "forth": F.col("until_s") - F.col("pivot_s"),
         }
     )
+    placed = placed.withColumn(
+        "part", F.when(F.count("*").over(peers) <= FEW_PLACES, own_part).otherwise(0)
+    )
     edges = scratch_table(_edges(reports, placed, reach_m))
-    of_reports = edges.fillna(0, SIDES).withColumns(
+    alone = F.col("part") > 0
+    shared = edges.where(~alone)
+    of_reports = shared.fillna(0, SIDES).withColumns(
         {"n_reports": F.col("sign"), "sum_spd": F.col("sign") * wide("spd")}
     )
-    changes = _net(stack(of_reports, _vehicle_changes(edges)), *GROUP, *SIDES)
+    changes = _net(stack(of_reports, _vehicle_changes(shared)), *GROUP, *SIDES)
     seekers = placed.select(*CELL, "at", F.struct(*places.columns).alias("place"))
     for side in SIDES:
         changes = changes.withColumn(side, _cells_above(side))
+        seekers = seekers.withColumn(side, F.when(alone, 0).otherwise(F.col(side)))
         seekers = seekers.withColumn(side, _cells_below(side))
     along_the_road = Window.partitionBy(*CELL).orderBy("at")
     return (
-        stack(seekers, _net(changes, *CELL))
+        stack(seekers, _net(changes, *CELL), _plain_totals(edges.where(alone)))
         .withColumns({name: F.sum(name).over(along_the_road) for name in TOTALS})
         .where("place IS NOT NULL")
         .groupBy("place")
@@ -72,7 +86,7 @@ def _edges(reports: DataFrame, placed: DataFrame, reach_m: int) -> DataFrame:
     `onward` to its last. Its distance from the pivot is null on the other side, and 0 if all of the
     group's periods hold it.
     """
-    extents = placed.groupBy(*STRETCH, "pivot_s").agg(
+    extents = placed.groupBy(*STRETCH, "pivot_s", "part").agg(
         *[F.min(name).alias(f"min_{name}") for name in ("at", *SIDES)],
         *[F.max(name).alias(f"max_{name}") for name in ("at", *SIDES)],
     )
@@ -99,6 +113,17 @@ def _edges(reports: DataFrame, placed: DataFrame, reach_m: int) -> DataFrame:
     )
 
 
+def _plain_totals(edges: DataFrame) -> DataFrame:
+    """The totals of groups that are a single place, whose reports all lie in the first cell."""
+    return (
+        edges.fillna(0, SIDES)
+        .groupBy(*CELL, "at", "vid")
+        .agg(F.count("*").alias("n_reports"), F.sum(wide("spd")).alias("sum_spd"))
+        .withColumn("n_vehicles", F.lit(1))
+        .transform(_net, *CELL)
+    )
+
+
 def _vehicle_changes(edges: DataFrame) -> DataFrame:
     """How `n_vehicles` changes along the road.
 

@@ -6,7 +6,8 @@ import pytest
 
 from roadwatch.operators.behind import traffic_behind
 from roadwatch.schema import INT_MAX, INT_MIN
-from tests.helpers import bag, frame, report
+from tests.helpers import bag, frame, report, settings
+from tests.test_skew import rows_shuffled
 
 PLACE = "xway int, dir int, pos int, from_s int, until_s int"
 REACH_M = 20
@@ -45,3 +46,24 @@ def test_an_empty_road_and_an_empty_period(spark):
     places = frame(spark, [(1, 0, 5, 0, 90), (1, 0, 5, 90, 89)], PLACE)
     found = traffic_behind(places, frame(spark, []), REACH_M)
     assert bag(found) == bag([(1, 0, 5, 0, 90, 0, 0, 0)])
+
+
+def test_traffic_behind_a_few_places_is_shuffled_once_per_vehicle_and_place(spark):
+    places = [(1, 0, 20 + 3 * n, 100 + 170 * n, 600 + 170 * n) for n in range(3)]
+    reports = [report(3 * vid + 30 * n, vid, 3 * n) for vid in range(300) for n in range(9)]
+    expected = [(*place, *totals(place, reports)) for place in places]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = traffic_behind(frame(spark, places, PLACE), frame(spark, reports), REACH_M)
+        assert rows_shuffled(found) < 1.1 * sum(row[-1] for row in expected)
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("n_places", [2, 20])
+def test_nulls_and_repeats_count_alike_behind_few_places_and_many(spark, n_places):
+    places = [(1, 0, 15, 0, 90 + n) for n in range(n_places)]
+    nowhere = [(None, 0, 15, 0, 90), (1, None, 15, 0, 90), (1, 0, None, 0, 90)]
+    row = report(30, 1, 5, spd=10)
+    reports = [row, row, *(row._replace(**{name: None}) for name in row._fields)]
+    found = traffic_behind(frame(spark, places + nowhere, PLACE), frame(spark, reports), REACH_M)
+    expected = [(*place, 7, 60, 2) for place in places] + [(*place, 0, 0, 0) for place in nowhere]
+    assert bag(found) == bag(expected)
