Build accident windows only around vehicles that stood still

Symptom: accident_speed_impact still shuffled 350 MB for 0.07 GB of reports.
Evidence: 302 MB were window summaries of all traffic, 6.9 million rows, from which about 180,000 alerts came.
Fix: Count reports per vehicle, position and block of time first, and pass only blocks with a possible stop to the unchanged accident rule. speed_before_accident and secondary_accident_chains share this step; their cost was not measured.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1278 -> 792 s, shuffle 6.97 -> 2.63 GB, spill 0.12 -> 0.00 GB, read 2.18 -> 2.90 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 942 -> 672 MB; at 6 GB of input CPU 5976 -> 3194 s, shuffle 42.67 -> 17.54 GB, spill 1.54 -> 0.23 GB, read 13.09 -> 17.45 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1445 -> 1049 MB; with hot keys, at 1 GB of input CPU 1159 -> 832 s, shuffle 5.91 -> 2.27 GB, spill 0.36 -> 0.00 GB, read 2.12 -> 2.83 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1075 -> 671 MB.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.numbers import each_of
+from roadwatch.functions.numbers import buckets_between, each_of
 from roadwatch.functions.packing import packed_min
 from roadwatch.functions.timeline import elapsed, window_starts
+from roadwatch.operators.joins import reports_near
 from roadwatch.operators.sessions import merge_spans
 from roadwatch.operators.sliding import sliding_windows
 from roadwatch.rules import StopRule
@@ -50,6 +51,28 @@ def accidents(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
     return vehicle_windows(reports, rule).where(is_accident).select(*ACCIDENT.names)
 
 
+def reports_around_stops(reports: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
+    """A small part of the reports in which `accidents` finds the same alerts for every `vid`.
+
+    An alert needs `rule.n_reports` reports from one position, and counting those is far cheaper
+    than sorting everyone's reports into windows. Where a vehicle has that many in the windows that
+    start in one block of time, those windows are kept whole. What is left of its other windows has
+    too few for an alert. The reports are read twice, and those with no `vid` are left out.
+    """
+    bucket_s = 2 * rule.window_s
+    block_s = 2 * bucket_s
+    starts = window_starts("time_s", rule.window_s, rule.slide_s)
+    standing = (
+        reports.withColumn("block", buckets_between(starts[-1], starts[0], block_s))
+        .groupBy("block", "vid", "pos")
+        .count()
+        # A report without a position counts towards a stop anywhere.
+        .where((F.col("count") >= rule.n_reports) | F.isnull("pos"))
+    )
+    first_s = F.col("block") * block_s
+    return reports_near(reports, standing, (first_s, first_s + block_s + rule.window_s), bucket_s)
+
+
 def in_windows(reports: DataFrame, rule: StopRule) -> DataFrame:
     """Each report once per window that holds it, `offset_s` after that `window_start_s`."""
     starts = window_starts("time_s", rule.window_s, rule.slide_s)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.detection.stops import accident_episodes, accidents
+from roadwatch.detection.stops import accident_episodes, accidents, reports_around_stops
 from roadwatch.sources import files
 from roadwatch.sources.scratch import checkpoint, scratch_folder
 from roadwatch.sources.tables import read_reports
@@ -48,4 +48,5 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def stored_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """The accident episodes, computed once for a query that reads them several times."""
-    return checkpoint(accident_episodes(accidents(read_reports(spark, tables))))
+    alerts = accidents(reports_around_stops(read_reports(spark, tables)))
+    return checkpoint(accident_episodes(alerts))

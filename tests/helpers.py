@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -77,6 +78,22 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark):
+    """Give a list that holds Spark's metrics for the stages of a `with` block once it has ended."""
+    context, stages, tag = spark.sparkContext, [], uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(status.statusStore().lastStageAttempt, numbers)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a `with` block."""
