Keep moving traffic out of the window sort when flagging evidence

Symptom: evidence_retention held up to 336 MB in a task for 0.07 GB of reports, which leaves no room on larger tables.
Evidence: That stage sorted 6.9 million window summaries of all traffic to find about 180,000 accident alerts.
Fix: Give the accident rule only the reports around possible stops.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1410 -> 1036 s, shuffle 6.47 -> 2.77 GB, spill 0.27 -> 0.00 GB, read 3.01 -> 4.44 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1107 -> 672 MB; at 6 GB of input CPU 6711 -> 5040 s, shuffle 49.60 -> 19.08 GB, spill 5.02 -> 0.23 GB, read 18.18 -> 30.44 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 1544 -> 1049 MB; with hot keys, at 1 GB of input CPU 1201 -> 847 s, shuffle 3.78 -> 2.40 GB, spill 1.85 -> 0.00 GB, read 3.09 -> 3.72 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 982 -> 671 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.detection.corridor import JOURNEY, corridor_stays, corridor_visits, fines_of
-from roadwatch.detection.stops import accidents
+from roadwatch.detection.stops import accidents, reports_around_stops
 from roadwatch.functions.numbers import buckets_between, floor_div
 from roadwatch.functions.road import in_corridor, speeding
 from roadwatch.functions.timeline import HOUR_S, hour_no
@@ -59,7 +59,8 @@ def flag_evidence(reports: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     An alert needs all reports of its window, and an average-speed fine all those of its stay.
     """
-    alerts = accidents(reports, rules.stop).selectExpr("vid", "time1 AS first_s", "time2 AS last_s")
+    found = accidents(reports_around_stops(reports, rules.stop), rules.stop)
+    alerts = found.selectExpr("vid", "time1 AS first_s", "time2 AS last_s")
     stays = corridor_stays(corridor_visits(reports, rules.corridor), rules.corridor)
     fined = fines_of(stays, rules.corridor, ["first_s", "last_s"])
     flagged = reports.withColumn("for_speed", speeding(rules.limit_mph))
