@@ -3,7 +3,7 @@
 import pytest
 
 from roadwatch.detection.stops import accidents
-from roadwatch.jobs.retention import flag_evidence
+from roadwatch.jobs.retention import OPEN_FILES_SETTING, RetainedReports, flag_evidence
 from roadwatch.schema import RECEIVED_REPORT
 from tests.helpers import bag, crossing, frame, report, stages_run, stop
 
@@ -40,3 +40,21 @@ def test_flags_of_repeated_reports_and_of_those_with_nulls(spark):
     expected += [(*row, False, False, False) for row in others]
     assert bag(flagged) == bag(expected)
     assert flag_evidence(frame(spark, [])).isEmpty()
+
+
+def test_a_purge_holds_no_rows_to_sort_them_by_hour(spark, tmp_path):
+    retained = RetainedReports(spark, str(tmp_path))
+    retained.create(moving_traffic(spark, 10))
+    with stages_run(spark) as stages:
+        retained.purge(3600)
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    assert retained.reports().count() == 10 * 9 * 120
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_a_task_may_write_more_hours_than_it_keeps_files_open(spark, tmp_path):
+    rows = [report(3600 * hour, vid, pos=hour) for vid in (1, 2) for hour in range(-20, 20)]
+    retained = RetainedReports(spark, str(tmp_path))
+    retained.create(frame(spark, rows).coalesce(1))
+    assert bag(retained.reports()) == bag((*row, False, False, False) for row in rows)
+    assert len(list(tmp_path.glob("version=0/hour_no=*"))) == 40
