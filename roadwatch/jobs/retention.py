@@ -10,10 +10,12 @@ from roadwatch.detection.stops import accidents, reports_around_stops
 from roadwatch.functions.numbers import buckets_between, floor_div
 from roadwatch.functions.road import in_corridor, speeding
 from roadwatch.functions.timeline import HOUR_S, hour_no
-from roadwatch.operators.joins import broadcast_if_small
+from roadwatch.operators.joins import broadcast_if_small, split_for_left_join
+from roadwatch.operators.multisets import stack
 from roadwatch.operators.sessions import BLOCK_S, merge_spans
 from roadwatch.rules import Rules
 from roadwatch.schema import BOOLEAN, INT, RECEIVED_REPORT, record
+from roadwatch.sources.scratch import checkpoint
 from roadwatch.sources.versioned import VersionedTable
 
 RETENTION_CUTOFF_S = 4 * HOUR_S
@@ -88,14 +90,13 @@ def _flag_within(reports: DataFrame, spans: DataFrame, keys: Sequence[str], flag
 
     The spans are listed per key and quarter hour, so a report meets one short list.
     """
-    lists = (
+    lists = checkpoint(
         spans.withColumn("block", buckets_between("first_s", "last_s", BLOCK_S))
         .groupBy(*keys, "block")
         .agg(F.collect_list(F.struct("first_s", "last_s")).alias("spans"))
     )
     within = F.exists("spans", lambda span: F.col("time_s").between(span.first_s, span.last_s))
-    return (
-        reports.withColumn("block", floor_div("time_s", BLOCK_S))
-        .join(broadcast_if_small(lists), [*keys, "block"], "left")
-        .select(*reports.columns, within.eqNullSafe(True).alias(flag))
-    )
+    placed = reports.withColumn("block", floor_div("time_s", BLOCK_S))
+    likely, unmatched = split_for_left_join(placed, lists, [*keys, "block"])
+    joined = likely.join(broadcast_if_small(lists), [*keys, "block"], "left")
+    return stack(joined, unmatched).select(*reports.columns, within.eqNullSafe(True).alias(flag))

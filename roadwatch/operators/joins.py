@@ -70,6 +70,21 @@ def lookup_join(
     return likely.join(stored, list(keys), how)
 
 
+def split_for_left_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to join with a `stored` table, and those that have no match and can skip the join.
+
+    If the table is small enough to broadcast, all rows are joined. Otherwise they are read twice,
+    so that only those that may match are shuffled and sorted.
+    """
+    if _is_small(stored):
+        return rows, rows.limit(0)
+    marked = with_may_match(rows, stored, keys)
+    likely, unmatched = marked.where("may_match"), marked.where("NOT may_match")
+    return likely.drop("may_match"), unmatched.drop("may_match")
+
+
 def range_join(
     points: DataFrame,
     ranges: DataFrame,

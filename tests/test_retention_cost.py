@@ -5,7 +5,9 @@ import pytest
 from roadwatch.detection.stops import accidents
 from roadwatch.jobs.retention import OPEN_FILES_SETTING, RetainedReports, flag_evidence
 from roadwatch.schema import RECEIVED_REPORT
-from tests.helpers import bag, crossing, frame, report, stages_run, stop
+from tests.helpers import bag, crossing, frame, report, settings, stages_run, stop
+from tests.test_large_lookups import LOW_LIMITS
+from tests.test_skew import rows_shuffled
 
 
 def moving_traffic(spark, n_vehicles):
@@ -58,3 +60,14 @@ def test_a_task_may_write_more_hours_than_it_keeps_files_open(spark, tmp_path):
     retained.create(frame(spark, rows).coalesce(1))
     assert bag(retained.reports()) == bag((*row, False, False, False) for row in rows)
     assert len(list(tmp_path.glob("version=0/hour_no=*"))) == 40
+
+
+def test_findings_too_many_to_broadcast_are_joined_only_with_likely_evidence(spark):
+    standing = [row for vid in range(100, 400) for row in stop(vid, [0, 30, 30, 60])]
+    fined = [row for vid in range(400, 700) for row in crossing(vid, 900)[:30]]
+    odd = [report(0, None), report(None, 100), report(0, 400, dir=None), report(800, 100)]
+    reports = frame(spark, standing + fined + odd).unionByName(moving_traffic(spark, 50))
+    with settings(spark, LOW_LIMITS):
+        flags = flag_evidence(reports).groupBy("for_accident", "for_avg_speed").count()
+        assert rows_shuffled(flags) < 15_000
+    assert bag(flags) == bag([(True, False, 1200), (False, True, 9000), (False, False, 60_004)])
